@@ -46,3 +46,8 @@ def read_deletions(spark: SparkSession, root: str) -> DataFrame:
 
 def read_csv_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CSV_ROWS)
+
+
+def conform_stream(ledger: DataFrame) -> DataFrame:
+    """A stored-name ledger frame (batch or stream) with working column names."""
+    return rename(ledger, LEDGER_COLUMNS)
