@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,20 +16,24 @@ BUSINESS_FIELDS = ["entry_date", "hierarchy_key", "account_code", "account_desc"
 def duplicate_postings(ledger: DataFrame) -> DataFrame:
     """Groups of two or more entries equal in every business field (NULL equal to NULL).
 
-    Columns: first_entry_id, entries, entry_ids (ascending).  The id list is the
-    requested output: it holds one group's ids, which are few for real double
-    postings; the count and smallest id are computed map-side.
+    Columns: first_entry_id, entries, entry_ids (ascending).  Repeated groups
+    are found first with a map-side count per group; only the entries of those
+    groups (a small share of the ledger) are joined back, null-safely, to
+    gather their ids, so no id list is built for the many single entries.
     """
-    return (
+    groups = (
         ledger.groupBy(*BUSINESS_FIELDS)
-        .agg(
-            F.min("entry_id").alias("first_entry_id"),
-            F.count(F.lit(1)).alias("entries"),
-            F.array_sort(F.collect_list("entry_id")).alias("entry_ids"),
-        )
+        .agg(F.min("entry_id").alias("first_entry_id"), F.count(F.lit(1)).alias("entries"))
         .where(F.col("entries") >= 2)
-        .select("first_entry_id", "entries", "entry_ids")
     )
+    members = ledger.alias("l").join(
+        groups.alias("g"),
+        on=reduce(lambda a, b: a & b, [F.col(f"l.{c}").eqNullSafe(F.col(f"g.{c}")) for c in BUSINESS_FIELDS]),
+        how="inner",
+    )
+    return members.groupBy("g.first_entry_id", "g.entries").agg(
+        F.array_sort(F.collect_list("l.entry_id")).alias("entry_ids")
+    ).select("first_entry_id", "entries", "entry_ids")
 
 
 def deletion_outcomes(deletions: DataFrame, ledger: DataFrame) -> DataFrame:

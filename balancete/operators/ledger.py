@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.operators.numbering import dense_number, id_range
+from balancete.operators.numbering import bucket_width, dense_number, id_range
 from balancete.operators.requests import build_entries
 from balancete.schema import COMMITTED, PENDING
 
@@ -39,10 +39,11 @@ def number_entries(ledger: DataFrame, name: str = "row_id", start: int = 0) -> D
     Entry ids are unique, so an id range bounds every numbering bucket.
     """
     rank = F.when(F.col("status") == COMMITTED, F.lit(0)).otherwise(F.lit(1))
+    width = bucket_width(ledger, "entry_id")
     return dense_number(
         ledger,
         order_by=[rank, F.col("entry_id")],
-        bucket=F.struct(rank.alias("r"), id_range(F.col("entry_id")).alias("b")),
+        bucket=F.struct(rank.alias("r"), id_range(F.col("entry_id"), width).alias("b")),
         name=name,
         start=start,
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of an id range in one bucket; a bucket never holds more rows than this.
+# Widest id range in one bucket; a bucket of unique ids never holds more rows than this.
 BUCKET_WIDTH = 1 << 20
 
 
@@ -21,6 +21,21 @@ def id_range(c: Column, width: int = BUCKET_WIDTH) -> Column:
     return F.floor(c / F.lit(width))
 
 
+def bucket_width(df: DataFrame, column: str) -> int:
+    """An id-range width giving every task work: about four buckets per shuffle partition.
+
+    Reads only the minimum and maximum of ``column`` (one small aggregate) and
+    never exceeds ``BUCKET_WIDTH``, so buckets stay bounded on any table size
+    while small tables still spread over all cores.
+    """
+    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return BUCKET_WIDTH
+    targets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    span = int(bounds["hi"]) - int(bounds["lo"]) + 1
+    return max(1, min(BUCKET_WIDTH, -(-span // targets)))
+
+
 def dense_number(
     df: DataFrame,
     order_by: list[Column],
