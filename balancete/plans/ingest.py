@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from balancete.functions import parse_br_amount, parse_entry_date, parse_plain_amount
 from balancete.operators import imports as imp
+from balancete.operators.numbering import dense_number
 from balancete.plans import statement as stmt
-from balancete.schema import MAX_DEPTH
+from balancete.schema import COMMITTED, MAX_DEPTH
+from balancete.sources.csv_files import read_ledger_csv
 from balancete.session import work_path
 from balancete.sources import hierarchy as hsrc
 from balancete.sources import tables
@@ -100,6 +102,37 @@ def ledger_file_profile(spark: SparkSession, root: str) -> DataFrame:
     return imp.file_profile(_rows(spark, root))
 
 
+def load_ledger_files(
+    spark: SparkSession,
+    path: str | list[str],
+    amount_format: str = "auto",
+    dayfirst: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """(typed saved ledger, quarantined lines) straight from ledger CSV files.
+
+    Each file is one delivery.  ``amount_format='auto'`` detects each file's
+    format from all its amounts; ``'br'`` or ``'plain'`` skips the profiling
+    pass.  Files carry no line numbers, so entry ids number the lines by file,
+    date and then the other fields; identical lines are interchangeable.
+    """
+    if amount_format not in ("auto", "br", "plain"):
+        raise ValueError(f"amount_format must be 'auto', 'br' or 'plain', got {amount_format!r}")
+    lines = read_ledger_csv(spark, path).withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    if amount_format == "auto":
+        formats = imp.detect_amount_format(lines)
+    else:
+        formats = lines.select(*imp.DELIVERY).distinct().withColumn("amount_format", F.lit(amount_format))
+    typed = imp.typed_lines(lines.withColumn("line_no", F.lit(None).cast("bigint")), formats, dayfirst)
+    fields = ["entry_date", "hierarchy_key", "account_code", "account_desc", "cost_center", "amount"]
+    ledger = dense_number(
+        imp.loadable(typed),
+        order_by=[F.col("file_name"), *[F.col(c).asc_nulls_first() for c in fields]],
+        bucket=F.struct(F.col("file_name").alias("f"), F.col("entry_date").alias("d")),
+        name="entry_id",
+    ).select("file_name", "entry_id", F.lit(COMMITTED).alias("status"), *fields)
+    return ledger, imp.quarantine(typed).drop("line_no", "loaded_at")
+
+
 def statement_from_csv(spark: SparkSession, root: str) -> DataFrame:
     """Depth-4 statement from the raw export read as the statement page reads it."""
     h = hsrc.read_hierarchy(spark, tables.table_path(root, tables.HIERARCHY))
@@ -111,6 +144,7 @@ __all__ = [
     "detect_amount_format",
     "ledger_file_profile",
     "load_ledger",
+    "load_ledger_files",
     "load_ledger_frames",
     "load_ledger_quarantine",
     "merge_csv_redeliveries",
