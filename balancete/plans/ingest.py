@@ -110,14 +110,14 @@ def load_ledger_files(
 ) -> tuple[DataFrame, DataFrame]:
     """(typed saved ledger, quarantined lines) straight from ledger CSV files.
 
-    Each file is one delivery.  ``amount_format='auto'`` detects each file's
+    Each file is one delivery, stamped with its modification time.  ``amount_format='auto'`` detects each file's
     format from all its amounts; ``'br'`` or ``'plain'`` skips the profiling
     pass.  Files carry no line numbers, so entry ids number the lines by file,
     date and then the other fields; identical lines are interchangeable.
     """
     if amount_format not in ("auto", "br", "plain"):
         raise ValueError(f"amount_format must be 'auto', 'br' or 'plain', got {amount_format!r}")
-    lines = read_ledger_csv(spark, path).withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    lines = read_ledger_csv(spark, path, with_loaded_at=True)
     if amount_format == "auto":
         formats = imp.detect_amount_format(lines)
     else:

@@ -40,6 +40,7 @@ def read_ledger_csv(
     headers: list[str] | None = None,
     text_columns: list[str] | None = None,
     multi_line: bool = True,
+    with_loaded_at: bool = False,
 ) -> DataFrame:
     """Read ledger CSV files; one row per data line: file_name and the fields as text.
 
@@ -47,6 +48,7 @@ def read_ledger_csv(
     and ``text_columns`` the output names given to them, in the same order.
     ``multi_line`` allows quoted line breaks inside fields; it makes each file
     one read task, so turn it off for very large files without such fields.
+    ``with_loaded_at`` adds ``loaded_at``, the file's modification time.
     """
     headers = headers or list(CSV_HEADERS)
     text_columns = text_columns or CSV_TEXT_COLUMNS
@@ -58,11 +60,15 @@ def read_ledger_csv(
         .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
         .csv(path)
-        .select(F.col("_metadata.file_path").alias("file_name"), *[f"_c{i}" for i in range(MAX_COLUMNS)])
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("loaded_at"),
+            *[f"_c{i}" for i in range(MAX_COLUMNS)],
+        )
     )
     cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
     is_header = F.coalesce(reduce(lambda a, b: a & b, [F.array_contains(cells, name) for name in headers]), F.lit(False))
-    marked = raw.select("file_name", cells.alias("_cells"), is_header.alias("_is_header"))
+    marked = raw.select("file_name", "loaded_at", cells.alias("_cells"), is_header.alias("_is_header"))
     positions = (
         marked.where("_is_header")
         .groupBy("file_name")
@@ -72,6 +78,7 @@ def read_ledger_csv(
     lines = marked.where(~F.col("_is_header")).join(positions, on="file_name", how="left")
     return lines.select(
         "file_name",
+        *(["loaded_at"] if with_loaded_at else []),
         *[F.try_element_at("_cells", F.col(f"_p{i}")).alias(out) for i, out in enumerate(text_columns)],
     )
 
