@@ -35,10 +35,11 @@ def latest_deliveries(rows: DataFrame) -> DataFrame:
 
     The latest ``loaded_at`` per file is a partial aggregate (one row per file),
     joined back to the lines; adaptive execution broadcasts it when small and
-    splits a skewed file's partition otherwise.
+    splits a skewed file's partition otherwise.  Lines read twice within one
+    delivery are exact copies, so a hash ``distinct`` collapses them.
     """
     latest = rows.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
-    return rows.join(latest, on=DELIVERY, how="left_semi").dropDuplicates(LINE_KEY).select(*rows.columns)
+    return rows.join(latest, on=DELIVERY, how="left_semi").select(*rows.columns).distinct()
 
 
 def merge_redeliveries(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -141,11 +142,7 @@ def file_profile(rows: DataFrame, dayfirst: bool = False) -> DataFrame:
     first, then every count and the format decision come from one pass over
     the distinct lines (both parses are counted, and the format picks one).
     """
-    per_line = rows.groupBy(*DELIVERY, "line_no").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.first("data_txt").alias("data_txt"),
-        F.first("saldo_txt").alias("saldo_txt"),
-    )
+    per_line = rows.groupBy(*DELIVERY, "line_no", "data_txt", "saldo_txt").agg(F.count(F.lit(1)).alias("_copies"))
     saldo = F.col("saldo_txt")
     present = ~is_missing_amount(saldo)
     data_present = F.trim(F.col("data_txt")).isNotNull() & (F.trim(F.col("data_txt")) != "")

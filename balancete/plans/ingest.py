@@ -28,7 +28,8 @@ LEDGER_OUTPUT = [
     "account_code", "account_desc", "cost_center", "amount",
 ]
 
-# Line number key of the raw table, for the per-line jobs below.
+# Line key of the raw table; rows equal in it are copies, so the per-line jobs
+# below collapse them with a hash distinct over the columns they read.
 LINE_ID = ["file_name", "line_no", "loaded_at"]
 
 
@@ -71,19 +72,20 @@ def detect_amount_format(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_dates(spark: SparkSession, root: str, dayfirst: bool = False) -> DataFrame:
     """file_name, line_no, loaded_at, entry_date per distinct line."""
-    return _rows(spark, root).dropDuplicates(LINE_ID).select(
-        *LINE_ID, parse_entry_date(F.col("data_txt"), dayfirst).alias("entry_date")
-    )
+    lines = _rows(spark, root).select(*LINE_ID, "data_txt").distinct()
+    return lines.select(*LINE_ID, parse_entry_date(F.col("data_txt"), dayfirst).alias("entry_date"))
 
 
 def parse_br_amounts(spark: SparkSession, root: str) -> DataFrame:
     """file_name, line_no, loaded_at, amount read as Brazilian text."""
-    return _rows(spark, root).dropDuplicates(LINE_ID).select(*LINE_ID, parse_br_amount(F.col("saldo_txt")).alias("amount"))
+    lines = _rows(spark, root).select(*LINE_ID, "saldo_txt").distinct()
+    return lines.select(*LINE_ID, parse_br_amount(F.col("saldo_txt")).alias("amount"))
 
 
 def coerce_amounts(spark: SparkSession, root: str) -> DataFrame:
     """file_name, line_no, loaded_at, amount read as dot-decimal text."""
-    return _rows(spark, root).dropDuplicates(LINE_ID).select(*LINE_ID, parse_plain_amount(F.col("saldo_txt")).alias("amount"))
+    lines = _rows(spark, root).select(*LINE_ID, "saldo_txt").distinct()
+    return lines.select(*LINE_ID, parse_plain_amount(F.col("saldo_txt")).alias("amount"))
 
 
 def merge_csv_redeliveries(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from balancete.operators.balances import (
 )
 from balancete.operators.hierarchy import statement_rows
 from balancete.schema import COMMITTED, INCOME_STATEMENT_GROUP, MAX_DEPTH, MIN_DEPTH, PENDING
+from balancete.session import reuse
 
 
 def check_depth(depth: int) -> int:
@@ -82,24 +83,26 @@ def income_statement_each_depth(h: DataFrame, ledger: DataFrame, group: str = IN
 def income_statement_by_month(h: DataFrame, ledger: DataFrame, group: str = INCOME_STATEMENT_GROUP) -> DataFrame:
     """Depth-4 statement for each calendar month that has a saved entry.
 
-    Balances are summed per (month, account, key) in one pass over the ledger.
-    Every line appears in every month; the month list is one aggregated row
+    One aggregate per (month, account, key) over the saved entries, stored
+    once, feeds both the monthly balances and the month list, so the ledger
+    is read once.
+    Every line appears in every month: the month list is one aggregated row
     (bounded by the calendar span of the ledger) fanned out to each line.
     Columns: month, line_label, line_order, level, total.
     """
-    committed = ledger.where((F.col("status") == COMMITTED) & F.col("entry_date").isNotNull())
-    monthly = (
-        committed.where(F.col("account_code").isNotNull() & F.col("hierarchy_key").isNotNull())
+    per_month = reuse(
+        ledger.where((F.col("status") == COMMITTED) & F.col("entry_date").isNotNull())
         .groupBy(F.trunc("entry_date", "month").alias("month"), *PAIR)
         .agg(F.sum("amount").alias("balance"))
     )
+    monthly = per_month.where(F.col("account_code").isNotNull() & F.col("hierarchy_key").isNotNull())
     rows = statement_rows(h, MAX_DEPTH, group)
     contributions = (
         rows.join(monthly, on=PAIR, how="inner")
         .groupBy("month", *LINE)
         .agg(F.sum("balance").alias("total"))
     )
-    month_list = committed.agg(F.array_sort(F.collect_set(F.trunc("entry_date", "month"))).alias("months"))
+    month_list = per_month.agg(F.array_sort(F.collect_set("month")).alias("months"))
     lines = rows.select(*LINE).distinct()
     grid = lines.crossJoin(F.broadcast(month_list)).select(F.explode("months").alias("month"), *LINE)
     return (
@@ -143,14 +146,19 @@ def statement_reconciliation(h: DataFrame, ledger: DataFrame, group: str = INCOM
     """Per level of the depth-4 statement: line count and total, beside the whole saved ledger total.
 
     The ledger total covers every saved entry, including those that never reach
-    the statement, so the gap shows money that leaves the report.
+    the statement, so the gap shows money that leaves the report.  Both come
+    from one per-pair aggregate, stored once, so the ledger is read once.
     """
-    lines = statement_from_balances(h, account_balances(ledger), MAX_DEPTH, group)
+    per_pair = reuse(ledger.where(F.col("status") == COMMITTED).groupBy(*PAIR).agg(F.sum("amount").alias("balance")))
+    balances = per_pair.where(F.col("account_code").isNotNull() & F.col("hierarchy_key").isNotNull()).select(
+        *PAIR, zero_if_null(F.col("balance"), "decimal(28,2)").alias("balance")
+    )
+    lines = statement_from_balances(h, balances, MAX_DEPTH, group)
     per_level = lines.groupBy("level").agg(
         F.count("*").alias("line_count"), F.sum("total").cast("decimal(38,2)").alias("level_total")
     )
-    ledger_total = ledger.where(F.col("status") == COMMITTED).agg(
-        zero_if_null(F.sum("amount"), "decimal(38,2)").cast("decimal(38,2)").alias("ledger_total")
+    ledger_total = per_pair.agg(
+        zero_if_null(F.sum("balance"), "decimal(38,2)").cast("decimal(38,2)").alias("ledger_total")
     )
     return per_level.crossJoin(F.broadcast(ledger_total)).orderBy("level")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps and adaptive execution, which
 # coalesces small shuffles, splits skewed join partitions and turns a join into
@@ -50,3 +50,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, never used path for ``name`` below the shared checkpoint folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{checkpoint_root(spark)}/balancete/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Store a small intermediate once so several branches of a plan read it.
+
+    A reliable ``checkpoint`` writes the rows to the shared checkpoint folder
+    and cuts the lineage: the input is read once, and a lost executor costs
+    nothing because the stored rows survive it.  Use it for aggregates whose
+    size is bounded (one row per pair or per month), never for raw tables.
+    """
+    return df.checkpoint(eager=True)
