@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.operators.balances import PAIR
@@ -132,3 +132,66 @@ def account_activity(ledger: DataFrame) -> DataFrame:
             F.max("entry_date").alias("last_date"),
         )
     )
+
+
+def late_postings(ledger: DataFrame, grace_days: int = 5) -> DataFrame:
+    """Per entry month: saved entries booked after the month closed.
+
+    An entry is late when the date it was staged (``created_at``, UTC) falls
+    more than ``grace_days`` after the last day of its entry month, so it
+    changed a month already reported.  Columns: month, late_entries,
+    late_amount, max_delay_days (days from entry date to booking).
+    """
+    booked = F.to_date("created_at")
+    closes = F.date_add(F.last_day("entry_date"), grace_days)
+    return (
+        ledger.where(
+            (F.col("status") == COMMITTED) & F.col("entry_date").isNotNull() & F.col("created_at").isNotNull() & (booked > closes)
+        )
+        .groupBy(F.trunc("entry_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("late_entries"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("late_amount"),
+            F.max(F.datediff(booked, F.col("entry_date"))).alias("max_delay_days"),
+        )
+    )
+
+
+def idle_accounts(h: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Hierarchy accounts that no ledger entry (saved or staged) uses.
+
+    Columns: account_code, hierarchy_rows (rows naming the account).
+    """
+    used = ledger.select("account_code").where(F.col("account_code").isNotNull()).distinct()
+    return (
+        h.where(F.col("account_code").isNotNull())
+        .groupBy("account_code")
+        .agg(F.count(F.lit(1)).alias("hierarchy_rows"))
+        .join(used, on="account_code", how="left_anti")
+    )
+
+
+def repeated_submissions(requests: DataFrame, within_seconds: int = 60) -> DataFrame:
+    """Requests that repeat the same session's previous request within ``within_seconds``.
+
+    A repeat has the same form, date, cost centre, account, key and amount
+    (NULL equal to NULL) as the request just before it in the session, by
+    (submitted_at, request_id): a double click.  The window is per session,
+    the unit of one user's clicks.  Columns: request_id, previous_request_id,
+    seconds_apart.
+    """
+    fields = ["form", "entry_date", "cost_center", "account_code", "hierarchy_key", "amount"]
+    w = Window.partitionBy("session_id").orderBy("submitted_at", "request_id")
+    prev = requests.select(
+        "request_id",
+        "submitted_at",
+        *fields,
+        F.lag("request_id").over(w).alias("previous_request_id"),
+        F.lag("submitted_at").over(w).alias("_prev_at"),
+        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in fields],
+    )
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_prev_{c}")) for c in fields])
+    apart = F.unix_micros("submitted_at") - F.unix_micros("_prev_at")
+    return prev.where(
+        F.col("previous_request_id").isNotNull() & same & (apart <= F.lit(within_seconds * 1_000_000))
+    ).select("request_id", "previous_request_id", (apart / F.lit(1_000_000)).cast("double").alias("seconds_apart"))

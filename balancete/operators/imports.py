@@ -9,6 +9,8 @@ replaces the earlier ones, and a line read twice within a delivery counts once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,3 +179,41 @@ def csv_statement_ledger(rows: DataFrame) -> DataFrame:
         F.col("conta_txt").alias("account_code"),
         parse_plain_amount(F.col("saldo_txt")).alias("amount"),
     )
+
+
+def redelivery_corrections(rows: DataFrame) -> DataFrame:
+    """What each file's latest delivery changed against the delivery before it.
+
+    For files delivered at least twice: one row per line_no whose six fields
+    differ (NULL equal to NULL) between the previous and the latest delivery,
+    or that only one of them has.  Columns: file_name, line_no,
+    previous_loaded_at, latest_loaded_at, previous_saldo_txt,
+    latest_saldo_txt, change ('changed', 'added' or 'removed').
+    """
+    deliveries = rows.select(*DELIVERY).distinct()
+    latest = deliveries.groupBy("file_name").agg(F.max("loaded_at").alias("latest_loaded_at"))
+    previous = (
+        deliveries.join(latest, on="file_name")
+        .where(F.col("loaded_at") < F.col("latest_loaded_at"))
+        .groupBy("file_name", "latest_loaded_at")
+        .agg(F.max("loaded_at").alias("previous_loaded_at"))
+    )
+    fields = ["data_txt", "sk_txt", "conta_txt", "desc_txt", "centro_txt", "saldo_txt"]
+    lines = rows.select(*DELIVERY, "line_no", *fields).distinct()
+    old = lines.join(
+        previous.withColumnRenamed("previous_loaded_at", "loaded_at"), on=DELIVERY, how="left_semi"
+    ).select("file_name", "line_no", *[F.col(c).alias(f"old_{c}") for c in fields], F.lit(True).alias("_old"))
+    new = lines.join(
+        previous.withColumnRenamed("latest_loaded_at", "loaded_at").select("file_name", "loaded_at"), on=DELIVERY, how="left_semi"
+    ).select("file_name", "line_no", *[F.col(c).alias(f"new_{c}") for c in fields], F.lit(True).alias("_new"))
+    same = reduce(lambda a, b: a & b, [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in fields])
+    compared = old.join(new, on=["file_name", "line_no"], how="full_outer").join(previous, on="file_name", how="left")
+    return compared.where(F.col("_old").isNull() | F.col("_new").isNull() | ~same).select(
+        "file_name",
+        "line_no",
+        "previous_loaded_at",
+        "latest_loaded_at",
+        F.col("old_saldo_txt").alias("previous_saldo_txt"),
+        F.col("new_saldo_txt").alias("latest_saldo_txt"),
+        F.when(F.col("_old").isNull(), F.lit("added")).when(F.col("_new").isNull(), F.lit("removed")).otherwise(F.lit("changed")).alias("change"),
+    )
