@@ -41,12 +41,18 @@ def deletion_outcomes(deletions: DataFrame, ledger: DataFrame) -> DataFrame:
 
     The first request per entry is a grouped ``min`` over (requested_at,
     deletion_id), combined map-side, so an entry requested many times never
-    gathers its requests in one task.  Columns: deletion_id, entry_id, outcome, status.
+    gathers its requests in one task.  The ledger is first cut down to the
+    requested ids by a semi join with the (small, distinct) requested ids, so
+    only those entries are shuffled, never the whole ledger.
+    Columns: deletion_id, entry_id, outcome, status.
     """
     first = deletions.groupBy("entry_id").agg(
         F.min(F.struct("requested_at", "deletion_id")).getField("deletion_id").alias("_first_id")
     )
-    statuses = ledger.select("entry_id", "status", F.lit(True).alias("_known"))
+    requested = first.select("entry_id")
+    statuses = ledger.select("entry_id", "status", F.lit(True).alias("_known")).join(
+        requested, on="entry_id", how="left_semi"
+    )
     return (
         deletions.join(first, on="entry_id", how="left")
         .join(statuses, on="entry_id", how="left")

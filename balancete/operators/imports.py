@@ -92,9 +92,21 @@ def typed_lines(lines: DataFrame, formats: DataFrame, dayfirst: bool = False) ->
     )
 
 
-def parsed_latest(rows: DataFrame, dayfirst: bool = False) -> DataFrame:
-    """Typed lines of the latest deliveries; the format is detected over each whole delivery."""
-    return typed_lines(latest_deliveries(rows), detect_amount_format(rows), dayfirst)
+def delivery_formats(rows: DataFrame, amount_format: str = "auto") -> DataFrame:
+    """Amount format per delivery: detected (``'auto'``) or the same given format for all."""
+    if amount_format == "auto":
+        return detect_amount_format(rows)
+    if amount_format not in (BR, PLAIN):
+        raise ValueError(f"amount_format must be 'auto', 'br' or 'plain', got {amount_format!r}")
+    return rows.select(*DELIVERY).distinct().withColumn("amount_format", F.lit(amount_format))
+
+
+def parsed_latest(rows: DataFrame, dayfirst: bool = False, amount_format: str = "auto") -> DataFrame:
+    """Typed lines of the latest deliveries; the format is decided over each whole delivery.
+
+    A given ``amount_format`` ('br' or 'plain') skips the profiling pass.
+    """
+    return typed_lines(latest_deliveries(rows), delivery_formats(rows, amount_format), dayfirst)
 
 
 def loadable(typed: DataFrame) -> DataFrame:

@@ -48,13 +48,19 @@ def load_ledger(
     root: str,
     ledger_path: str | None = None,
     quarantine_path: str | None = None,
+    amount_format: str = "auto",
+    dayfirst: bool = False,
 ) -> DataFrame:
     """Load the delivered lines into a typed ledger table; returns the stored ledger.
 
+    ``amount_format`` is ``'auto'`` (decided per delivery), ``'br'`` or
+    ``'plain'``; ``dayfirst`` reads slash dates day first.  Both paths default
+    to fresh folders and are refused if they exist.
+
     The typed lines are stored first so that the ledger and its quarantine are
     two cheap reads of one parsed table instead of two parses of the input.
     """
-    typed = save_version(imp.parsed_latest(_rows(spark, root)), "parsed_lines")
+    typed = save_version(imp.parsed_latest(_rows(spark, root), dayfirst, amount_format), "parsed_lines")
     write_new_table(imp.quarantine(typed), quarantine_path or work_path(spark, "quarantine"))
     ledger = imp.number_lines(imp.ledger_rows(typed)).select(*LEDGER_OUTPUT)
     return save_version(ledger, "imported_ledger", ledger_path)
@@ -117,13 +123,8 @@ def load_ledger_files(
     pass.  Files carry no line numbers, so entry ids number the lines by file,
     date and then the other fields; identical lines are interchangeable.
     """
-    if amount_format not in ("auto", "br", "plain"):
-        raise ValueError(f"amount_format must be 'auto', 'br' or 'plain', got {amount_format!r}")
     lines = read_ledger_csv(spark, path, with_loaded_at=True)
-    if amount_format == "auto":
-        formats = imp.detect_amount_format(lines)
-    else:
-        formats = lines.select(*imp.DELIVERY).distinct().withColumn("amount_format", F.lit(amount_format))
+    formats = imp.delivery_formats(lines, amount_format)
     typed = imp.typed_lines(lines.withColumn("line_no", F.lit(None).cast("bigint")), formats, dayfirst)
     fields = ["entry_date", "hierarchy_key", "account_code", "account_desc", "cost_center", "amount"]
     ledger = dense_number(

@@ -19,6 +19,7 @@ from balancete.schema import COMMITTED, MAX_DEPTH, PENDING
 from balancete.session import work_path
 from balancete.sources import hierarchy as hsrc
 from balancete.sources import tables
+from balancete.sources.csv_files import CSV_OPTIONS
 from balancete.sources.store import path_exists, save_version, write_new_table
 
 
@@ -136,8 +137,10 @@ def statement_report_job(
         stmt.income_statement(_hierarchy(spark, root), _ledger(spark, root), depth)
     )
     if output_format == "csv":
-        report.write.mode("errorifexists").csv(target, sep=";", header=True, emptyValue="")
-        return spark.read.csv(target, sep=";", header=True, schema="line_order bigint, level int, grupo_dre string, valor_total string")
+        report.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target, header=True, emptyValue="")
+        return spark.read.options(**CSV_OPTIONS).csv(
+            target, header=True, schema="line_order bigint, level int, grupo_dre string, valor_total string"
+        )
     write_new_table(report, target)
     return spark.read.parquet(target).orderBy("line_order", "grupo_dre", "level")
 

@@ -24,7 +24,7 @@ from balancete.schema import CSV_HEADERS, CSV_TEXT_COLUMNS
 # Columns beyond this position in a file are ignored.
 MAX_COLUMNS = 64
 
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "sep": ";",
     "quote": '"',
     "escape": '"',
@@ -55,7 +55,7 @@ def read_ledger_csv(
     schema = StructType([StructField(f"_c{i}", StringType()) for i in range(MAX_COLUMNS)])
     raw = (
         spark.read.schema(schema)
-        .options(**_CSV_OPTIONS)
+        .options(**CSV_OPTIONS)
         .option("header", "false")
         .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
@@ -98,5 +98,5 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> str:
         F.col("cost_center").alias("Cod. Centro Custo"),
         F.col("amount").cast("string").alias("Saldo"),
     )
-    out.write.mode("errorifexists").options(**_CSV_OPTIONS).option("header", "true").option("emptyValue", "").csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).option("header", "true").option("emptyValue", "").csv(path)
     return path
