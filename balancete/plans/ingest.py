@@ -141,17 +141,3 @@ def statement_from_csv(spark: SparkSession, root: str) -> DataFrame:
     h = hsrc.read_hierarchy(spark, tables.table_path(root, tables.HIERARCHY))
     return stmt.income_statement(h, imp.csv_statement_ledger(_rows(spark, root)), MAX_DEPTH)
 
-
-__all__ = [
-    "coerce_amounts",
-    "detect_amount_format",
-    "ledger_file_profile",
-    "load_ledger",
-    "load_ledger_files",
-    "load_ledger_frames",
-    "load_ledger_quarantine",
-    "merge_csv_redeliveries",
-    "normalize_dates",
-    "parse_br_amounts",
-    "statement_from_csv",
-]
