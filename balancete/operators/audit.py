@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.operators.balances import PAIR
+from balancete.operators.numbering import last_value_before
 from balancete.schema import COMMITTED, INCOME_STATEMENT_GROUP
 
 BUSINESS_FIELDS = ["entry_date", "hierarchy_key", "account_code", "account_desc", "cost_center", "amount"]
@@ -182,22 +183,27 @@ def repeated_submissions(requests: DataFrame, within_seconds: int = 60) -> DataF
 
     A repeat has the same form, date, cost centre, account, key and amount
     (NULL equal to NULL) as the request just before it in the session, by
-    (submitted_at, request_id): a double click.  The window is per session,
-    the unit of one user's clicks.  Columns: request_id, previous_request_id,
-    seconds_apart.
+    (submitted_at, request_id): a double click.  The previous request is found
+    per (session, hour) bucket with a carry from the session's earlier hours,
+    so even a session holding most requests is spread over many tasks.
+    Columns: request_id, previous_request_id, seconds_apart.
     """
     fields = ["form", "entry_date", "cost_center", "account_code", "hierarchy_key", "amount"]
-    w = Window.partitionBy("session_id").orderBy("submitted_at", "request_id")
-    prev = requests.select(
+    row = F.struct(F.col("submitted_at").alias("t"), F.col("request_id").alias("id"), *[F.col(c) for c in fields])
+    with_prev = last_value_before(
+        requests.select("session_id", "submitted_at", "request_id", *fields, row.alias("_row")),
+        ["session_id"],
+        ["submitted_at", "request_id"],
+        "_row",
+        "_prev",
+        F.date_trunc("hour", F.col("submitted_at")),
+    )
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col("_prev").getField(c)) for c in fields])
+    apart = F.unix_micros("submitted_at") - F.unix_micros(F.col("_prev").getField("t"))
+    return with_prev.where(
+        F.col("_prev").isNotNull() & same & (apart <= F.lit(within_seconds * 1_000_000))
+    ).select(
         "request_id",
-        "submitted_at",
-        *fields,
-        F.lag("request_id").over(w).alias("previous_request_id"),
-        F.lag("submitted_at").over(w).alias("_prev_at"),
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in fields],
-    )
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_prev_{c}")) for c in fields])
-    apart = F.unix_micros("submitted_at") - F.unix_micros("_prev_at")
-    return prev.where(
-        F.col("previous_request_id").isNotNull() & same & (apart <= F.lit(within_seconds * 1_000_000))
-    ).select("request_id", "previous_request_id", (apart / F.lit(1_000_000)).cast("double").alias("seconds_apart"))
+        F.col("_prev").getField("id").alias("previous_request_id"),
+        (apart / F.lit(1_000_000)).cast("double").alias("seconds_apart"),
+    )

@@ -1,10 +1,11 @@
-"""Dense 0-based row numbers over a whole table without a single-partition sort.
+"""Ordered computations over whole tables without a single-partition sort.
 
-A global ``row_number()`` moves every row into one task.  Instead rows are cut
-into buckets by a prefix of the sort key whose buckets hold a bounded number of
-rows (for example an id range, since ids are unique).  Rows are numbered inside
-each bucket in parallel, and each bucket's offset is a running sum over the
-small table of bucket sizes.
+A global ``row_number()`` (or a window over one huge group) moves every row
+into one task.  Instead rows are cut into buckets by a prefix of the sort key
+whose buckets hold a bounded number of rows (an id range, since ids are
+unique, or a time slice).  The work runs inside each bucket in parallel, and
+what crosses bucket boundaries (a row offset, a carried value) is a running
+aggregate over the small table of one row per bucket.
 """
 
 from __future__ import annotations
@@ -65,3 +66,54 @@ def dense_number(
         .withColumn(name, (start_col + F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
         .drop("_bucket", "_offset")
     )
+
+
+def last_value_before(
+    df: DataFrame, group: list[str], order: list[str], value: str, name: str, bucket: Column
+) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` of an earlier row of the same ``group`` in ``order``.
+
+    Rows are bucketed by ``bucket`` (a prefix of the order).  Inside a bucket a
+    running ``last`` does the work; the carry into each bucket is the last value
+    of the group's earlier buckets, from a running ``max`` over the small table
+    of one row per (group, bucket).  Values must rise with ``order`` (a struct
+    led by the order columns does).
+    """
+    tagged = df.withColumn("_b", bucket)
+    inside = Window.partitionBy(*group, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = tagged.groupBy(*group, "_b").agg(F.max(value).alias("_last"))
+    carried = per_bucket.select(
+        *group,
+        "_b",
+        F.max("_last").over(Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    )
+    return (
+        tagged.withColumn("_in", F.last(value, ignorenulls=True).over(inside))
+        .join(carried, on=[*group, "_b"], how="left")
+        .withColumn(name, F.coalesce(F.col("_in"), F.col("_carry")))
+        .drop("_b", "_in", "_carry")
+    )
+
+
+def first_value_after(
+    df: DataFrame, group: list[str], order: list[str], value: str, name: str, bucket: Column
+) -> DataFrame:
+    """Add ``name``: the first non-NULL ``value`` of this or a later row of the same ``group``.
+
+    The mirror of :func:`last_value_before` (the current row included), with a
+    running ``min`` carried back from later buckets.  Values must rise with ``order``.
+    """
+    tagged = df.withColumn("_b", bucket)
+    inside = Window.partitionBy(*group, "_b").orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    per_bucket = tagged.groupBy(*group, "_b").agg(F.min(value).alias("_first"))
+    carried = per_bucket.select(
+        *group,
+        "_b",
+        F.min("_first").over(Window.partitionBy(*group).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)).alias("_carry"),
+    )
+    return (
+        tagged.withColumn("_in", F.first(value, ignorenulls=True).over(inside))
+        .join(carried, on=[*group, "_b"], how="left")
+        .withColumn(name, F.coalesce(F.col("_in"), F.col("_carry")))
+        .drop("_b", "_in", "_carry")
+    )

@@ -16,18 +16,19 @@ is the session's previous save, or for its first save the last save (by any
 session) before the session loaded.  The final ledger is what the saves on
 the path from the last save to the root did.
 
-Everything is computed with joins and windows: previous-save lookups run per
-(session, hour) or per hour bucket with a running carry over the small table
-of buckets; the lookup of the post that saves a staged entry runs per session
-(a session's own clicks); the path is found by pointer doubling over
-sessions, storing each round so lineage stays short.
+Everything is computed with joins and bucketed windows: "previous save" and
+"next post" lookups run per (session, hour) or per hour bucket with a running
+carry over the small table of buckets, so no session or hour is ever sorted
+whole in one task beyond its bucket; the path is found by pointer doubling
+over sessions, storing each round so lineage stays short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balancete.operators.numbering import first_value_after, last_value_before
 from balancete.operators.requests import ACCEPTED, judge
 from balancete.session import reuse
 
@@ -61,32 +62,6 @@ def _hour(ord_col: Column) -> Column:
     return F.date_trunc("hour", ord_col.getField("t"))
 
 
-def last_value_before(
-    df: DataFrame, group: list[str], order: list[str], value: str, name: str, bucket: Column
-) -> DataFrame:
-    """Add ``name``: the last non-NULL ``value`` of an earlier row of the same ``group`` in ``order``.
-
-    Rows are bucketed by ``bucket`` (a prefix of the order).  Inside a bucket a
-    running ``last`` does the work; the carry into each bucket is the last value
-    of the group's earlier buckets, from a running ``max`` over the small table
-    of one row per (group, bucket).  Values must rise with ``order``.
-    """
-    tagged = df.withColumn("_b", bucket)
-    inside = Window.partitionBy(*group, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = tagged.groupBy(*group, "_b").agg(F.max(value).alias("_last"))
-    carried = per_bucket.select(
-        *group,
-        "_b",
-        F.max("_last").over(Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-    )
-    return (
-        tagged.withColumn("_in", F.last(value, ignorenulls=True).over(inside))
-        .join(carried, on=[*group, "_b"], how="left")
-        .withColumn(name, F.coalesce(F.col("_in"), F.col("_carry")))
-        .drop("_b", "_in", "_carry")
-    )
-
-
 def save_tree(ev: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(saves with their session's previous save, sessions with the save they loaded).
 
@@ -169,12 +144,9 @@ def replay(requests: DataFrame, deletions: DataFrame, ledger: DataFrame, h: Data
     stream = requests_ev.unionByName(
         posts.select("session_id", "ord", F.lit(1).alias("_flag"), F.lit(None).cast("bigint").alias("request_id"), "post")
     )
-    first_post = (
-        Window.partitionBy("session_id").orderBy("ord", "_flag").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    )
-    saved_by = stream.withColumn("saved_by", F.first("post", ignorenulls=True).over(first_post)).where(
-        F.col("request_id").isNotNull()
-    )
+    saved_by = first_value_after(
+        stream, ["session_id"], ["ord", "_flag"], "post", "saved_by", _hour(F.col("ord"))
+    ).where(F.col("request_id").isNotNull())
     requested = saved_by.join(posts.select(F.col("post").alias("saved_by"), "on_path"), on="saved_by", how="left").select(
         F.lit(None).cast("bigint").alias("entry_id"),
         "request_id",
