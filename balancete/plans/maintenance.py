@@ -27,8 +27,13 @@ from balancete.sources.store import save_version
 
 
 def save_ledger(ledger: DataFrame, path: str | None = None) -> DataFrame:
-    """Store a working-name ledger as a new version; returns the stored rows (working names)."""
-    return lsrc.conform_columns(save_version(lsrc.to_stored_names(ledger), "ledger", path))
+    """Store a working-name ledger as a new version; returns the stored rows (working names).
+
+    The version is partitioned by ``status``, so jobs that read only saved
+    entries (every statement and balance) skip the staged rows at the scan.
+    """
+    stored = save_version(lsrc.to_stored_names(ledger), "ledger", path, partition_by=["status"])
+    return lsrc.conform_columns(lsrc.to_stored_names(stored))
 
 
 def rebuild_balances(ledger: DataFrame, path: str | None = None) -> DataFrame:

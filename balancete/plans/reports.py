@@ -45,6 +45,19 @@ def refresh_balances(spark: SparkSession, root: str, path: str | None = None) ->
     return save_version(bal.account_balances(_ledger(spark, root)), "balances", path)
 
 
+def statement_from_stored_balances(
+    spark: SparkSession, root: str, balances_path: str, depth: int = MAX_DEPTH
+) -> DataFrame:
+    """The ordered statement at ``depth`` from a stored balance table (see ``refresh_balances``).
+
+    Reads the small balance table instead of aggregating the ledger again, so
+    every depth the page offers costs one small join.
+    """
+    stmt.check_depth(depth)
+    stored = spark.read.parquet(balances_path)
+    return stmt.order_lines(stmt.statement_from_balances(_hierarchy(spark, root), stored, depth))
+
+
 def attach_balances(spark: SparkSession, root: str) -> DataFrame:
     """Every hierarchy row, stored column names, with its pair's saved balance or NULL."""
     joined = bal.attach_balances(_hierarchy(spark, root), bal.account_balances(_ledger(spark, root)))

@@ -29,14 +29,17 @@ def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     return path
 
 
-def save_version(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+def save_version(
+    df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None
+) -> DataFrame:
     """Store ``df`` as a new version of table ``name`` and return the stored rows.
 
     Without ``path`` the version goes to a fresh folder under the shared
     checkpoint folder.  Reading the stored rows back cuts the lineage, so later
     steps restart from the saved table instead of recomputing the whole plan.
+    Partition columns come back last; callers reorder by name.
     """
     spark = df.sparkSession
     target = path or work_path(spark, name)
-    write_new_table(df, target)
+    write_new_table(df, target, partition_by)
     return spark.read.parquet(target)

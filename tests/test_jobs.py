@@ -71,3 +71,20 @@ def test_load_ledger_with_a_forced_format(spark, sf_dir, tmp_path):
     assert forced.where(F.col("amount").isNull()).count() > auto.where(F.col("amount").isNull()).count()
     with pytest.raises(ValueError):
         ingest.load_ledger(spark, sf_dir, amount_format="euro")
+
+
+def test_reports_can_read_stored_balances(spark, sf_dir, tmp_path):
+    path = str(tmp_path / "balances")
+    reports.refresh_balances(spark, sf_dir, path)
+    for depth in (1, 4):
+        from_store = {tuple(r) for r in reports.statement_from_stored_balances(spark, sf_dir, path, depth).collect()}
+        assert from_store == {tuple(r) for r in reports.income_statement(spark, sf_dir, depth).collect()}
+
+
+def test_ledger_versions_are_partitioned_by_status(spark, sf_dir):
+    from balancete.plans import maintenance
+
+    saved = maintenance.commit_pending(spark, sf_dir)
+    files = saved.inputFiles()
+    assert files and all("status=committed" in f for f in files)
+    assert saved.columns[:3] == ["entry_id", "status", "data"]
