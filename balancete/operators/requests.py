@@ -71,9 +71,13 @@ def validate_entries(requests: DataFrame, h: DataFrame) -> DataFrame:
 
 
 def valid_requests(requests: DataFrame, h: DataFrame) -> DataFrame:
-    """The accepted requests, all columns, repeats kept (a semi join on the triples)."""
+    """The accepted requests, all columns, repeats kept.
+
+    A semi join never repeats a left row, so the hierarchy side needs no
+    ``distinct`` (and no shuffle) before it is broadcast.
+    """
     complete = requests.where(~incomplete(requests))
-    return complete.join(hierarchy_triples(h), on=TRIPLE, how="left_semi")
+    return complete.join(h.select(*TRIPLE), on=TRIPLE, how="left_semi")
 
 
 def describe_entries(requests: DataFrame, h: DataFrame) -> DataFrame:
