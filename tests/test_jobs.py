@@ -88,3 +88,15 @@ def test_ledger_versions_are_partitioned_by_status(spark, sf_dir):
     files = saved.inputFiles()
     assert files and all("status=committed" in f for f in files)
     assert saved.columns[:3] == ["entry_id", "status", "data"]
+
+
+def test_command_line_report(spark, small_dir, tmp_path, capsys):
+    import json
+
+    from balancete.__main__ import main
+
+    target = str(tmp_path / "cli_report")
+    main(["statement", "--root", small_dir, "--depth", "2", "--output", target, "--format", "csv"])
+    printed = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert printed["job"] == "statement" and printed["rows"] > 0
+    assert Path(target).exists()
