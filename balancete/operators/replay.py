@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.operators.numbering import first_value_after, last_value_before
-from balancete.operators.requests import ACCEPTED, judge
+from balancete.operators.requests import ACCEPTED, classify
 from balancete.session import reuse
 
 STAGE, POST, DELETE = "stage", "post", "delete"
@@ -41,7 +41,7 @@ def events(requests: DataFrame, deletions: DataFrame, h: DataFrame) -> DataFrame
     ``ord`` is (time, source, id): unique, so events never tie.  Invalid
     requests are refused by the form and leave no event.
     """
-    staged = judge(requests, h).where(F.col("outcome") == ACCEPTED).select(
+    staged = classify(requests, h).where(F.col("outcome") == ACCEPTED).select(
         "session_id",
         F.struct(F.col("submitted_at").alias("t"), F.lit(0).alias("src"), F.col("request_id").alias("id")).alias("ord"),
         F.when(F.col("form") == "statement", F.lit(POST)).otherwise(F.lit(STAGE)).alias("kind"),

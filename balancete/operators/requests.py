@@ -1,9 +1,9 @@
-"""Entry-form requests judged against the hierarchy, as table-wide jobs.
+"""Entry-form requests classified against the hierarchy, as table-wide jobs.
 
 The form offers only cost centres, accounts and keys that occur together in
 the hierarchy and refuses to post until all three are chosen.  Here each rule
 is a join against small, distinct projections of the hierarchy, so any number
-of requests is judged in one pass and every request comes out exactly once.
+of requests is classified in one pass and every request comes out exactly once.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def hierarchy_triples(h: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def judge(requests: DataFrame, h: DataFrame) -> DataFrame:
+def classify(requests: DataFrame, h: DataFrame) -> DataFrame:
     """Every request with ``outcome``: accepted, incomplete or not_in_hierarchy.
 
     The hierarchy side is distinct, so the left join never duplicates a request.
@@ -62,8 +62,8 @@ def judge(requests: DataFrame, h: DataFrame) -> DataFrame:
 
 def validate_entries(requests: DataFrame, h: DataFrame) -> DataFrame:
     """request_id, accepted, reject_reason (NULL when accepted)."""
-    judged = judge(requests, h)
-    return judged.select(
+    classified = classify(requests, h)
+    return classified.select(
         "request_id",
         (F.col("outcome") == ACCEPTED).alias("accepted"),
         F.when(F.col("outcome") != ACCEPTED, F.col("outcome")).alias("reject_reason"),
@@ -133,7 +133,7 @@ def candidate_keys(requests: DataFrame, h: DataFrame) -> DataFrame:
 def rejection_summary(requests: DataFrame, h: DataFrame) -> DataFrame:
     """Requests and their amount per (form, outcome).  Columns: form, outcome, requests, amount."""
     return (
-        judge(requests, h)
+        classify(requests, h)
         .groupBy("form", "outcome")
         .agg(
             F.count(F.lit(1)).alias("requests"),

@@ -1,4 +1,4 @@
-"""Entry-form jobs: the choices the form offers and the judgement of submitted requests."""
+"""Entry-form jobs: the choices the form offers and the checking of submitted requests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the report and ledger jobs, one file per job, named for what it computes.
+"""Result SQL for the report and ledger jobs, one file per job, named for what it computes.
 
 Each file is plain SQL over the stored tables registered as views under their
 table names (``dre_hierarchy``, ``ledger_book``, ``ledger_csv_rows``,

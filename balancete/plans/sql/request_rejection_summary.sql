@@ -1,5 +1,5 @@
 -- Requests and amounts per form and outcome.
-WITH judged AS (
+WITH classified AS (
     SELECT q.form, q.saldo,
            CASE
              WHEN q.cod_centro_custo IS NULL OR q.cod_centro_custo = 'Selecione'
@@ -15,4 +15,4 @@ WITH judged AS (
 )
 SELECT form, outcome, CAST(count(*) AS BIGINT) AS requests,
        CAST(coalesce(sum(CAST(saldo AS DECIMAL(18, 2))), 0) AS DECIMAL(38, 2)) AS amount
-FROM judged GROUP BY 1, 2
+FROM classified GROUP BY 1, 2

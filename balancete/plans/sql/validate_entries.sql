@@ -1,5 +1,5 @@
 -- Every request accepted or rejected with its reason.
-WITH judged AS (
+WITH classified AS (
     SELECT q.request_id,
            CASE
              WHEN q.cod_centro_custo IS NULL OR q.cod_centro_custo = 'Selecione'
@@ -12,4 +12,4 @@ WITH judged AS (
            END AS reason
     FROM entry_requests q
 )
-SELECT request_id, reason IS NULL AS accepted, reason AS reject_reason FROM judged
+SELECT request_id, reason IS NULL AS accepted, reason AS reject_reason FROM classified

@@ -6,7 +6,7 @@ and is checkpointed, so a restart resumes without losing or double counting an
 entry.  After each batch the complete balance table, or the statement built
 from it against the fixed hierarchy, is published as a new version.
 
-Requests are judged by stream-static joins against small projections of the
+Requests are classified by stream-static joins against small projections of the
 hierarchy; valid ones append to the staged-ledger table and rejected ones to a
 quarantine table, each through an exactly-once Parquet file sink.
 """
@@ -80,8 +80,8 @@ def staged_requests(requests: DataFrame, h: DataFrame) -> DataFrame:
 
 def rejected_requests(requests: DataFrame, h: DataFrame) -> DataFrame:
     """Rejected requests with their reason, for the quarantine table."""
-    judged = req.judge(requests, h)
-    return judged.where(F.col("outcome") != req.ACCEPTED).select(
+    classified = req.classify(requests, h)
+    return classified.where(F.col("outcome") != req.ACCEPTED).select(
         "request_id", "received_at", "submitted_at", F.col("outcome").alias("reject_reason")
     )
 

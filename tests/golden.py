@@ -1,4 +1,4 @@
-"""A hand-sized hierarchy and ledger whose results were worked out by hand.
+"""A hand-sized hierarchy and ledger, made up for the test, whose results were worked out by hand.
 
 Hierarchy rows 5 and 6 name the same pair on one line (counted twice); row 8
 has no saved entry; row 9 is outside the reported group; row 10 has no label.

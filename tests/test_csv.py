@@ -1,4 +1,7 @@
-"""CSV exports read by header name and written so they read back unchanged."""
+"""CSV exports read by header name and written so they read back unchanged.
+
+The export files here are made up for the test.
+"""
 
 from __future__ import annotations
 

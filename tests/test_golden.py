@@ -83,10 +83,10 @@ def test_candidate_keys(spark, h):
 
 
 def test_validation_rejects_unknown_and_incomplete(spark, h):
-    verdicts = {r.request_id: r.reject_reason for r in req.validate_entries(golden.ledger_as_requests(spark), h).collect()}
-    assert {i for i, reason in verdicts.items() if reason} == {1, 7, 8}
-    assert verdicts[8] == "incomplete"
-    assert verdicts[1] == verdicts[7] == "not_in_hierarchy"
+    reasons_by_id = {r.request_id: r.reject_reason for r in req.validate_entries(golden.ledger_as_requests(spark), h).collect()}
+    assert {i for i, reason in reasons_by_id.items() if reason} == {1, 7, 8}
+    assert reasons_by_id[8] == "incomplete"
+    assert reasons_by_id[1] == reasons_by_id[7] == "not_in_hierarchy"
 
 
 def test_descriptions_follow_file_order(spark, h):
