@@ -90,7 +90,9 @@ def final_path(saves: DataFrame, loaded: DataFrame, max_rounds: int = 64) -> Dat
 
     ``next(s)`` is the session of the save ``s`` loaded, with that save as the
     cutoff.  Pointer doubling: in round i every known path session also reaches
-    the session 2**i steps further, so log2(sessions) rounds cover the path.
+    the session 2**i steps further, so log2(path length) + 1 rounds cover the
+    path.  Both the jump table and the path feed their own next round more
+    than once, so each is stored every round to keep plans short.
     """
     save_session = saves.select(F.col("save").alias("loaded"), F.col("session_id").alias("next_session"))
     step = reuse(
@@ -104,10 +106,10 @@ def final_path(saves: DataFrame, loaded: DataFrame, max_rounds: int = 64) -> Dat
         reached = path.join(step, on="session_id", how="inner").select(
             F.col("next_session").alias("session_id"), F.col("next_cutoff").alias("cutoff")
         )
-        grown = reuse(path.unionByName(reached).distinct())
-        if grown.count() == path.count():
-            return grown
-        path = grown
+        new = reached.join(path, on="session_id", how="left_anti")
+        if new.isEmpty():
+            return path
+        path = reuse(path.unionByName(new))
         doubled = step.alias("a").join(step.alias("b"), F.col("a.next_session") == F.col("b.session_id"), "inner").select(
             F.col("a.session_id"), F.col("b.next_session"), F.col("b.next_cutoff")
         )
