@@ -4,8 +4,9 @@ Reading binds columns by header *name* in every file, so files whose columns
 are reordered or carry extra columns read correctly in one scan.  Spark's own
 header handling takes the column order of one file for all files, so the
 files are read without a header: each file's header line is recognised by
-holding every expected column name, turned into a small per-file table of
-column positions, and joined back to the file's data lines.
+holding at least half of the expected column names, turned into a small
+per-file table of column positions, and joined back to the file's data
+lines.  A column missing from a file's header reads as NULL.
 
 Every field is read as text, exactly as written: outer spaces, accents and
 leading zeros survive, and an empty field is NULL.
@@ -13,8 +14,6 @@ leading zeros survive, and an empty field is NULL.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -67,7 +66,8 @@ def read_ledger_csv(
         )
     )
     cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
-    is_header = F.coalesce(reduce(lambda a, b: a & b, [F.array_contains(cells, name) for name in headers]), F.lit(False))
+    names = F.array(*[F.lit(name) for name in headers])
+    is_header = F.size(F.array_intersect(cells, names)) >= F.lit((len(headers) + 1) // 2)
     marked = raw.select("file_name", "loaded_at", cells.alias("_cells"), is_header.alias("_is_header"))
     positions = (
         marked.where("_is_header")
@@ -79,7 +79,10 @@ def read_ledger_csv(
     return lines.select(
         "file_name",
         *(["loaded_at"] if with_loaded_at else []),
-        *[F.try_element_at("_cells", F.col(f"_p{i}")).alias(out) for i, out in enumerate(text_columns)],
+        *[
+            F.when(F.col(f"_p{i}") > 0, F.element_at("_cells", F.col(f"_p{i}"))).alias(out)
+            for i, out in enumerate(text_columns)
+        ],
     )
 
 

@@ -9,12 +9,13 @@ from balancete.schema import LEDGER_COLUMNS, rename, reverse
 STORED_LEDGER = list(LEDGER_COLUMNS)
 
 
-def conform_columns(ledger: DataFrame) -> DataFrame:
-    """Rename stored ledger columns to working names so the ledger joins with the hierarchy.
+def conform_columns(ledger: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename source columns to working names so the ledger joins with the hierarchy.
 
-    Columns outside the mapping pass through unchanged.
+    ``mapping`` (source name -> working name) defaults to the stored ledger's
+    names; columns outside it pass through unchanged.
     """
-    return rename(ledger, LEDGER_COLUMNS)
+    return rename(ledger, mapping or LEDGER_COLUMNS)
 
 
 def to_stored_names(ledger: DataFrame) -> DataFrame:

@@ -97,3 +97,11 @@ def test_load_files_detects_format_per_file(spark, tmp_path):
     assert sorted(r.entry_id for r in loaded.collect()) == [0, 1, 2, 3]
     forced, _ = load_ledger_files(spark, str(folder), amount_format="br")
     assert sorted(r.amount for r in forced.collect() if "plain" in r.file_name) == [D("1234.00"), D("1500.00")]
+
+
+def test_a_file_missing_one_column_still_binds_by_name(spark, tmp_path):
+    folder = tmp_path / "in"
+    header = "Saldo;Cod. Centro Custo;Data;sk_hierarquia_dre;Cod. Conta Contábil PN"
+    write(folder, "short.csv", header + "\n5,00;000001;2025-01-02;9;3.1\n")
+    got = rows_by_file(read_ledger_csv(spark, str(folder)))
+    assert got["short.csv"] == [("2025-01-02", "9", "3.1", None, "000001", "5,00")]
