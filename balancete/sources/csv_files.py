@@ -8,6 +8,10 @@ holding at least half of the expected column names, turned into a small
 per-file table of column positions, and joined back to the file's data
 lines.  A column missing from a file's header reads as NULL.
 
+Header lines are found by a plain-text scan (substring tests on raw lines,
+then ``from_csv`` on only the candidate lines), so the files are tokenised as
+CSV once, in the data pass.
+
 Every field is read as text, exactly as written: outer spaces, accents and
 leading zeros survive, and an empty field is NULL.
 """
@@ -58,6 +62,7 @@ def read_ledger_csv(
         .option("header", "false")
         .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
+        .option("maxColumns", str(MAX_COLUMNS))
         .csv(path)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
@@ -67,14 +72,10 @@ def read_ledger_csv(
     )
     cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
     names = F.array(*[F.lit(name) for name in headers])
-    is_header = F.size(F.array_intersect(cells, names)) >= F.lit((len(headers) + 1) // 2)
+    needed = F.lit((len(headers) + 1) // 2)
+    is_header = F.size(F.array_intersect(cells, names)) >= needed
     marked = raw.select("file_name", "loaded_at", cells.alias("_cells"), is_header.alias("_is_header"))
-    positions = (
-        marked.where("_is_header")
-        .groupBy("file_name")
-        .agg(F.first("_cells").alias("_header"))
-        .select("file_name", *[F.array_position("_header", name).cast("int").alias(f"_p{i}") for i, name in enumerate(headers)])
-    )
+    positions = _header_positions(spark, path, headers, names, needed)
     lines = marked.where(~F.col("_is_header")).join(positions, on="file_name", how="left")
     return lines.select(
         "file_name",
@@ -86,6 +87,39 @@ def read_ledger_csv(
     )
 
 
+def _unquote(c):
+    """A CSV cell without its surrounding quotes, doubled quotes undone."""
+    return F.regexp_replace(F.regexp_replace(c, '^"(.*)"$', "$1"), '""', '"')
+
+
+def _header_positions(spark: SparkSession, path, headers: list[str], names, needed) -> DataFrame:
+    """Per file: the 1-based position of each expected header (0 when absent).
+
+    Raw lines are filtered by substring tests, so only candidate lines are
+    split; header cells are split on the separator and unquoted (a header name
+    holding the separator itself is not supported).  A leading byte-order
+    mark is dropped.
+    """
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.regexp_replace("value", "^\ufeff", "").alias("line")
+    )
+    hits = sum((F.col("line").contains(name).cast("int") for name in headers), F.lit(0))
+    cells = F.transform(F.split(F.regexp_replace("line", r"\r$", ""), CSV_OPTIONS["sep"]), _unquote)
+    candidates = (
+        text.where(hits >= needed)
+        .select("file_name", cells.alias("_header"))
+        .where(F.size(F.array_intersect("_header", names)) >= needed)
+    )
+    return (
+        candidates.groupBy("file_name")
+        .agg(F.first("_header").alias("_header"))
+        .select(
+            "file_name",
+            *[F.array_position("_header", name).cast("int").alias(f"_p{i}") for i, name in enumerate(headers)],
+        )
+    )
+
+
 def write_ledger_csv(ledger: DataFrame, path: str) -> str:
     """Export a working-name ledger as ``;`` CSV with the source headers; no ids, no status.
 

@@ -105,3 +105,18 @@ def test_a_file_missing_one_column_still_binds_by_name(spark, tmp_path):
     write(folder, "short.csv", header + "\n5,00;000001;2025-01-02;9;3.1\n")
     got = rows_by_file(read_ledger_csv(spark, str(folder)))
     assert got["short.csv"] == [("2025-01-02", "9", "3.1", None, "000001", "5,00")]
+
+
+def test_byte_order_mark_before_the_header(spark, tmp_path):
+    folder = tmp_path / "in"
+    write(folder, "bom.csv", "\ufeff" + HEADER + "\n2025-01-02;1;3.1;d;c;1,00\n")
+    got = rows_by_file(read_ledger_csv(spark, str(folder)))
+    assert got["bom.csv"] == [("2025-01-02", "1", "3.1", "d", "c", "1,00")]
+
+
+def test_quoted_header_names(spark, tmp_path):
+    folder = tmp_path / "in"
+    quoted = ";".join(f'"{name}"' for name in CSV_HEADERS)
+    write(folder, "q.csv", quoted + "\r\n2025-01-02;1;3.1;d;c;1,00\r\n")
+    got = rows_by_file(read_ledger_csv(spark, str(folder)))
+    assert got["q.csv"] == [("2025-01-02", "1", "3.1", "d", "c", "1,00")]
