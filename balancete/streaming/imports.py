@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from balancete.functions import date_problem, parse_br_amount, parse_entry_date, parse_key_text, parse_plain_amount
 from balancete.operators import imports as imp
 from balancete.schema import COMMITTED
+from balancete.sources.store import save_version
 
 CURRENT_LEDGER = [
     "file_name", "line_no", "status", "entry_date", "hierarchy_key",
@@ -93,3 +94,15 @@ def current_quarantine(spark: SparkSession, log_path: str) -> DataFrame:
     return latest.where(F.col("date_problem").isNotNull()).select(
         "file_name", "line_no", "loaded_at", "data_txt", F.col("date_problem").alias("reason")
     )
+
+
+def store_current_ledger(
+    spark: SparkSession, log_path: str, ledger_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """Store the ledger and quarantine the import log holds now as new table versions.
+
+    Run after a batch (or on a schedule) to publish the ledger table that
+    reports read; returns the stored ledger.
+    """
+    save_version(current_quarantine(spark, log_path), "import_quarantine", quarantine_path)
+    return save_version(current_ledger(spark, log_path), "import_ledger", ledger_path)
