@@ -70,3 +70,44 @@ def line_totals(joined: DataFrame, value: str = "balance") -> DataFrame:
         .groupBy(*LINE)
         .agg(zero_if_null(F.sum(value), "decimal(38,2)").alias("total"))
     )
+
+
+def balance_table(ledger: DataFrame, statuses: Iterable[str] = (COMMITTED,)) -> DataFrame:
+    """The stored form of the balances: account_balances plus ``entries`` per pair.
+
+    The count lets a later change be applied incrementally (see
+    :func:`adjust_balances`) and still drop a pair once its last entry is gone.
+    """
+    return (
+        ledger.where(
+            F.col("status").isin(list(statuses))
+            & F.col("account_code").isNotNull()
+            & F.col("hierarchy_key").isNotNull()
+        )
+        .groupBy(*PAIR)
+        .agg(
+            zero_if_null(F.sum("amount"), "decimal(28,2)").alias("balance"),
+            F.count(F.lit(1)).alias("entries"),
+        )
+    )
+
+
+def adjust_balances(stored: DataFrame, changes: DataFrame, sign: int) -> DataFrame:
+    """Apply saved entries that appeared (``sign=1``) or disappeared (``sign=-1``) to a balance table.
+
+    ``changes`` holds only the changed ledger rows, so the cost follows the
+    size of the change, not of the ledger: they are summed per pair (map-side)
+    and full-outer-joined to the stored table.  A pair whose entry count falls
+    to zero is dropped, exactly as a rebuild from the whole ledger would.
+    """
+    delta = balance_table(changes.withColumn("status", F.lit(COMMITTED))).select(
+        *PAIR, F.col("balance").alias("_delta"), F.col("entries").alias("_n")
+    )
+    merged = stored.join(delta, on=PAIR, how="full_outer").select(
+        *PAIR,
+        (zero_if_null(F.col("balance"), "decimal(28,2)") + F.lit(sign) * zero_if_null(F.col("_delta"), "decimal(28,2)"))
+        .cast("decimal(28,2)")
+        .alias("balance"),
+        (F.coalesce(F.col("entries"), F.lit(0)) + F.lit(sign) * F.coalesce(F.col("_n"), F.lit(0))).alias("entries"),
+    )
+    return merged.where(F.col("entries") > 0)

@@ -3,7 +3,9 @@
 Each job reads the stored tables of a folder, applies the change, stores the
 new ledger as a new table version (a fresh folder; nothing is overwritten) and
 returns the stored rows in stored column names.  Jobs that change saved
-entries also rebuild the stored balance table that the reports read.
+entries also store a new balance table for the reports (at ``balances_out``,
+or a fresh folder): rebuilt from the new ledger, or, given the path of the
+previous balance table, updated from the changed entries alone.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from balancete.operators.requests import valid_requests
 from balancete.functions import round_to_cents
 from balancete.plans import statement as stmt
 from balancete.plans.entry_form import statement_form_requests
-from balancete.schema import MAX_DEPTH, PENDING
+from balancete.schema import COMMITTED, MAX_DEPTH, PENDING
 from balancete.session import work_path
 from balancete.sources import hierarchy as hsrc
 from balancete.sources import ledger as lsrc
@@ -37,8 +39,26 @@ def save_ledger(ledger: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def rebuild_balances(ledger: DataFrame, path: str | None = None) -> DataFrame:
-    """Store the saved balances of ``ledger`` as a new table; returns the stored rows."""
-    return save_version(bal.account_balances(ledger), "balances", path)
+    """Store the saved balances of ``ledger`` as a new table; returns the stored rows.
+
+    The stored table also keeps an entry count per pair so that later changes
+    can be applied incrementally with :func:`update_balances`.
+    """
+    return save_version(bal.balance_table(ledger), "balances", path).select(*bal.PAIR, "balance")
+
+
+def update_balances(
+    spark: SparkSession, stored_path: str, appeared: DataFrame, disappeared: DataFrame, path: str | None = None
+) -> DataFrame:
+    """A new balance table from a stored one and the saved entries a change added or removed.
+
+    Reads only the stored balances and the changed rows, never the whole ledger.
+    """
+    stored = spark.read.parquet(stored_path)
+    if "entries" not in stored.columns:
+        raise ValueError(f"{stored_path} holds no entry counts; rebuild it with rebuild_balances or refresh_balances")
+    adjusted = bal.adjust_balances(bal.adjust_balances(stored, appeared, 1), disappeared, -1)
+    return save_version(adjusted, "balances", path).select(*bal.PAIR, "balance")
 
 
 def _hierarchy(spark: SparkSession, root: str) -> DataFrame:
@@ -52,18 +72,41 @@ def stage_entries(spark: SparkSession, root: str) -> DataFrame:
     return lsrc.to_stored_names(save_ledger(staged))
 
 
-def commit_pending(spark: SparkSession, root: str) -> DataFrame:
-    """Save every staged entry; store the new version and rebuild the balances."""
-    saved = save_ledger(led.commit_pending(tables.read_ledger(spark, root)))
-    rebuild_balances(saved)
+def commit_pending(
+    spark: SparkSession, root: str, balances_path: str | None = None, balances_out: str | None = None
+) -> DataFrame:
+    """Save every staged entry; store the new version and the new balances.
+
+    With ``balances_path`` (a balance table stored by an earlier job) the new
+    balances add just the staged entries to it; otherwise they are rebuilt.
+    """
+    ledger = tables.read_ledger(spark, root)
+    saved = save_ledger(led.commit_pending(ledger))
+    if balances_path:
+        staged = ledger.where(F.col("status") == PENDING)
+        update_balances(spark, balances_path, staged, staged.limit(0), balances_out)
+    else:
+        rebuild_balances(saved, balances_out)
     return lsrc.to_stored_names(saved)
 
 
-def post_entries(spark: SparkSession, root: str) -> DataFrame:
-    """Stage the statement-form requests and save them with everything already staged."""
+def post_entries(
+    spark: SparkSession, root: str, balances_path: str | None = None, balances_out: str | None = None
+) -> DataFrame:
+    """Stage the statement-form requests and save them with everything already staged.
+
+    With ``balances_path`` the new balances add the previously staged entries
+    and the new ones to that stored table; otherwise they are rebuilt.
+    """
+    ledger = tables.read_ledger(spark, root)
     requests = statement_form_requests(tables.read_requests(spark, root))
-    posted = save_ledger(led.post_entries(tables.read_ledger(spark, root), requests, _hierarchy(spark, root)))
-    rebuild_balances(posted)
+    new_rows = led.staged_rows(ledger, requests, _hierarchy(spark, root))
+    posted = save_ledger(led.commit_pending(led.combine_ledgers(ledger, new_rows)))
+    if balances_path:
+        appeared = led.combine_ledgers(ledger.where(F.col("status") == PENDING), new_rows)
+        update_balances(spark, balances_path, appeared, appeared.limit(0), balances_out)
+    else:
+        rebuild_balances(posted, balances_out)
     return lsrc.to_stored_names(posted)
 
 
@@ -72,10 +115,24 @@ def discard_pending(spark: SparkSession, root: str) -> DataFrame:
     return lsrc.to_stored_names(led.discard_pending(tables.read_ledger(spark, root)))
 
 
-def delete_entries(spark: SparkSession, root: str) -> DataFrame:
-    """Delete the selected entries, saved or staged; store the rest and rebuild the balances."""
-    remaining = save_ledger(led.delete_entries(tables.read_ledger(spark, root), tables.read_deletions(spark, root)))
-    rebuild_balances(remaining)
+def delete_entries(
+    spark: SparkSession, root: str, balances_path: str | None = None, balances_out: str | None = None
+) -> DataFrame:
+    """Delete the selected entries, saved or staged; store the rest and the new balances.
+
+    With ``balances_path`` the new balances subtract just the deleted saved
+    entries from that stored table; otherwise they are rebuilt.
+    """
+    ledger = tables.read_ledger(spark, root)
+    deletions = tables.read_deletions(spark, root)
+    remaining = save_ledger(led.delete_entries(ledger, deletions))
+    if balances_path:
+        removed = ledger.where(F.col("status") == COMMITTED).join(
+            deletions.select("entry_id").distinct(), on="entry_id", how="left_semi"
+        )
+        update_balances(spark, balances_path, removed.limit(0), removed, balances_out)
+    else:
+        rebuild_balances(remaining, balances_out)
     return lsrc.to_stored_names(remaining)
 
 

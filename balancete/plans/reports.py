@@ -40,9 +40,11 @@ def refresh_balances(spark: SparkSession, root: str, path: str | None = None) ->
     """Rebuild the stored balance table so every report depth reads it instead of the ledger.
 
     The balances are written as Parquet to ``path`` (a fresh folder by default;
-    an existing path is refused) and the stored table is returned.
+    an existing path is refused) with an entry count per pair, so later ledger
+    changes can update them incrementally; the stored balances are returned.
     """
-    return save_version(bal.account_balances(_ledger(spark, root)), "balances", path)
+    stored = save_version(bal.balance_table(_ledger(spark, root)), "balances", path)
+    return stored.select(*bal.PAIR, "balance")
 
 
 def statement_from_stored_balances(

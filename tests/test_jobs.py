@@ -100,3 +100,51 @@ def test_command_line_report(spark, small_dir, tmp_path, capsys):
     printed = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert printed["job"] == "statement" and printed["rows"] > 0
     assert Path(target).exists()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incremental_balances_equal_a_rebuild(spark, data_root, tmp_path, folder):
+    from balancete.operators import balances as bal
+    from balancete.operators import ledger as led
+    from balancete.plans import maintenance
+    from balancete.sources import tables
+
+    root = str(data_root / folder)
+    ledger = tables.read_ledger(spark, root)
+    start = str(tmp_path / "start")
+    maintenance.rebuild_balances(ledger, start)
+    staged = ledger.where(F.col("status") == "pending")
+    after_commit = maintenance.update_balances(spark, start, staged, staged.limit(0), str(tmp_path / "c"))
+    expected = bal.account_balances(led.commit_pending(ledger))
+    assert {tuple(r) for r in after_commit.collect()} == {tuple(r) for r in expected.collect()}
+    deletions = tables.read_deletions(spark, root)
+    removed = ledger.where(F.col("status") == "committed").join(deletions.select("entry_id").distinct(), "entry_id", "left_semi")
+    after_delete = maintenance.update_balances(spark, start, removed.limit(0), removed, str(tmp_path / "d"))
+    expected = bal.account_balances(led.delete_entries(ledger, deletions))
+    assert {tuple(r) for r in after_delete.collect()} == {tuple(r) for r in expected.collect()}
+
+
+def test_commit_and_delete_jobs_accept_stored_balances(spark, sf_dir, tmp_path):
+    from balancete.plans import maintenance
+
+    start = str(tmp_path / "start")
+    reports.refresh_balances(spark, sf_dir, start)
+    assert maintenance.commit_pending(spark, sf_dir, balances_path=start).count() > 0
+    assert maintenance.delete_entries(spark, sf_dir, balances_path=start).count() > 0
+
+
+@pytest.mark.parametrize("job", ["commit_pending", "post_entries", "delete_entries"])
+def test_jobs_update_stored_balances_like_a_rebuild(spark, sf_dir, tmp_path, job):
+    from balancete.operators import balances as bal
+    from balancete.plans import maintenance
+    from balancete.sources import ledger as lsrc
+
+    start, incremental, rebuilt = (str(tmp_path / n) for n in ("start", "incremental", "rebuilt"))
+    reports.refresh_balances(spark, sf_dir, start)
+    run = getattr(maintenance, job)
+    new_ledger = run(spark, sf_dir, balances_path=start, balances_out=incremental)
+    run(spark, sf_dir, balances_out=rebuilt)
+    expected = {tuple(r) for r in bal.account_balances(lsrc.conform_columns(new_ledger)).collect()}
+    assert expected
+    for path in (incremental, rebuilt):
+        assert {tuple(r) for r in spark.read.parquet(path).select(*bal.PAIR, "balance").collect()} == expected
