@@ -4,7 +4,8 @@
     python -m balancete load --root /data/budget [--ledger DIR] [--quarantine DIR] [--amount-format br]
     python -m balancete stage --root /data/budget
     python -m balancete save --root /data/budget [--export DIR]
-    python -m balancete delete --root /data/budget
+    python -m balancete delete --root /data/budget [--balances DIR]
+    python -m balancete statement --root /data/budget --depth 4 --balances DIR
 
 Every job writes to new folders only; the printed line names what was stored.
 """
@@ -25,6 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     statement.add_argument("--depth", type=int, default=1)
     statement.add_argument("--output")
     statement.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    statement.add_argument("--balances", help="read this stored balance table instead of the ledger")
     load = sub.add_parser("load", help="load delivered CSV lines into a typed ledger")
     load.add_argument("--ledger")
     load.add_argument("--quarantine")
@@ -33,14 +35,17 @@ def main(argv: list[str] | None = None) -> None:
     sub.add_parser("stage", help="stage valid entry-form requests as pending entries")
     save = sub.add_parser("save", help="commit pending entries, export the ledger, rebuild balances")
     save.add_argument("--export")
-    sub.add_parser("delete", help="delete the requested entries and rebuild balances")
+    delete = sub.add_parser("delete", help="delete the requested entries and store new balances")
+    delete.add_argument("--balances", help="update this stored balance table instead of rebuilding")
     for p in sub.choices.values():
         p.add_argument("--root", required=True, help="folder holding <table>.parquet")
         p.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
-    if args.job == "statement":
+    if args.job == "statement" and args.balances:
+        result = reports.statement_from_stored_balances(spark, args.root, args.balances, args.depth)
+    elif args.job == "statement":
         result = reports.statement_report_job(spark, args.root, args.depth, args.output, args.format)
     elif args.job == "load":
         result = ingest.load_ledger(spark, args.root, args.ledger, args.quarantine, args.amount_format, args.dayfirst)
@@ -49,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "save":
         result = maintenance.save_and_refresh(spark, args.root, args.export)
     else:
-        result = maintenance.delete_entries(spark, args.root)
+        result = maintenance.delete_entries(spark, args.root, balances_path=args.balances)
     print(json.dumps({"job": args.job, "rows": result.count(), "stored": result.inputFiles()[:1]}))
 
 
