@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.operators.numbering import bucket_width, dense_number, id_range
-from balancete.operators.requests import build_entries
+from balancete.functions import round_to_cents
+from balancete.operators.hierarchy import first_labels
+from balancete.operators.requests import valid_requests
 from balancete.schema import COMMITTED, PENDING
 
 # Staged entries are numbered in submission order; a time slice of 2**32
@@ -82,16 +84,16 @@ def staged_rows(ledger: DataFrame, requests: DataFrame, h: DataFrame) -> DataFra
     Ids are consecutive in (submitted_at, request_id) order from the ledger's
     largest id + 1.  ``created_at`` is the submission time.
     """
-    entries = build_entries(requests, h)
     slice_ = F.floor(F.unix_micros(F.col("submitted_at")) / F.lit(SUBMISSION_SLICE_MICROS))
     numbered = dense_number(
-        entries,
+        valid_requests(requests, h),
         order_by=[F.col("submitted_at"), F.col("request_id")],
         bucket=slice_,
         name="_seq",
     )
+    described = numbered.join(first_labels(h), on=["account_code", "hierarchy_key"], how="left")
     start = F.broadcast(next_entry_id(ledger))
-    return numbered.crossJoin(start).select(
+    return described.crossJoin(start).select(
         (F.col("_start") + F.col("_seq")).alias("entry_id"),
         F.lit(PENDING).alias("status"),
         "entry_date",
@@ -99,7 +101,7 @@ def staged_rows(ledger: DataFrame, requests: DataFrame, h: DataFrame) -> DataFra
         "account_code",
         "account_desc",
         "cost_center",
-        "amount",
+        round_to_cents(F.col("amount")).alias("amount"),
         F.col("submitted_at").alias("created_at"),
     )
 
