@@ -1,6 +1,7 @@
 """End-to-end plans: statement reports, ledger changes, imports and audits.
 
-``statement`` and the other modules without a ``(spark, root)`` signature work
-on DataFrames; ``reports``, ``maintenance``, ``ingest`` and ``audits`` hold the
-jobs that read a folder of stored tables and return the result frame.
+``statement`` works on DataFrames; ``reports``, ``maintenance``,
+``entry_form``, ``ingest``, ``audits`` and ``sessions`` hold the jobs that read
+a folder of stored tables and return the result frame; ``sql`` holds one
+result SQL file per job.
 """
