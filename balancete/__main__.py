@@ -3,7 +3,7 @@
     python -m balancete statement --root /data/budget --depth 2 [--output DIR] [--format csv]
     python -m balancete load --root /data/budget [--ledger DIR] [--quarantine DIR] [--amount-format br]
     python -m balancete stage --root /data/budget
-    python -m balancete save --root /data/budget [--export DIR]
+    python -m balancete save --root /data/budget --ledger latest [--export DIR]
     python -m balancete delete --root /data/budget [--balances DIR]
     python -m balancete statement --root /data/budget --depth 4 --balances DIR
 
@@ -32,11 +32,13 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--quarantine")
     load.add_argument("--amount-format", choices=["auto", "br", "plain"], default="auto")
     load.add_argument("--dayfirst", action="store_true")
-    sub.add_parser("stage", help="stage valid entry-form requests as pending entries")
+    stage = sub.add_parser("stage", help="stage valid entry-form requests as pending entries")
     save = sub.add_parser("save", help="commit pending entries, export the ledger, rebuild balances")
     save.add_argument("--export")
     delete = sub.add_parser("delete", help="delete the requested entries and store new balances")
     delete.add_argument("--balances", help="update this stored balance table instead of rebuilding")
+    for p in (stage, save, delete):
+        p.add_argument("--ledger", help="start from this stored ledger version ('latest' for the newest)")
     for p in sub.choices.values():
         p.add_argument("--root", required=True, help="folder holding <table>.parquet")
         p.add_argument("--master", help="Spark master, when not set by spark-submit")
@@ -50,11 +52,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "load":
         result = ingest.load_ledger(spark, args.root, args.ledger, args.quarantine, args.amount_format, args.dayfirst)
     elif args.job == "stage":
-        result = maintenance.stage_entries(spark, args.root)
+        result = maintenance.stage_entries(spark, args.root, ledger_path=args.ledger)
     elif args.job == "save":
-        result = maintenance.save_and_refresh(spark, args.root, args.export)
+        result = maintenance.save_and_refresh(spark, args.root, args.export, ledger_path=args.ledger)
     else:
-        result = maintenance.delete_entries(spark, args.root, balances_path=args.balances)
+        result = maintenance.delete_entries(spark, args.root, balances_path=args.balances, ledger_path=args.ledger)
     print(json.dumps({"job": args.job, "rows": result.count(), "stored": result.inputFiles()[:1]}))
 
 

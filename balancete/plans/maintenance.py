@@ -1,8 +1,10 @@
 """Ledger maintenance jobs: stage, save, discard and delete entries, and export the ledger.
 
-Each job reads the stored tables of a folder, applies the change, stores the
-new ledger as a new table version (a fresh folder; nothing is overwritten) and
-returns the stored rows in stored column names.  Jobs that change saved
+Each job reads the stored tables of a folder (or, with ``ledger_path``, a
+ledger version an earlier job stored, so jobs chain), applies the change,
+stores the new ledger as a new table version (``ledger_out`` or a fresh
+folder; nothing is overwritten) and returns the stored rows in stored column
+names.  Jobs that change saved
 entries also store a new balance table for the reports (at ``balances_out``,
 or a fresh folder): rebuilt from the new ledger, or, given the path of the
 previous balance table, updated from the changed entries alone.
@@ -25,7 +27,22 @@ from balancete.sources import hierarchy as hsrc
 from balancete.sources import ledger as lsrc
 from balancete.sources import tables
 from balancete.sources.csv_files import write_ledger_csv
-from balancete.sources.store import save_version
+from balancete.sources.store import latest_version_path, save_version
+
+
+def read_ledger(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
+    """The ledger a job starts from: ``root``'s ledger_book, or a stored version.
+
+    ``ledger_path`` is a version folder written by an earlier job, or
+    ``'latest'`` for the newest one, so jobs can be chained (stage, then save).
+    """
+    if ledger_path == "latest":
+        ledger_path = latest_version_path(spark, "ledger")
+        if ledger_path is None:
+            raise FileNotFoundError("no stored ledger version yet")
+    if ledger_path:
+        return lsrc.conform_columns(lsrc.to_stored_names(spark.read.parquet(ledger_path)))
+    return tables.read_ledger(spark, root)
 
 
 def save_ledger(ledger: DataFrame, path: str | None = None) -> DataFrame:
@@ -65,23 +82,30 @@ def _hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return hsrc.read_hierarchy(spark, tables.table_path(root, tables.HIERARCHY))
 
 
-def stage_entries(spark: SparkSession, root: str) -> DataFrame:
+def stage_entries(
+    spark: SparkSession, root: str, ledger_path: str | None = None, ledger_out: str | None = None
+) -> DataFrame:
     """Append every valid request as a pending entry and store the new ledger version."""
-    ledger = tables.read_ledger(spark, root)
+    ledger = read_ledger(spark, root, ledger_path)
     staged = led.stage_entries(ledger, tables.read_requests(spark, root), _hierarchy(spark, root))
-    return lsrc.to_stored_names(save_ledger(staged))
+    return lsrc.to_stored_names(save_ledger(staged, ledger_out))
 
 
 def commit_pending(
-    spark: SparkSession, root: str, balances_path: str | None = None, balances_out: str | None = None
+    spark: SparkSession,
+    root: str,
+    balances_path: str | None = None,
+    balances_out: str | None = None,
+    ledger_path: str | None = None,
+    ledger_out: str | None = None,
 ) -> DataFrame:
     """Save every staged entry; store the new version and the new balances.
 
     With ``balances_path`` (a balance table stored by an earlier job) the new
     balances add just the staged entries to it; otherwise they are rebuilt.
     """
-    ledger = tables.read_ledger(spark, root)
-    saved = save_ledger(led.commit_pending(ledger))
+    ledger = read_ledger(spark, root, ledger_path)
+    saved = save_ledger(led.commit_pending(ledger), ledger_out)
     if balances_path:
         staged = ledger.where(F.col("status") == PENDING)
         update_balances(spark, balances_path, staged, staged.limit(0), balances_out)
@@ -91,17 +115,22 @@ def commit_pending(
 
 
 def post_entries(
-    spark: SparkSession, root: str, balances_path: str | None = None, balances_out: str | None = None
+    spark: SparkSession,
+    root: str,
+    balances_path: str | None = None,
+    balances_out: str | None = None,
+    ledger_path: str | None = None,
+    ledger_out: str | None = None,
 ) -> DataFrame:
     """Stage the statement-form requests and save them with everything already staged.
 
     With ``balances_path`` the new balances add the previously staged entries
     and the new ones to that stored table; otherwise they are rebuilt.
     """
-    ledger = tables.read_ledger(spark, root)
+    ledger = read_ledger(spark, root, ledger_path)
     requests = statement_form_requests(tables.read_requests(spark, root))
     new_rows = led.staged_rows(ledger, requests, _hierarchy(spark, root))
-    posted = save_ledger(led.commit_pending(led.combine_ledgers(ledger, new_rows)))
+    posted = save_ledger(led.commit_pending(led.combine_ledgers(ledger, new_rows)), ledger_out)
     if balances_path:
         appeared = led.combine_ledgers(ledger.where(F.col("status") == PENDING), new_rows)
         update_balances(spark, balances_path, appeared, appeared.limit(0), balances_out)
@@ -110,22 +139,27 @@ def post_entries(
     return lsrc.to_stored_names(posted)
 
 
-def discard_pending(spark: SparkSession, root: str) -> DataFrame:
+def discard_pending(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
     """Drop every staged entry."""
-    return lsrc.to_stored_names(led.discard_pending(tables.read_ledger(spark, root)))
+    return lsrc.to_stored_names(led.discard_pending(read_ledger(spark, root, ledger_path)))
 
 
 def delete_entries(
-    spark: SparkSession, root: str, balances_path: str | None = None, balances_out: str | None = None
+    spark: SparkSession,
+    root: str,
+    balances_path: str | None = None,
+    balances_out: str | None = None,
+    ledger_path: str | None = None,
+    ledger_out: str | None = None,
 ) -> DataFrame:
     """Delete the selected entries, saved or staged; store the rest and the new balances.
 
     With ``balances_path`` the new balances subtract just the deleted saved
     entries from that stored table; otherwise they are rebuilt.
     """
-    ledger = tables.read_ledger(spark, root)
+    ledger = read_ledger(spark, root, ledger_path)
     deletions = tables.read_deletions(spark, root)
-    remaining = save_ledger(led.delete_entries(ledger, deletions))
+    remaining = save_ledger(led.delete_entries(ledger, deletions), ledger_out)
     if balances_path:
         removed = ledger.where(F.col("status") == COMMITTED).join(
             deletions.select("entry_id").distinct(), on="entry_id", how="left_semi"
@@ -136,9 +170,12 @@ def delete_entries(
     return lsrc.to_stored_names(remaining)
 
 
-def delete_then_statement(spark: SparkSession, root: str) -> DataFrame:
+def delete_then_statement(
+    spark: SparkSession, root: str, ledger_path: str | None = None, ledger_out: str | None = None
+) -> DataFrame:
     """Delete the selected entries, store the remaining ledger, then report its depth-4 statement."""
-    remaining = save_ledger(led.delete_entries(tables.read_ledger(spark, root), tables.read_deletions(spark, root)))
+    ledger = read_ledger(spark, root, ledger_path)
+    remaining = save_ledger(led.delete_entries(ledger, tables.read_deletions(spark, root)), ledger_out)
     return stmt.income_statement(_hierarchy(spark, root), remaining, MAX_DEPTH)
 
 
@@ -178,12 +215,18 @@ def pending_count(spark: SparkSession, root: str) -> DataFrame:
     return led.pending_count(tables.read_ledger(spark, root))
 
 
-def save_and_refresh(spark: SparkSession, root: str, export_path: str | None = None) -> DataFrame:
+def save_and_refresh(
+    spark: SparkSession,
+    root: str,
+    export_path: str | None = None,
+    ledger_path: str | None = None,
+    ledger_out: str | None = None,
+) -> DataFrame:
     """The save button: commit staged entries, export the saved ledger as CSV, rebuild balances.
 
     The export is a ``;``-separated CSV folder with the source headers, written
     to a fresh folder.  Returns the stored balances.
     """
-    saved = save_ledger(led.commit_pending(tables.read_ledger(spark, root)))
+    saved = save_ledger(led.commit_pending(read_ledger(spark, root, ledger_path)), ledger_out)
     write_ledger_csv(saved, export_path or work_path(spark, "ledger_export"))
     return rebuild_balances(saved)

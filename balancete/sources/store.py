@@ -43,3 +43,23 @@ def save_version(
     target = path or work_path(spark, name)
     write_new_table(df, target, partition_by)
     return spark.read.parquet(target)
+
+
+def latest_version_path(spark: SparkSession, name: str) -> str | None:
+    """The newest committed version folder of table ``name`` under the shared folder, if any.
+
+    Version folders are named by UTC time stamp, so the greatest committed
+    name is the newest.
+    """
+    base = work_path(spark, name).rsplit("/", 1)[0]
+    jvm = spark.sparkContext._jvm
+    hbase = jvm.org.apache.hadoop.fs.Path(base)
+    fs = hbase.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hbase):
+        return None
+    committed = [
+        st.getPath().toString()
+        for st in fs.listStatus(hbase)
+        if st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS"))
+    ]
+    return max(committed, key=lambda p: p.rsplit("/", 1)[-1]) if committed else None

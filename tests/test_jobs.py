@@ -148,3 +148,15 @@ def test_jobs_update_stored_balances_like_a_rebuild(spark, sf_dir, tmp_path, job
     assert expected
     for path in (incremental, rebuilt):
         assert {tuple(r) for r in spark.read.parquet(path).select(*bal.PAIR, "balance").collect()} == expected
+
+
+def test_jobs_chain_through_stored_versions(spark, sf_dir, tmp_path):
+    from balancete.plans import maintenance
+
+    staged_path, saved_path = str(tmp_path / "staged"), str(tmp_path / "saved")
+    staged = maintenance.stage_entries(spark, sf_dir, ledger_out=staged_path)
+    saved = maintenance.commit_pending(spark, sf_dir, ledger_path=staged_path, ledger_out=saved_path)
+    assert saved.count() == staged.count()
+    assert saved.where(F.col("status") != "committed").count() == 0
+    latest = maintenance.stage_entries(spark, sf_dir)
+    assert maintenance.read_ledger(spark, sf_dir, "latest").count() == latest.count()
