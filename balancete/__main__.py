@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--ledger")
     load.add_argument("--quarantine")
     load.add_argument("--amount-format", choices=["auto", "br", "plain"], default="auto")
-    load.add_argument("--dayfirst", action="store_true")
+    load.add_argument("--date-order", choices=["monthfirst", "dayfirst", "auto"], default="monthfirst")
     stage = sub.add_parser("stage", help="stage valid entry-form requests as pending entries")
     save = sub.add_parser("save", help="commit pending entries, export the ledger, rebuild balances")
     save.add_argument("--export")
@@ -50,7 +50,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "statement":
         result = reports.statement_report_job(spark, args.root, args.depth, args.output, args.format)
     elif args.job == "load":
-        result = ingest.load_ledger(spark, args.root, args.ledger, args.quarantine, args.amount_format, args.dayfirst)
+        dayfirst = {"monthfirst": False, "dayfirst": True, "auto": "auto"}[args.date_order]
+        result = ingest.load_ledger(spark, args.root, args.ledger, args.quarantine, args.amount_format, dayfirst)
     elif args.job == "stage":
         result = maintenance.stage_entries(spark, args.root, ledger_path=args.ledger)
     elif args.job == "save":

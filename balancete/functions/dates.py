@@ -33,3 +33,32 @@ def date_problem(c: Column, dayfirst: bool = False) -> Column:
         F.when(t.isNull() | (t == ""), F.lit("missing_date"))
         .when(parse_entry_date(c, dayfirst).isNull(), F.lit("bad_date"))
     )
+
+
+def slash_date_reading(c: Column) -> Column:
+    """For a slash date: 'dayfirst' if it is valid only day first, 'monthfirst' if only month first.
+
+    NULL when the text is not a slash date, reads both ways, or reads neither way.
+    """
+    t = F.trim(c)
+    is_slash = t.rlike(SLASH_DATE)
+    month_first = parse_entry_date(c, dayfirst=False).isNotNull()
+    day_first = parse_entry_date(c, dayfirst=True).isNotNull()
+    return (
+        F.when(is_slash & day_first & ~month_first, F.lit("dayfirst"))
+        .when(is_slash & month_first & ~day_first, F.lit("monthfirst"))
+    )
+
+
+def parse_entry_date_by(c: Column, dayfirst: Column) -> Column:
+    """Parse date text with the slash order given per row by the boolean column ``dayfirst``."""
+    return F.when(F.coalesce(dayfirst, F.lit(False)), parse_entry_date(c, True)).otherwise(parse_entry_date(c, False))
+
+
+def date_problem_by(c: Column, dayfirst: Column) -> Column:
+    """:func:`date_problem` with the slash order given per row by ``dayfirst``."""
+    t = F.trim(c)
+    return (
+        F.when(t.isNull() | (t == ""), F.lit("missing_date"))
+        .when(parse_entry_date_by(c, dayfirst).isNull(), F.lit("bad_date"))
+    )

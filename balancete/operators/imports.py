@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from balancete.functions import (
     date_problem,
+    date_problem_by,
+    parse_entry_date_by,
+    slash_date_reading,
     is_missing_amount,
     is_plain_number,
     parse_br_amount,
@@ -69,21 +72,50 @@ def detect_amount_format(rows: DataFrame) -> DataFrame:
     )
 
 
+def date_order_profile(rows: DataFrame) -> DataFrame:
+    """Per delivery: slash dates readable only day first or only month first, and the order to use.
+
+    Columns: file_name, loaded_at, dayfirst_only, monthfirst_only, date_order
+    ('dayfirst' when some dates read only day first and none only month first,
+    else 'monthfirst').  One map-side aggregation over the delivery's lines.
+    """
+    reading = slash_date_reading(F.col("data_txt"))
+    return rows.groupBy(*DELIVERY).agg(
+        F.count_if(reading == "dayfirst").cast("bigint").alias("dayfirst_only"),
+        F.count_if(reading == "monthfirst").cast("bigint").alias("monthfirst_only"),
+    ).withColumn(
+        "date_order",
+        F.when((F.col("dayfirst_only") > 0) & (F.col("monthfirst_only") == 0), F.lit("dayfirst")).otherwise(F.lit("monthfirst")),
+    )
+
+
 def parse_amount(text, amount_format) -> F.Column:
     return F.when(amount_format == F.lit(BR), parse_br_amount(text)).otherwise(parse_plain_amount(text))
 
 
-def typed_lines(lines: DataFrame, formats: DataFrame, dayfirst: bool = False) -> DataFrame:
-    """Lines with typed fields, their delivery's amount format and any date problem."""
+def typed_lines(lines: DataFrame, formats: DataFrame, dayfirst: bool | str = False) -> DataFrame:
+    """Lines with typed fields, their delivery's amount format and any date problem.
+
+    ``dayfirst`` is a fixed slash-date order, or ``'auto'`` to take each
+    delivery's order from :func:`date_order_profile`.
+    """
     with_format = lines.join(formats, on=DELIVERY, how="left")
+    if dayfirst == "auto":
+        orders = date_order_profile(lines).select(*DELIVERY, (F.col("date_order") == "dayfirst").alias("_dayfirst"))
+        with_format = with_format.join(orders, on=DELIVERY, how="left")
+        entry_date = parse_entry_date_by(F.col("data_txt"), F.col("_dayfirst"))
+        problem = date_problem_by(F.col("data_txt"), F.col("_dayfirst"))
+    else:
+        entry_date = parse_entry_date(F.col("data_txt"), bool(dayfirst))
+        problem = date_problem(F.col("data_txt"), bool(dayfirst))
     return with_format.select(
         "file_name",
         "line_no",
         "loaded_at",
         "data_txt",
         "amount_format",
-        parse_entry_date(F.col("data_txt"), dayfirst).alias("entry_date"),
-        date_problem(F.col("data_txt"), dayfirst).alias("date_problem"),
+        entry_date.alias("entry_date"),
+        problem.alias("date_problem"),
         parse_key_text(F.col("sk_txt")).alias("hierarchy_key"),
         F.col("conta_txt").alias("account_code"),
         F.col("desc_txt").alias("account_desc"),
@@ -101,10 +133,11 @@ def delivery_formats(rows: DataFrame, amount_format: str = "auto") -> DataFrame:
     return rows.select(*DELIVERY).distinct().withColumn("amount_format", F.lit(amount_format))
 
 
-def parsed_latest(rows: DataFrame, dayfirst: bool = False, amount_format: str = "auto") -> DataFrame:
+def parsed_latest(rows: DataFrame, dayfirst: bool | str = False, amount_format: str = "auto") -> DataFrame:
     """Typed lines of the latest deliveries; the format is decided over each whole delivery.
 
-    A given ``amount_format`` ('br' or 'plain') skips the profiling pass.
+    A given ``amount_format`` ('br' or 'plain') skips the profiling pass;
+    ``dayfirst='auto'`` decides the slash-date order per delivery too.
     """
     return typed_lines(latest_deliveries(rows), delivery_formats(rows, amount_format), dayfirst)
 

@@ -49,12 +49,13 @@ def load_ledger(
     ledger_path: str | None = None,
     quarantine_path: str | None = None,
     amount_format: str = "auto",
-    dayfirst: bool = False,
+    dayfirst: bool | str = False,
 ) -> DataFrame:
     """Load the delivered lines into a typed ledger table; returns the stored ledger.
 
     ``amount_format`` is ``'auto'`` (decided per delivery), ``'br'`` or
-    ``'plain'``; ``dayfirst`` reads slash dates day first.  Both paths default
+    ``'plain'``; ``dayfirst`` reads slash dates day first, or with ``'auto'``
+    in each delivery's own order (see ``date_order_profile``).  Both paths default
     to fresh folders and are refused if they exist.
 
     The typed lines are stored first so that the ledger and its quarantine are
@@ -105,6 +106,11 @@ def merge_csv_redeliveries(spark: SparkSession, root: str, table_path: str | Non
     return save_version(imp.merge_redeliveries(current, rows), "import_table")
 
 
+def date_order_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery: slash dates readable only day first or only month first, and the order to use."""
+    return imp.date_order_profile(_rows(spark, root))
+
+
 def ledger_file_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery: line counts, bad dates, missing and bad amounts, detected format."""
     return imp.file_profile(_rows(spark, root))
@@ -114,7 +120,7 @@ def load_ledger_files(
     spark: SparkSession,
     path: str | list[str],
     amount_format: str = "auto",
-    dayfirst: bool = False,
+    dayfirst: bool | str = False,
 ) -> tuple[DataFrame, DataFrame]:
     """(typed saved ledger, quarantined lines) straight from ledger CSV files.
 

@@ -120,3 +120,21 @@ def test_quoted_header_names(spark, tmp_path):
     write(folder, "q.csv", quoted + "\r\n2025-01-02;1;3.1;d;c;1,00\r\n")
     got = rows_by_file(read_ledger_csv(spark, str(folder)))
     assert got["q.csv"] == [("2025-01-02", "1", "3.1", "d", "c", "1,00")]
+
+
+def test_day_first_file_detected_when_auto(spark, tmp_path):
+    import datetime as dt
+
+    folder = tmp_path / "in"
+    write(folder, "dmy.csv", HEADER + "\n25/04/2025;1;3.1;d;c;1,00\n03/04/2025;1;3.1;d;c;2,00\n")
+    write(folder, "mdy.csv", HEADER + "\n03/04/2025;1;3.1;d;c;3,00\n")
+    auto, held = load_ledger_files(spark, str(folder), dayfirst="auto")
+    dates = {(Path(r.file_name).name, str(r.amount)): r.entry_date for r in auto.collect()}
+    assert dates == {
+        ("dmy.csv", "1.00"): dt.date(2025, 4, 25),
+        ("dmy.csv", "2.00"): dt.date(2025, 4, 3),
+        ("mdy.csv", "3.00"): dt.date(2025, 3, 4),
+    }
+    assert held.count() == 0
+    fixed, held_fixed = load_ledger_files(spark, str(folder))
+    assert held_fixed.count() == 1

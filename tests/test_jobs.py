@@ -160,3 +160,16 @@ def test_jobs_chain_through_stored_versions(spark, sf_dir, tmp_path):
     assert saved.where(F.col("status") != "committed").count() == 0
     latest = maintenance.stage_entries(spark, sf_dir)
     assert maintenance.read_ledger(spark, sf_dir, "latest").count() == latest.count()
+
+
+def test_load_with_per_delivery_date_order(spark, sf_dir):
+    auto = ingest.load_ledger(spark, sf_dir, dayfirst="auto")
+    fixed = ingest.load_ledger(spark, sf_dir)
+    profile = ingest.date_order_profile(spark, sf_dir)
+    dayfirst_files = {r.file_name for r in profile.where("date_order = 'dayfirst'").collect()}
+    auto_rows = {(r.file_name, r.line_no): r.entry_date for r in auto.collect()}
+    fixed_rows = {(r.file_name, r.line_no): r.entry_date for r in fixed.collect()}
+    assert len(auto_rows) >= len(fixed_rows)
+    for key, day in fixed_rows.items():
+        if key[0] not in dayfirst_files:
+            assert auto_rows[key] == day
