@@ -111,3 +111,27 @@ def test_a_replayed_batch_is_published_once(spark, tmp_path):
     publish(df.limit(2), 1)
     assert [b for b, _ in committed_versions(spark, root)] == [0, 1]
     assert latest_version(spark, root).count() == 2
+
+
+def test_streamed_import_reads_each_delivery_in_its_date_order(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    rows = tables.read_csv_rows(spark, small_dir)
+    at = dt.datetime(2025, 5, 1, 8, 0)
+    # A day-first delivery made up for the test: 25/04 only reads day first.
+    made_up = spark.createDataFrame(
+        [
+            ("entrada/test/dmy.csv", 1, at, "25/04/2025", "1", "3.1", "d", "000001", "1,00"),
+            ("entrada/test/dmy.csv", 2, at, "03/04/2025", "1", "3.1", "d", "000001", "2,00"),
+        ],
+        rows.schema,
+    )
+    rows = rows.unionByName(made_up)
+    landing, log, ckpt = str(tmp_path / "landing"), str(tmp_path / "log"), str(tmp_path / "ckpt")
+    land(rows, landing, 0)
+    run(simp.start_csv_import(stream(spark, rows.schema, landing), log, ckpt))
+    for order in (False, "auto"):
+        expected = imp.ledger_rows(imp.parsed_latest(rows, dayfirst=order))
+        assert as_set(simp.current_ledger(spark, log, order)) == as_set(expected)
+    auto = {r.line_no: r.entry_date for r in simp.current_ledger(spark, log, "auto").where("file_name = 'entrada/test/dmy.csv'").collect()}
+    assert auto == {1: dt.date(2025, 4, 25), 2: dt.date(2025, 4, 3)}
