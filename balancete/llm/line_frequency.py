@@ -27,29 +27,26 @@ def _repeated_starts(hashes: Column) -> Column:
     return F.sort_array(F.transform(let(placed, twins), lambda row: row["i"]))
 
 
-def repeated_words(all_words: Column) -> Column:
-    """Words inside windows of ``WINDOW`` words that occur at least twice in the text."""
-
-    def count(w: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(w) - WINDOW + 1)
-        hashes = F.transform(places, lambda i: F.xxhash64(F.slice(w, i, WINDOW)))
-        found = lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(let(_repeated_starts(h), _covered))
-        return F.when(F.size(w) <= WINDOW, 0).otherwise(let(hashes, found))
-
-    return let(all_words, count).cast("long")
+def repeated_words(w: Column) -> Column:
+    """Words inside windows of ``WINDOW`` words that occur at least twice among the words ``w``."""
+    places = F.sequence(F.lit(1), F.size(w) - WINDOW + 1)
+    hashes = F.transform(places, lambda i: F.xxhash64(F.slice(w, i, WINDOW)))
+    found = lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(let(_repeated_starts(h), _covered))
+    return F.when(F.size(w) <= WINDOW, 0).otherwise(let(hashes, found))
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """``docs`` with counts of words, their characters, symbols, repeated lines and repeated words."""
     text = F.coalesce(F.col("text"), F.lit(""))
     full = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return docs.withColumns({
-        "n_words": F.size(words(text)).cast("long"),
+    counts = let(words(text), lambda w: F.struct(F.size(w).alias("words"), repeated_words(w).alias("repeated")))
+    return docs.withColumn("_counts", counts).withColumns({
+        "n_words": F.col("_counts.words").cast("long"),
         "word_chars": F.length(F.regexp_replace(text, SPACES, "")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
         "n_dup_lines": let(full, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-        "n_repeat_words": repeated_words(words(text)),
-    })
+        "n_repeat_words": F.col("_counts.repeated").cast("long"),
+    }).drop("_counts")
 
 
 def _lines(docs: DataFrame, host: str) -> DataFrame:
@@ -107,9 +104,11 @@ def remove_frequent_lines(
         )
         return F.array_join(F.flatten(let(bounds, runs)), "\n")
 
-    joined = docs.join(
+    # Counted before the join, which then needn't move the texts if only the verdict is asked for.
+    sized = docs.withColumns({"_key": text_key(F.col("text")), "_size": F.size(words(F.col("text")))})
+    joined = sized.join(
         hits,
-        F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (text_key(F.col("text")) == F.col("_text_key"))
+        F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_key") == F.col("_text_key"))
         & F.col(host).eqNullSafe(F.col("_host")),
         "left",
     )
@@ -119,5 +118,5 @@ def remove_frequent_lines(
         *(left.alias(c) if c == "text" else F.col(c) for c in docs.columns),
         removed.alias("removed_words"),
         F.when(removed == 0, False)
-        .otherwise(F.size(words(F.col("text"))) - removed < depleted * F.size(words(F.col("text")))).alias("rejected"),
+        .otherwise(F.col("_size") - removed < depleted * F.col("_size")).alias("rejected"),
     )
