@@ -22,7 +22,7 @@ from balancete.llm.batches import slices
 from balancete.llm.columns import text_key
 from balancete.llm.hashing import mix
 
-WINDOW = 3
+WINDOW = 5
 MIN_WORDS = 20
 _LINE = re.compile(rb"[^\n.!?,;|]*[\n.!?,;|]+\s*|[^\n.!?,;|]+")
 
@@ -45,19 +45,8 @@ def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs[at], at
 
 
-def _fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        marks = [fingerprints(_hashes(_LINE.findall(text.as_py()))) for text in batch.column("text")]
-        counts = np.array([len(at) for _, at in marks])
-        rows = np.repeat(np.arange(len(marks)), counts)
-        yield pa.record_batch(
-            [batch.column("doc").take(pa.array(rows)), pa.array(np.concatenate([m for m, _ in marks]).view(np.int64)),
-             pa.array(np.concatenate([at for _, at in marks]).astype(np.int32))],
-            names=["doc", "mark", "place"],
-        )
-
-
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The line hashes of each text and the words per line, as packed numbers."""
     for batch in slices(batches):
         lines = [_LINE.findall(text.as_py()) for text in batch.column("text")]
         yield pa.record_batch(
@@ -67,6 +56,17 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        marks = [fingerprints(np.frombuffer(lines.as_py(), np.uint64)) for lines in batch.column("lines")]
+        rows = np.repeat(np.arange(len(marks)), [len(at) for _, at in marks])
+        yield pa.record_batch(
+            [batch.column("doc").take(pa.array(rows)), pa.array(np.concatenate([m for m, _ in marks]).view(np.int64)),
+             pa.array(np.concatenate([at for _, at in marks]).astype(np.int32))],
+            names=["doc", "mark", "place"],
+        )
+
+
 def repeated_runs(later: np.ndarray, earlier: np.ndarray, matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Runs of ``later`` that stand in ``earlier``, from places where both are known to match."""
     runs: list[tuple[int, int]] = []
@@ -126,7 +126,8 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     doc = F.struct("doc_id", text_key(F.col("text")).alias("key")).alias("doc")
     kind = f"struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},key:bigint>"
     rows = docs.where("text <> ''").select(doc, F.col("text").cast("binary").alias("text"))
-    marks = rows.mapInArrow(_fingerprint_rows, f"doc {kind}, mark long, place int")
+    lines = rows.mapInArrow(_line_rows, f"doc {kind}, lines binary, words binary").checkpoint()
+    marks = lines.select("doc", "lines").mapInArrow(_fingerprint_rows, f"doc {kind}, mark long, place int")
     first = marks.groupBy("mark").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = marks.join(first.drop("n"), "mark").where(F.struct("doc", "place") > F.col("first"))
     later = later.groupBy("doc", F.col("first.doc").alias("first_doc")).agg(
@@ -136,8 +137,7 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     needed = later.select("doc").union(later.select("first_doc")).distinct()
     same = lambda a, b: F.col(f"{a}.key").eqNullSafe(F.col(f"{b}.key")) & F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id"))
     needed = needed.withColumnRenamed("doc", "wanted")
-    lines = rows.join(needed, same("doc", "wanted"), "left_semi").mapInArrow(_line_rows, f"doc {kind}, lines binary, words binary")
-    lines = lines.dropDuplicates(["doc"]).checkpoint()
+    lines = lines.join(needed, same("doc", "wanted"), "left_semi").dropDuplicates(["doc"])
     own = lines.select(F.col("doc").alias("own"), "lines", "words")
     others = lines.select(F.col("doc").alias("other"), F.col("lines").alias("first_lines"))
     pairs = later.join(own, same("doc", "own")).join(others, same("first_doc", "other"))
