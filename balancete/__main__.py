@@ -28,6 +28,8 @@ def main(argv: list[str] | None = None) -> None:
     statement.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     statement.add_argument("--balances", help="read this stored balance table instead of the ledger")
     load = sub.add_parser("load", help="load delivered CSV lines into a typed ledger")
+    load.add_argument("--csv", help="load these CSV files instead of the table of delivered lines")
+    load.add_argument("--split-files", action="store_true", help="no field of the CSV files holds a line break")
     load.add_argument("--ledger")
     load.add_argument("--quarantine")
     load.add_argument("--amount-format", choices=["auto", "br", "plain"], default="auto")
@@ -37,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     save.add_argument("--export")
     delete = sub.add_parser("delete", help="delete the requested entries and store new balances")
     delete.add_argument("--balances", help="update this stored balance table instead of rebuilding")
-    for p in (stage, save, delete):
+    for p in (statement, stage, save, delete):
         p.add_argument("--ledger", help="start from this stored ledger version ('latest' for the newest)")
     for p in sub.choices.values():
         p.add_argument("--root", required=True, help="folder holding <table>.parquet")
@@ -48,10 +50,15 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "statement" and args.balances:
         result = reports.statement_from_stored_balances(spark, args.root, args.balances, args.depth)
     elif args.job == "statement":
-        result = reports.statement_report_job(spark, args.root, args.depth, args.output, args.format)
+        result = reports.statement_report_job(spark, args.root, args.depth, args.output, args.format, args.ledger)
     elif args.job == "load":
         dayfirst = {"monthfirst": False, "dayfirst": True, "auto": "auto"}[args.date_order]
-        result = ingest.load_ledger(spark, args.root, args.ledger, args.quarantine, args.amount_format, dayfirst)
+        if args.csv:
+            result = ingest.import_ledger_files(
+                spark, args.root, args.csv, args.amount_format, dayfirst, multi_line=not args.split_files
+            )
+        else:
+            result = ingest.load_ledger(spark, args.root, args.ledger, args.quarantine, args.amount_format, dayfirst)
     elif args.job == "stage":
         result = maintenance.stage_entries(spark, args.root, ledger_path=args.ledger)
     elif args.job == "save":

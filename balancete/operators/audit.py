@@ -73,7 +73,7 @@ def pair_reach(h: DataFrame, group: str = INCOME_STATEMENT_GROUP) -> DataFrame:
     """Per hierarchy (account, key): whether any of its rows is a statement line of ``group``."""
     return h.groupBy(*PAIR).agg(
         F.bool_or(
-            (F.col("statement_group") == F.lit(group)) & F.col("line_label").isNotNull() & F.col("line_order").isNotNull()
+            F.col("statement_group").eqNullSafe(F.lit(group)) & F.col("line_label").isNotNull() & F.col("line_order").isNotNull()
         ).alias("_on_statement")
     )
 

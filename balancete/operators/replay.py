@@ -1,7 +1,8 @@
 """Replaying browser sessions to rebuild the saved ledger, lost updates included.
 
 The page keeps each browser session's own copy of the saved ledger: a session
-loads the saved ledger at its first action and never reloads it.  Its actions:
+loads the saved ledger at its first action, a refused request included, and
+never reloads it.  Its actions:
 
 * ``stage``  (editor form, valid request): the entry joins the session's pending list;
 * ``post``   (statement form, valid request): the entry joins the pending list, then the
@@ -62,15 +63,22 @@ def _hour(ord_col: Column) -> Column:
     return F.date_trunc("hour", ord_col.getField("t"))
 
 
-def save_tree(ev: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(saves with their session's previous save, sessions with the save they loaded).
+def session_starts(requests: DataFrame, deletions: DataFrame) -> DataFrame:
+    """When each session loaded the ledger: its first request, refused ones included, or deletion."""
+    first = lambda rows, at, source, number: rows.select(
+        "session_id", F.struct(F.col(at).alias("t"), F.lit(source).alias("src"), F.col(number).alias("id")).alias("ord")
+    )
+    pressed = first(requests, "submitted_at", 0, "request_id").union(first(deletions, "requested_at", 1, "deletion_id"))
+    return pressed.groupBy("session_id").agg(F.min("ord").alias("ord"))
+
+
+def save_tree(ev: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(all saves, sessions with the save they loaded).
 
     ``loaded`` is the last save by any session strictly before the session's
-    first event (NULL: the session loaded the initial ledger).
+    start (NULL: the session loaded the initial ledger).
     """
     saves = ev.where(F.col("kind").isin([POST, DELETE])).withColumn("save", F.col("ord"))
-    with_prev = last_value_before(saves, ["session_id"], ["ord"], "save", "prev_same", _hour(F.col("ord")))
-    starts = ev.groupBy("session_id").agg(F.min("ord").alias("ord"))
     # A session's start marker sorts before its own first event (flag 0 < 1),
     # so a session never counts its own first save as the ledger it loaded.
     markers = starts.select(
@@ -82,7 +90,7 @@ def save_tree(ev: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where(F.col("save").isNull())
         .select("session_id", "loaded")
     )
-    return with_prev, loaded
+    return saves, loaded
 
 
 def final_path(saves: DataFrame, loaded: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -128,8 +136,7 @@ def replay(requests: DataFrame, deletions: DataFrame, ledger: DataFrame, h: Data
     ``never_saved`` (staged, but its session never posted afterwards).
     """
     ev = reuse(events(requests, deletions, h))
-    saves, loaded = save_tree(ev)
-    saves = reuse(saves)
+    saves, loaded = save_tree(ev, session_starts(requests, deletions))
     path = final_path(saves, loaded)
     on_path = saves.join(path, on="session_id", how="inner").where(F.col("save") <= F.col("cutoff")).select(
         "save", F.lit(True).alias("on_path")

@@ -16,10 +16,12 @@ from balancete.functions import parse_br_amount, parse_entry_date, parse_plain_a
 from balancete.operators import imports as imp
 from balancete.operators.numbering import dense_number
 from balancete.plans import statement as stmt
+from balancete.plans.maintenance import save_ledger
 from balancete.schema import COMMITTED, MAX_DEPTH
 from balancete.sources.csv_files import read_ledger_csv
 from balancete.session import work_path
 from balancete.sources import hierarchy as hsrc
+from balancete.sources import ledger as lsrc
 from balancete.sources import tables
 from balancete.sources.store import save_version, write_new_table
 
@@ -37,12 +39,6 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_csv_rows(spark, root)
 
 
-def load_ledger_frames(rows: DataFrame, dayfirst: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(typed ledger with entry ids, quarantined lines) from raw export lines."""
-    typed = imp.parsed_latest(rows, dayfirst)
-    return imp.number_lines(imp.ledger_rows(typed)).select(*LEDGER_OUTPUT), imp.quarantine(typed)
-
-
 def load_ledger(
     spark: SparkSession,
     root: str,
@@ -121,6 +117,7 @@ def load_ledger_files(
     path: str | list[str],
     amount_format: str = "auto",
     dayfirst: bool | str = False,
+    multi_line: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """(typed saved ledger, quarantined lines) straight from ledger CSV files.
 
@@ -129,7 +126,7 @@ def load_ledger_files(
     pass.  Files carry no line numbers, so entry ids number the lines by file,
     date and then the other fields; identical lines are interchangeable.
     """
-    lines = read_ledger_csv(spark, path, with_loaded_at=True)
+    lines = read_ledger_csv(spark, path, multi_line=multi_line, with_loaded_at=True)
     formats = imp.delivery_formats(lines, amount_format)
     typed = imp.typed_lines(lines.withColumn("line_no", F.lit(None).cast("bigint")), formats, dayfirst)
     fields = ["entry_date", "hierarchy_key", "account_code", "account_desc", "cost_center", "amount"]
@@ -142,6 +139,25 @@ def load_ledger_files(
     return ledger, imp.quarantine(typed).drop("line_no", "loaded_at")
 
 
+def import_ledger_files(
+    spark: SparkSession,
+    root: str,
+    path: str | list[str],
+    amount_format: str = "auto",
+    dayfirst: bool | str = False,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Load ledger CSV files and store them as the newest ledger version of ``root``.
+
+    Lines without a valid date are stored beside it as a quarantine table.
+    ``multi_line=False`` lets Spark split large files that have no line breaks
+    inside fields.  Returns the stored ledger.
+    """
+    ledger, rejected = load_ledger_files(spark, path, amount_format, dayfirst, multi_line)
+    save_version(rejected, "ledger_quarantine")
+    return lsrc.to_stored_names(save_ledger(spark, ledger.withColumn("created_at", F.current_timestamp()), root))
+
+
 def statement_from_csv(spark: SparkSession, root: str) -> DataFrame:
     """Depth-4 statement from the raw export read as the statement page reads it."""
     h = hsrc.read_hierarchy(spark, tables.table_path(root, tables.HIERARCHY))

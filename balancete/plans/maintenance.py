@@ -12,6 +12,9 @@ previous balance table, updated from the changed entries alone.
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,34 +30,75 @@ from balancete.sources import hierarchy as hsrc
 from balancete.sources import ledger as lsrc
 from balancete.sources import tables
 from balancete.sources.csv_files import write_ledger_csv
-from balancete.sources.store import latest_version_path, save_version
+from balancete.sources.store import latest_version_path, path_exists, save_version
+
+# Subfolder of a ledger version with the ids of its staged requests.
+STAGED_REQUESTS = "_staged_requests"
+
+
+def _ledger_name(root: str) -> str:
+    """Each data folder has its own ledger versions."""
+    return f"ledger-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def ledger_version(spark: SparkSession, root: str, ledger_path: str | None) -> str | None:
+    """The folder that ``ledger_path`` names; ``'latest'`` is the newest version stored for ``root``."""
+    if ledger_path != "latest":
+        return ledger_path
+    latest = latest_version_path(spark, _ledger_name(root))
+    if latest is None:
+        raise FileNotFoundError(f"no stored ledger version of {root} yet")
+    return latest
 
 
 def read_ledger(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
     """The ledger a job starts from: ``root``'s ledger_book, or a stored version.
 
     ``ledger_path`` is a version folder written by an earlier job, or
-    ``'latest'`` for the newest one, so jobs can be chained (stage, then save).
+    ``'latest'`` for the newest one of ``root``, so jobs can be chained (stage,
+    then save).
     """
-    if ledger_path == "latest":
-        ledger_path = latest_version_path(spark, "ledger")
-        if ledger_path is None:
-            raise FileNotFoundError("no stored ledger version yet")
-    if ledger_path:
-        return lsrc.conform_columns(lsrc.to_stored_names(spark.read.parquet(ledger_path)))
+    version = ledger_version(spark, root, ledger_path)
+    if version:
+        return lsrc.conform_columns(lsrc.to_stored_names(spark.read.parquet(version)))
     return tables.read_ledger(spark, root)
 
 
-def save_ledger(ledger: DataFrame, path: str | None = None) -> DataFrame:
+def _staged_before(spark: SparkSession, version: str | None) -> DataFrame | None:
+    """Ids of the requests that a stored version already holds, saved, deleted or discarded since or not."""
+    path = f"{version}/{STAGED_REQUESTS}"
+    return spark.read.parquet(path) if version and path_exists(spark, path) else None
+
+
+def save_ledger(
+    spark: SparkSession,
+    ledger: DataFrame,
+    root: str,
+    start: str | None = None,
+    path: str | None = None,
+    staged: DataFrame | None = None,
+) -> DataFrame:
     """Store a working-name ledger as a new version; returns the stored rows (working names).
 
-    The version is partitioned by ``status``, so jobs that read only saved
-    entries (every statement and balance) skip the staged rows at the scan.
+    The version also keeps the ids of all requests staged so far: those of the
+    version it ``start``-ed from and the new ``staged`` ones.  They lie in a
+    subfolder that readers of the ledger skip.
     """
-    stored = save_version(lsrc.to_stored_names(ledger), "ledger", path, partition_by=["status"])
+    path = path or work_path(spark, _ledger_name(root))
+    stored = save_version(lsrc.to_stored_names(ledger), "ledger", path)
+    before = _staged_before(spark, start)
+    ids = [df.select("request_id") for df in (before, staged) if df is not None]
+    if ids:
+        reduce(DataFrame.union, ids).write.parquet(f"{path}/{STAGED_REQUESTS}")
     return lsrc.conform_columns(lsrc.to_stored_names(stored))
 
 
+def _new_requests(spark: SparkSession, requests: DataFrame, start: str | None) -> DataFrame:
+    """The requests that the version a job starts from doesn't hold yet."""
+    before = _staged_before(spark, start)
+    return requests if before is None else requests.join(before, "request_id", "left_anti")
+
+
 def rebuild_balances(ledger: DataFrame, path: str | None = None) -> DataFrame:
     """Store the saved balances of ``ledger`` as a new table; returns the stored rows.
 
@@ -85,10 +129,15 @@ def _hierarchy(spark: SparkSession, root: str) -> DataFrame:
 def stage_entries(
     spark: SparkSession, root: str, ledger_path: str | None = None, ledger_out: str | None = None
 ) -> DataFrame:
-    """Append every valid request as a pending entry and store the new ledger version."""
-    ledger = read_ledger(spark, root, ledger_path)
-    staged = led.stage_entries(ledger, tables.read_requests(spark, root), _hierarchy(spark, root))
-    return lsrc.to_stored_names(save_ledger(staged, ledger_out))
+    """Append every valid request as a pending entry and store the new ledger version.
+
+    Requests that the version started from already holds are not staged again.
+    """
+    start = ledger_version(spark, root, ledger_path)
+    ledger = read_ledger(spark, root, start)
+    requests, h = _new_requests(spark, tables.read_requests(spark, root), start), _hierarchy(spark, root)
+    staged = led.stage_entries(ledger, requests, h)
+    return lsrc.to_stored_names(save_ledger(spark, staged, root, start, ledger_out, valid_requests(requests, h)))
 
 
 def commit_pending(
@@ -104,8 +153,9 @@ def commit_pending(
     With ``balances_path`` (a balance table stored by an earlier job) the new
     balances add just the staged entries to it; otherwise they are rebuilt.
     """
-    ledger = read_ledger(spark, root, ledger_path)
-    saved = save_ledger(led.commit_pending(ledger), ledger_out)
+    start = ledger_version(spark, root, ledger_path)
+    ledger = read_ledger(spark, root, start)
+    saved = save_ledger(spark, led.commit_pending(ledger), root, start, ledger_out)
     if balances_path:
         staged = ledger.where(F.col("status") == PENDING)
         update_balances(spark, balances_path, staged, staged.limit(0), balances_out)
@@ -122,26 +172,33 @@ def post_entries(
     ledger_path: str | None = None,
     ledger_out: str | None = None,
 ) -> DataFrame:
-    """Stage the statement-form requests and save them with everything already staged.
+    """Stage the statement-form requests and save them with everything already there.
 
-    With ``balances_path`` the new balances add the previously staged entries
+    Afterwards every entry is saved.  With ``balances_path`` the new balances add the previously staged entries
     and the new ones to that stored table; otherwise they are rebuilt.
     """
-    ledger = read_ledger(spark, root, ledger_path)
-    requests = statement_form_requests(tables.read_requests(spark, root))
-    new_rows = led.staged_rows(ledger, requests, _hierarchy(spark, root))
-    posted = save_ledger(led.commit_pending(led.combine_ledgers(ledger, new_rows)), ledger_out)
+    start = ledger_version(spark, root, ledger_path)
+    ledger, h = read_ledger(spark, root, start), _hierarchy(spark, root)
+    requests = _new_requests(spark, statement_form_requests(tables.read_requests(spark, root)), start)
+    new_rows = led.staged_rows(ledger, requests, h)
+    everything = led.combine_ledgers(ledger, new_rows).withColumn("status", F.lit(COMMITTED))
+    posted = save_ledger(spark, everything, root, start, ledger_out, valid_requests(requests, h))
     if balances_path:
-        appeared = led.combine_ledgers(ledger.where(F.col("status") == PENDING), new_rows)
+        unsaved = ledger.where(~F.col("status").eqNullSafe(F.lit(COMMITTED)))
+        appeared = led.combine_ledgers(unsaved, new_rows).withColumn("status", F.lit(COMMITTED))
         update_balances(spark, balances_path, appeared, appeared.limit(0), balances_out)
     else:
         rebuild_balances(posted, balances_out)
     return lsrc.to_stored_names(posted)
 
 
-def discard_pending(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
-    """Drop every staged entry."""
-    return lsrc.to_stored_names(led.discard_pending(read_ledger(spark, root, ledger_path)))
+def discard_pending(
+    spark: SparkSession, root: str, ledger_path: str | None = None, ledger_out: str | None = None
+) -> DataFrame:
+    """Drop every staged entry and store the new version."""
+    start = ledger_version(spark, root, ledger_path)
+    saved = led.discard_pending(read_ledger(spark, root, start))
+    return lsrc.to_stored_names(save_ledger(spark, saved, root, start, ledger_out))
 
 
 def delete_entries(
@@ -157,9 +214,10 @@ def delete_entries(
     With ``balances_path`` the new balances subtract just the deleted saved
     entries from that stored table; otherwise they are rebuilt.
     """
-    ledger = read_ledger(spark, root, ledger_path)
+    start = ledger_version(spark, root, ledger_path)
+    ledger = read_ledger(spark, root, start)
     deletions = tables.read_deletions(spark, root)
-    remaining = save_ledger(led.delete_entries(ledger, deletions), ledger_out)
+    remaining = save_ledger(spark, led.delete_entries(ledger, deletions), root, start, ledger_out)
     if balances_path:
         removed = ledger.where(F.col("status") == COMMITTED).join(
             deletions.select("entry_id").distinct(), on="entry_id", how="left_semi"
@@ -174,8 +232,9 @@ def delete_then_statement(
     spark: SparkSession, root: str, ledger_path: str | None = None, ledger_out: str | None = None
 ) -> DataFrame:
     """Delete the selected entries, store the remaining ledger, then report its depth-4 statement."""
-    ledger = read_ledger(spark, root, ledger_path)
-    remaining = save_ledger(led.delete_entries(ledger, tables.read_deletions(spark, root)), ledger_out)
+    start = ledger_version(spark, root, ledger_path)
+    left = led.delete_entries(read_ledger(spark, root, start), tables.read_deletions(spark, root))
+    remaining = save_ledger(spark, left, root, start, ledger_out)
     return stmt.income_statement(_hierarchy(spark, root), remaining, MAX_DEPTH)
 
 
@@ -227,6 +286,7 @@ def save_and_refresh(
     The export is a ``;``-separated CSV folder with the source headers, written
     to a fresh folder.  Returns the stored balances.
     """
-    saved = save_ledger(led.commit_pending(read_ledger(spark, root, ledger_path)), ledger_out)
+    start = ledger_version(spark, root, ledger_path)
+    saved = save_ledger(spark, led.commit_pending(read_ledger(spark, root, start)), root, start, ledger_out)
     write_ledger_csv(saved, export_path or work_path(spark, "ledger_export"))
     return rebuild_balances(saved)

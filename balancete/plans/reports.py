@@ -15,6 +15,7 @@ from balancete.functions import format_brl as brl_text
 from balancete.operators import balances as bal
 from balancete.operators import hierarchy as hier
 from balancete.plans import statement as stmt
+from balancete.plans.maintenance import read_ledger
 from balancete.schema import COMMITTED, MAX_DEPTH, PENDING
 from balancete.session import work_path
 from balancete.sources import hierarchy as hsrc
@@ -27,8 +28,8 @@ def _hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return hsrc.read_hierarchy(spark, tables.table_path(root, tables.HIERARCHY))
 
 
-def _ledger(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_ledger(spark, root)
+def _ledger(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
+    return read_ledger(spark, root, ledger_path)
 
 
 def account_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -89,9 +90,14 @@ def zero_fill(spark: SparkSession, root: str) -> DataFrame:
     return bal.zero_fill(joined).select("source_pos", "balance")
 
 
-def income_statement(spark: SparkSession, root: str, depth: int = MAX_DEPTH) -> DataFrame:
-    """The ordered income statement of saved entries down to ``depth`` (default 4)."""
-    return stmt.income_statement(_hierarchy(spark, root), _ledger(spark, root), depth)
+def income_statement(
+    spark: SparkSession, root: str, depth: int = MAX_DEPTH, ledger_path: str | None = None
+) -> DataFrame:
+    """The ordered income statement of saved entries down to ``depth`` (default 4).
+
+    ``ledger_path`` reads a stored ledger version, ``'latest'`` the newest one.
+    """
+    return stmt.income_statement(_hierarchy(spark, root), _ledger(spark, root, ledger_path), depth)
 
 
 def order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -135,21 +141,27 @@ def statement_status(spark: SparkSession, root: str, depth: int = 1) -> DataFram
 
 
 def statement_report_job(
-    spark: SparkSession, root: str, depth: int = 1, output: str | None = None, output_format: str = "parquet"
+    spark: SparkSession,
+    root: str,
+    depth: int = 1,
+    output: str | None = None,
+    output_format: str = "parquet",
+    ledger_path: str | None = None,
 ) -> DataFrame:
     """Read hierarchy and ledger, build the statement at ``depth``, format it and write the report.
 
     ``depth`` outside 1..4 is rejected before anything is read.  The report goes
     to ``output`` (a fresh folder by default) and an existing folder is refused.
     With ``output_format='csv'`` the report is a ``;``-separated file with a
-    header, as the page would export it.  Returns the stored report.
+    header, as the page would export it.  ``ledger_path`` reports a stored ledger
+    version.  Returns the stored report.
     """
     stmt.check_depth(depth)
     target = output or work_path(spark, "statement_report")
     if path_exists(spark, target):
         raise FileExistsError(f"report folder already exists: {target}")
     report = stmt.present_statement(
-        stmt.income_statement(_hierarchy(spark, root), _ledger(spark, root), depth)
+        stmt.income_statement(_hierarchy(spark, root), _ledger(spark, root, ledger_path), depth)
     )
     if output_format == "csv":
         report.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target, header=True, emptyValue="")

@@ -1,16 +1,12 @@
 """Ledger CSV exports: ``;``-separated UTF-8 text with a header line.
 
 Reading binds columns by header *name* in every file, so files whose columns
-are reordered or carry extra columns read correctly in one scan.  Spark's own
-header handling takes the column order of one file for all files, so the
-files are read without a header: each file's header line is recognised by
-holding at least half of the expected column names, turned into a small
-per-file table of column positions, and joined back to the file's data
-lines.  A column missing from a file's header reads as NULL.
-
-Header lines are found by a plain-text scan (substring tests on raw lines,
-then ``from_csv`` on only the candidate lines), so the files are tokenised as
-CSV once, in the data pass.
+are reordered or carry extra columns read correctly in one scan.  The first
+line of each file is its header, whatever it holds.  Spark's own header handling
+takes the column order of one file for all, so the headers are read first, as
+text, into a small table of column positions per file; the data pass joins it
+and reads as many columns as the longest header names.  A column missing from
+a file's header reads as NULL.
 
 Every field is read as text, exactly as written: outer spaces, accents and
 leading zeros survive, and an empty field is NULL.
@@ -23,9 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from balancete.schema import CSV_HEADERS, CSV_TEXT_COLUMNS
-
-# Columns beyond this position in a file are ignored.
-MAX_COLUMNS = 64
+from balancete.session import reuse
 
 CSV_OPTIONS = {
     "sep": ";",
@@ -55,33 +49,32 @@ def read_ledger_csv(
     """
     headers = headers or list(CSV_HEADERS)
     text_columns = text_columns or CSV_TEXT_COLUMNS
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(MAX_COLUMNS)])
+    found = reuse(_headers(spark, path))
+    width = found.agg(F.max(F.size("_header"))).first()[0] or 1
+    names = [f"_c{i}" for i in range(width)]
     raw = (
-        spark.read.schema(schema)
+        spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
         .options(**CSV_OPTIONS)
-        .option("header", "false")
+        .option("header", "true")
+        .option("enforceSchema", "true")
         .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
-        .option("maxColumns", str(MAX_COLUMNS))
+        .option("maxColumns", str(max(20480, 2 * width)))
         .csv(path)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("loaded_at"),
-            *[f"_c{i}" for i in range(MAX_COLUMNS)],
+            F.array(*names).alias("_cells"),
         )
     )
-    cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
-    names = F.array(*[F.lit(name) for name in headers])
-    needed = F.lit((len(headers) + 1) // 2)
-    is_header = F.size(F.array_intersect(cells, names)) >= needed
-    marked = raw.select("file_name", "loaded_at", cells.alias("_cells"), is_header.alias("_is_header"))
-    positions = _header_positions(spark, path, headers, names, needed)
-    lines = marked.where(~F.col("_is_header")).join(positions, on="file_name", how="left")
-    return lines.select(
+    positions = found.select(
+        "file_name", *[F.array_position("_header", name).cast("int").alias(f"_p{i}") for i, name in enumerate(headers)]
+    )
+    return raw.join(positions, on="file_name", how="left").select(
         "file_name",
         *(["loaded_at"] if with_loaded_at else []),
         *[
-            F.when(F.col(f"_p{i}") > 0, F.element_at("_cells", F.col(f"_p{i}"))).alias(out)
+            F.when(F.col(f"_p{i}") > 0, F.get("_cells", F.col(f"_p{i}") - 1)).alias(out)
             for i, out in enumerate(text_columns)
         ],
     )
@@ -92,32 +85,23 @@ def _unquote(c):
     return F.regexp_replace(F.regexp_replace(c, '^"(.*)"$', "$1"), '""', '"')
 
 
-def _header_positions(spark: SparkSession, path, headers: list[str], names, needed) -> DataFrame:
-    """Per file: the 1-based position of each expected header (0 when absent).
+def _headers(spark: SparkSession, path) -> DataFrame:
+    """``file_name, _header``: the cells of each file's first line.
 
-    Raw lines are filtered by substring tests, so only candidate lines are
-    split; header cells are split on the separator and unquoted (a header name
-    holding the separator itself is not supported).  A leading byte-order
-    mark is dropped.
+    Rows are numbered in reading order within a task, and a file's first block
+    is read by one task, so its least number is the first line.  Cells are split
+    on the separator and unquoted (a header name holding the separator or a line
+    break is not supported); a leading byte-order mark is dropped.
     """
-    text = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.regexp_replace("value", "^\ufeff", "").alias("line")
-    )
-    hits = sum((F.col("line").contains(name).cast("int") for name in headers), F.lit(0))
-    cells = F.transform(F.split(F.regexp_replace("line", r"\r$", ""), CSV_OPTIONS["sep"]), _unquote)
-    candidates = (
-        text.where(hits >= needed)
-        .select("file_name", cells.alias("_header"))
-        .where(F.size(F.array_intersect("_header", names)) >= needed)
-    )
-    return (
-        candidates.groupBy("file_name")
-        .agg(F.first("_header").alias("_header"))
-        .select(
-            "file_name",
-            *[F.array_position("_header", name).cast("int").alias(f"_p{i}") for i, name in enumerate(headers)],
-        )
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_row"),
+        "value",
     )
+    first = lines.where(F.col("_start") == 0).groupBy("file_name").agg(F.min_by("value", "_row").alias("line"))
+    line = F.regexp_replace(F.regexp_replace("line", "^\ufeff", ""), r"\r$", "")
+    return first.select("file_name", F.transform(F.split(line, CSV_OPTIONS["sep"]), _unquote).alias("_header"))
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> str:

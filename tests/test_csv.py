@@ -138,3 +138,21 @@ def test_day_first_file_detected_when_auto(spark, tmp_path):
     assert held.count() == 0
     fixed, held_fixed = load_ledger_files(spark, str(folder))
     assert held_fixed.count() == 1
+
+
+def _read(spark, folder, text):
+    (folder / "export.csv").write_text(text, encoding="utf-8")
+    return read_ledger_csv(spark, str(folder / "export.csv")).drop("file_name").collect()
+
+
+def test_wide_files_and_files_with_few_known_headers(spark, tmp_path):
+    wide = ";".join([f"extra {i}" for i in range(100)] + ["Saldo"])
+    values = ";".join([str(i) for i in range(100)] + ["1,50"])
+    assert [r.saldo_txt for r in _read(spark, tmp_path, f"{wide}\n{values}\n")] == ["1,50"]
+    few = _read(spark, tmp_path, "Data;Saldo;other\n2025-01-01;3,00;x\n")
+    assert [(r.data_txt, r.saldo_txt, r.sk_txt) for r in few] == [("2025-01-01", "3,00", None)]
+
+
+def test_a_data_line_may_repeat_the_header(spark, tmp_path):
+    rows = _read(spark, tmp_path, "Data;Saldo\n2025-01-01;1\nData;Saldo\n")
+    assert sorted(r.data_txt for r in rows) == ["2025-01-01", "Data"]

@@ -7,11 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from balancete.plans import ingest, reports
+from balancete.operators import audit
+from balancete.plans import ingest, maintenance, reports
 from balancete.sources.hierarchy import read_hierarchy, read_hierarchy_with_fallback
 from balancete.sources.store import save_version
 from balancete.sources.tables import HIERARCHY, table_path
 
+from tests import golden
+
 
 def test_fallback_used_only_when_main_is_missing(spark, sf_dir, tmp_path):
     fallback = table_path(sf_dir, HIERARCHY)
@@ -81,13 +84,54 @@ def test_reports_can_read_stored_balances(spark, sf_dir, tmp_path):
         assert from_store == {tuple(r) for r in reports.income_statement(spark, sf_dir, depth).collect()}
 
 
-def test_ledger_versions_are_partitioned_by_status(spark, sf_dir):
-    from balancete.plans import maintenance
+def _small_folder(spark, source, target, status_of_one=None):
+    """A copy of the tables that the ledger jobs read; one entry may get a status made up for the test."""
+    for name in ("dre_hierarchy", "entry_requests", "entry_deletions"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{target}/{name}.parquet")
+    ledger = spark.read.parquet(f"{source}/ledger_book.parquet")
+    if status_of_one is not None:
+        one = F.col("entry_id") == ledger.agg(F.min("entry_id")).first()[0]
+        ledger = ledger.withColumn("status", F.when(one, status_of_one).otherwise(F.col("status")))
+    ledger.write.parquet(f"{target}/ledger_book.parquet")
+    return str(target)
+
+
+def test_ledger_versions_keep_every_status(spark, small_dir, tmp_path):
+    root = _small_folder(spark, small_dir, tmp_path, "")
+    assert maintenance.commit_pending(spark, root).where("status = ''").count() == 1
+    posted = maintenance.post_entries(spark, root)
+    assert posted.where("status <> 'committed' or status is null").count() == 0
+    assert posted.columns[:3] == ["entry_id", "status", "data"]
+
+
+def test_requests_are_staged_once_and_show_in_the_statement_after_saving(spark, small_dir):
+    first = maintenance.stage_entries(spark, small_dir)
+    staged = first.count()
+    assert staged > spark.read.parquet(f"{small_dir}/ledger_book.parquet").count()
+    assert maintenance.stage_entries(spark, small_dir, ledger_path="latest").count() == staged
+    assert maintenance.post_entries(spark, small_dir, ledger_path="latest").count() == staged
+    after = {tuple(r) for r in reports.income_statement(spark, small_dir, ledger_path="latest").collect()}
+    assert after != {tuple(r) for r in reports.income_statement(spark, small_dir).collect()}
+
 
-    saved = maintenance.commit_pending(spark, sf_dir)
-    files = saved.inputFiles()
-    assert files and all("status=committed" in f for f in files)
-    assert saved.columns[:3] == ["entry_id", "status", "data"]
+def test_discarding_is_seen_by_the_next_job(spark, small_dir):
+    maintenance.stage_entries(spark, small_dir)
+    kept = maintenance.discard_pending(spark, small_dir, ledger_path="latest").count()
+    assert maintenance.read_ledger(spark, small_dir, "latest").count() == kept
+    assert maintenance.stage_entries(spark, small_dir, ledger_path="latest").count() == kept
+
+
+def test_folders_have_their_own_ledger_versions(spark, small_dir, tmp_path):
+    other = _small_folder(spark, small_dir, tmp_path)
+    maintenance.stage_entries(spark, small_dir)
+    with pytest.raises(FileNotFoundError):
+        maintenance.read_ledger(spark, other, "latest")
+
+
+def test_pair_named_only_under_unknown_groups_is_outside_the_statement(spark):
+    h = golden.hierarchy(spark).withColumn("statement_group", F.lit(None).cast("string"))
+    reasons = {r.reason for r in audit.unreached_amounts(golden.ledger(spark), h).collect()}
+    assert "outside_statement" in reasons
 
 
 def test_command_line_report(spark, small_dir, tmp_path, capsys):
@@ -173,3 +217,11 @@ def test_load_with_per_delivery_date_order(spark, sf_dir):
     for key, day in fixed_rows.items():
         if key[0] not in dayfirst_files:
             assert auto_rows[key] == day
+
+
+def test_csv_files_become_the_stored_ledger(spark, small_dir, tmp_path):
+    # An export made up for the test.
+    (tmp_path / "export.csv").write_text("Data;sk_hierarquia_dre;Saldo\n2025-01-31;7;10,50\nnever;7;1,00\n", encoding="utf-8")
+    stored = ingest.import_ledger_files(spark, small_dir, str(tmp_path / "export.csv")).collect()
+    assert [(str(r.saldo), r.status) for r in stored] == [("10.50", "committed")]
+    assert maintenance.read_ledger(spark, small_dir, "latest").count() == 1

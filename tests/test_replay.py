@@ -40,8 +40,9 @@ def simulate(base_ids, requests, deletions):
     valid = {(cc, acc, key) for cc, acc, key in VALID}
     events = []
     for r in requests:
-        if (r[6], r[7], r[8]) in valid:
-            events.append(((r[3], 0, r[0]), r[1], "post" if r[2] == "statement" else "stage", r[0]))
+        accepted = (r[6], r[7], r[8]) in valid
+        kind = "refused" if not accepted else "post" if r[2] == "statement" else "stage"
+        events.append(((r[3], 0, r[0]), r[1], kind, r[0]))
     for d in deletions:
         events.append(((d[2], 1, d[0]), d[1], "delete", d[3]))
     saved = {("e", e) for e in base_ids}
@@ -51,6 +52,8 @@ def simulate(base_ids, requests, deletions):
     for _, session, kind, ref in sorted(events):
         if session not in copies:
             copies[session], pending[session] = set(saved), []
+        if kind == "refused":  # the page had loaded the ledger to show the form
+            continue
         if kind == "delete":
             deleted_somewhere.add(ref)
             copies[session].discard(("e", ref))
@@ -69,7 +72,7 @@ def simulate(base_ids, requests, deletions):
         else:
             fates[("e", e)] = "restored_deletion" if e in deleted_somewhere else "kept"
     for _, session, kind, ref in events:
-        if kind == "delete":
+        if kind in ("delete", "refused"):
             continue
         if ("r", ref) in saved:
             fates[("r", ref)] = "kept"
@@ -89,3 +92,14 @@ def test_replay_matches_step_by_step_simulation(spark, seed):
     fates = {("e", r.entry_id) if r.entry_id is not None else ("r", r.request_id): r.outcome for r in got}
     assert fates == simulate(base_ids, requests, deletions)
     assert all(r.in_final_ledger == (r.outcome in ("kept", "restored_deletion")) for r in got)
+
+
+def test_session_that_opens_with_a_refused_request_loses_later_saves(spark):
+    at = lambda minute: dt.datetime(2025, 1, 1, 9, minute)
+    row = lambda i, s, t, triple: (i, s, "statement", at(t), at(t), dt.date(2025, 1, 1), *triple, 1.0)
+    # "late" loads the ledger at 9:00 with a refused request, so its save at 9:10 overwrites the one of 9:05.
+    requests = [row(1, "late", 0, INVALID[0]), row(2, "other", 5, VALID[0]), row(3, "late", 10, VALID[1])]
+    none = spark.createDataFrame([], "deletion_id bigint, session_id string, requested_at timestamp, entry_id bigint")
+    got = replay(spark.createDataFrame(requests, golden.REQUEST_SCHEMA), none, golden.ledger(spark), golden.hierarchy(spark))
+    fates = {r.request_id: r.outcome for r in got.collect() if r.request_id}
+    assert fates == {2: "lost_update", 3: "kept"}
