@@ -188,7 +188,7 @@ class Codec:
         return out + self._encode_piece(group)
 
     def _decode_part(self, ids: list[bytes]) -> list[bytes]:
-        sizes = np.array([len(x) // 4 for x in ids])
+        sizes = np.array([len(x) // 4 for x in ids], np.int64)
         flat = np.frombuffer(b"".join(ids), "<u4").astype(np.int64)
         text = np.repeat(np.arange(len(ids)), sizes)
         self.db.register("ids", pa.table({"text": text, "place": np.arange(len(flat)), "token": flat}))
