@@ -119,13 +119,16 @@ def merge_table(ranks: dict[bytes, int]) -> pa.Table:
 
 
 class Codec:
-    """Encodes and decodes with one DuckDB connection in the memory of a task."""
+    """Encodes and decodes with one DuckDB connection in the memory of a task.
 
-    def __init__(self, ranks: dict[bytes, int]):
+    ``merges`` is the ``merge_table`` of the ranks, made here if not given.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], merges: pa.Table | None = None):
         self.ranks, self.known = ranks, {}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
-        self.db.register("merge_rows", merge_table(ranks))
+        self.db.register("merge_rows", merge_table(ranks) if merges is None else merges)
         self.db.execute("CREATE TABLE merges AS FROM merge_rows")
         # Latin-1 gives each byte one character, so strings can be joined in order.
         rows = pa.table({"token": pa.array(ranks.values(), pa.int64()), "bytes": [t.decode("latin-1") for t in ranks]})
@@ -245,10 +248,11 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int] | None = None) ->
     empty texts have no tokens; repeated rows are encoded each; other columns
     are ignored.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(ranks or read_ranks())
+    ranks = ranks or read_ranks()
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(ranks.value)
+        codec = Codec(*shared.value)
         for batch in slices(batches):
             ids = codec.encode([text.as_py().decode() for text in batch.column("text")])
             yield pa.record_batch(
@@ -261,10 +265,11 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int] | None = None) ->
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int] | None = None) -> DataFrame:
     """``doc_id, n_tokens, ids, decoded``: the rows of ``encode_documents`` with the bytes that their ids stand for."""
-    ranks = encoded.sparkSession.sparkContext.broadcast(ranks or read_ranks())
+    ranks = ranks or read_ranks()
+    shared = encoded.sparkSession.sparkContext.broadcast((ranks, merge_table({})))  # decoding needs no merges
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(ranks.value)
+        codec = Codec(*shared.value)
         for batch in slices(batches):
             decoded = codec.decode([x.as_py() for x in batch.column("ids")])
             yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
