@@ -54,15 +54,17 @@ def _hash_piece(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[ends] - sums[starts]) * down[starts]), starts
 
 
-def _long_text(text: bytes) -> np.ndarray:
-    parts, start = [], 0
+def _long_text(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    parts, places, start = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
     while start < len(text):
         end = min(start + PIECE, len(text))
         while end < len(text) and not _SPACE[text[end]]:
             end += 1
-        parts.append(_hash_piece(text[start:end])[0])
+        hashes, starts = _hash_piece(text[start:end])
+        parts.append(hashes)
+        places.append(starts + start)
         start = end
-    return np.concatenate(parts)
+    return np.concatenate(parts), np.concatenate(places)
 
 
 def _groups(texts: list[bytes]) -> Iterator[list[bytes]]:
@@ -77,21 +79,23 @@ def _groups(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield group
 
 
-def word_hashes(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hashes of the words of all texts, group after group of texts.
+def placed_words(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The words of all texts, group after group of texts.
 
-    Every group comes as one array of hashes and the place in it where each
-    text starts, with the end last.  Texts longer than ``PIECE`` are groups of
-    their own, hashed in pieces that are cut at white space.
+    Every group comes as one array of word hashes, the byte of its text where
+    each word starts, and the first word of each text, with the end last.  Texts
+    longer than ``PIECE`` are groups of their own, hashed in pieces that are cut
+    at white space.
     """
     for group in _groups(texts):
         if len(group) == 1:
-            hashes = _long_text(group[0]) if group[0] else np.empty(0, np.uint64)
-            yield hashes, np.array([0, len(hashes)])
+            hashes, starts = _long_text(group[0])
+            yield hashes, starts, np.array([0, len(hashes)])
         else:
             hashes, starts = _hash_piece(b" ".join(group))
             begin = np.cumsum([0, *(len(text) + 1 for text in group)])
-            yield hashes, np.searchsorted(starts, begin)
+            first = np.searchsorted(starts, begin)
+            yield hashes, starts - np.repeat(begin[:-1], np.diff(first)), first
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -111,7 +115,7 @@ def shingle_sets(texts: list[bytes], width: int = 5) -> Iterator[np.ndarray]:
 
     A text of fewer words is one run; a text without words gives an empty set.
     """
-    for hashes, starts in word_hashes(texts):
+    for hashes, _, starts in placed_words(texts):
         runs = _runs(hashes, width)
         for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
             if end - start >= width:

@@ -1,64 +1,82 @@
 """Delete runs of lines that an earlier document, or an earlier part, already has.
 
-Lines end at line breaks and at punctuation, so passages inside a paragraph count too.  Two neighbouring lines
-have one hash, and of every ``WINDOW`` such hashes the least is a fingerprint
-(winnowing): two texts with a common run of ``WINDOW + 1`` lines always share
-one.  Each fingerprint is matched with its first occurrence, the match is
-extended both ways, and the later run is deleted if it is long enough.
+Shared passages start and end anywhere in the lines of a text, so texts are
+wrapped anew first: a line ends after each word whose hash is a multiple of
+``WORDS``.  Equal passages then have equal lines wherever they stand.  Two
+neighbouring lines have one mark, and of every ``WINDOW`` such marks the least
+is a fingerprint (winnowing): two texts with a common run of ``WINDOW + 1``
+lines always share one.  Each fingerprint is matched with its first occurrence,
+the match is extended both ways, and the later run is deleted if it is long
+enough.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.llm.batches import slices
-from balancete.llm.columns import text_key
-from balancete.llm.hashing import mix
+from balancete.llm.hashing import mix, placed_words
 
-WINDOW = 5
+WORDS = 3  # words of a line on average
+WINDOW = 8
 MIN_WORDS = 20
-_LINE = re.compile(rb"[^\n.!?,;|]*[\n.!?,;|]+\s*|[^\n.!?,;|]+")
-
-
-def _hashes(lines: list[bytes]) -> np.ndarray:
-    """A hash per line; spacing doesn't matter."""
-    return np.array([xxhash.xxh64_intdigest(b" ".join(line.split())) for line in lines], np.uint64)
+LINE = np.dtype([("hash", "<u4"), ("start", "<u4"), ("word", "<u4")])  # first byte and first word in the text
+
+
+def wrap(texts: list[bytes]) -> Iterator[np.ndarray]:
+    """The lines of each text; a last row, whose hash is 0, marks the end of the text."""
+    for hashes, places, first in placed_words(texts):
+        begins = np.ones(len(hashes) + 1, bool)
+        # A word said again at once begins a line too, or a text of one repeated word could be a single line.
+        begins[1:-1] = (hashes[:-1] % np.uint64(WORDS) == 0) | (hashes[1:] == hashes[:-1])
+        begins[first] = True
+        at = np.flatnonzero(begins[:-1])
+        within = np.arange(len(hashes)) - np.repeat(at, np.diff(np.append(at, len(hashes))))
+        lines = np.zeros(len(at), LINE)
+        if len(at):
+            lines["hash"] = np.add.reduceat(mix(hashes + within.astype(np.uint64)), at) >> np.uint64(32)
+        lines["start"] = places[at]
+        bounds = np.searchsorted(at, first).tolist()
+        for (a, b), begin, end in zip(zip(bounds, bounds[1:]), first.tolist(), first.tolist()[1:]):
+            text = np.zeros(b - a + 1, LINE)
+            text[:-1] = lines[a:b]
+            text["word"][:-1] = at[a:b] - begin
+            text["word"][-1] = end - begin
+            yield text
 
 
 def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen hashes of neighbouring lines and the places where they start."""
+    """The chosen marks of neighbouring lines and the places where they start."""
     if len(hashes) < 2:
-        return hashes, np.arange(len(hashes))
-    pairs = mix(hashes[:-1] + mix(hashes[1:]))
-    if len(pairs) <= WINDOW:
-        at = np.array([int(pairs.argmin())])
+        return hashes.astype(np.uint64), np.arange(len(hashes))
+    marks = mix((hashes[:-1].astype(np.uint64) << np.uint64(32)) | hashes[1:])
+    if len(marks) <= WINDOW:
+        at = np.array([int(marks.argmin())])
     else:
-        views = np.lib.stride_tricks.sliding_window_view(pairs, WINDOW)
-        at = np.unique(views.argmin(axis=1) + np.arange(len(views)))
-    return pairs[at], at
+        least = np.lib.stride_tricks.sliding_window_view(marks, WINDOW).argmin(axis=1)
+        at = np.unique(least + np.arange(len(least)))
+        # One line repeated on and on has the same mark everywhere; its first two places tell as much.
+        same = marks[at[1:]] == marks[at[:-1]]
+        at = at[np.concatenate(([True, True], ~(same[1:] & same[:-1])))[: len(at)]]
+    return marks[at], at
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The line hashes of each text and the words per line, as packed numbers."""
+    """The line hashes of each text as packed numbers."""
     for batch in slices(batches):
-        lines = [_LINE.findall(text.as_py()) for text in batch.column("text")]
-        yield pa.record_batch(
-            [batch.column("doc"), pa.array([_hashes(x).tobytes() for x in lines], pa.binary()),
-             pa.array([np.array([len(y.split()) for y in x], np.int32).tobytes() for x in lines], pa.binary())],
-            names=["doc", "lines", "words"],
-        )
+        wrapped = wrap([text.as_py() for text in batch.column("text")])
+        lines = pa.array([x["hash"][:-1].tobytes() for x in wrapped], pa.binary())
+        yield pa.record_batch([batch.column("doc"), lines], names=["doc", "lines"])
 
 
 def _fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        marks = [fingerprints(np.frombuffer(lines.as_py(), np.uint64)) for lines in batch.column("lines")]
+        marks = [fingerprints(np.frombuffer(lines.as_py(), "<u4")) for lines in batch.column("lines")]
         rows = np.repeat(np.arange(len(marks)), [len(at) for _, at in marks])
         yield pa.record_batch(
             [batch.column("doc").take(pa.array(rows)), pa.array(np.concatenate([m for m, _ in marks]).view(np.int64)),
@@ -68,86 +86,96 @@ def _fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def repeated_runs(later: np.ndarray, earlier: np.ndarray, matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Runs of ``later`` that stand in ``earlier``, from places where both are known to match."""
+    """Runs of line hashes of ``later`` that stand in ``earlier``, from places where both are known to match."""
     runs: list[tuple[int, int]] = []
     for place, first in sorted(matches):
         if runs and runs[-1][0] <= place and place + 1 + WINDOW < runs[-1][1]:
             continue  # inside the run before it
-        start, end = place, place
-        shift = first - place
-        while end < len(later) and end + shift < len(earlier) and later[end] == earlier[end + shift]:
-            end += 1
-        while start > 0 and start + shift > 0 and later[start - 1] == earlier[start + shift - 1]:
-            start -= 1
+        after = min(len(later) - place, len(earlier) - first)
+        differ = np.flatnonzero(later[place : place + after] != earlier[first : first + after])
+        end = place + (int(differ[0]) if len(differ) else after)
+        before = min(place, first)
+        differ = np.flatnonzero(later[place - before : place] != earlier[first - before : first])
+        start = place - before + (int(differ[-1]) + 1 if len(differ) else 0)
         if end > start:
             runs.append((start, end))
     return runs
 
 
-def _extend(min_words: int):
+def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repeated runs of each pair of documents, as ranges of lines."""
+    for batch in slices(batches):
+        out = []
+        for lines, first_lines, matches in zip(*(batch.column(c) for c in ("lines", "first_lines", "matches"))):
+            places = [(m["place"], m["first_place"]) for m in matches.as_py()]
+            runs = repeated_runs(np.frombuffer(lines.as_py(), "<u4"), np.frombuffer(first_lines.as_py(), "<u4"), places)
+            out.append([{"start": start, "end": end} for start, end in runs])
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        yield pa.record_batch([batch.column("doc"), pa.array(out, kind)], names=["doc", "runs"])
+
+
+def _without(text: bytes, lines: np.ndarray, runs: list[dict], min_words: int) -> bytes:
+    """The text without its runs of at least ``min_words`` words."""
+    starts = [*lines["start"][:-1].tolist(), len(text)]
+    parts, at = [], 0
+    for start, end in sorted((run["start"], run["end"]) for run in runs):
+        if int(lines["word"][end]) - int(lines["word"][start]) >= min_words:
+            parts.append(text[at : max(at, starts[start])])
+            at = max(at, starts[end])
+    return b"".join([*parts, text[at:]])
+
+
+def _cut(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            out = []
-            for row in batch.to_pylist():
-                later, earlier = np.frombuffer(row["lines"], np.uint64), np.frombuffer(row["first_lines"], np.uint64)
-                words = np.concatenate(([0], np.cumsum(np.frombuffer(row["words"], np.int32))))
-                runs = repeated_runs(later, earlier, [(m["place"], m["first_place"]) for m in row["matches"]])
-                out.append([{"start": a, "end": b} for a, b in runs if words[b] - words[a] >= min_words])
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.record_batch([batch.column("doc"), pa.array(out, kind)], names=["doc", "runs"])
+            runs = batch.column("runs")
+            rows = np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False))
+            cut = np.zeros(batch.num_rows, bool)
+            if len(rows):
+                texts = batch.column("text").to_pylist()
+                some = [texts[row].encode() for row in rows]
+                for row, text, lines in zip(rows, some, wrap(some)):
+                    left = _without(text, lines, runs[int(row)].as_py(), min_words)
+                    cut[row] = len(left) < len(text)
+                    texts[row] = left.decode()
+                batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+            yield batch.set_column(batch.num_columns - 1, "cut", pa.array(cut))
 
     return run
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        texts = []
-        for text, runs in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist()):
-            if runs and text is not None:
-                lines = _LINE.findall(text.encode())
-                gone = np.zeros(len(lines) + 1, int)
-                for run in runs:
-                    gone[run["start"]] += 1
-                    gone[run["end"]] -= 1
-                text = b"".join(line for line, g in zip(lines, np.cumsum(gone)) if not g).decode()
-            texts.append(text)
-        place = batch.schema.get_field_index("text")
-        yield batch.set_column(place, "text", pa.array(texts, pa.string())).drop_columns(["runs"])
-
-
 def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated runs cut from ``text``, and ``cut`` telling where that happened.
 
     A run is repeated if it has at least ``min_words`` words and stands in a
     document of smaller ``doc_id``, or earlier in the same text.  The first copy
-    stays.  Rows that share an id and text are one document and are all treated
-    alike; a NULL id comes before others, NULL and empty texts are unchanged.
+    stays.  Spacing between words doesn't matter.  Rows that share an id and
+    text are one document and are all treated alike; a NULL id comes before
+    others, NULL and empty texts are unchanged.
     """
-    doc = F.struct("doc_id", text_key(F.col("text")).alias("key")).alias("doc")
-    kind = f"struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},key:bigint>"
+    # The key tells apart texts that share an id, so it can be short.
+    doc = F.struct("doc_id", F.hash("text").alias("key")).alias("doc")
+    kind = f"struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},key:int>"
     rows = docs.where("text <> ''").select(doc, F.col("text").cast("binary").alias("text"))
-    lines = rows.mapInArrow(_line_rows, f"doc {kind}, lines binary, words binary").checkpoint()
-    marks = lines.select("doc", "lines").mapInArrow(_fingerprint_rows, f"doc {kind}, mark long, place int")
+    lines = rows.mapInArrow(_line_rows, f"doc {kind}, lines binary").checkpoint()
+    marks = lines.mapInArrow(_fingerprint_rows, f"doc {kind}, mark long, place int")
     first = marks.groupBy("mark").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = marks.join(first.drop("n"), "mark").where(F.struct("doc", "place") > F.col("first"))
     later = later.groupBy("doc", F.col("first.doc").alias("first_doc")).agg(
-        F.collect_list(F.struct("place", F.col("first.place").alias("first_place"))).alias("matches")
+        F.collect_set(F.struct("place", F.col("first.place").alias("first_place"))).alias("matches")
     ).checkpoint()
 
-    needed = later.select("doc").union(later.select("first_doc")).distinct()
-    same = lambda a, b: F.col(f"{a}.key").eqNullSafe(F.col(f"{b}.key")) & F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id"))
-    needed = needed.withColumnRenamed("doc", "wanted")
-    lines = lines.join(needed, same("doc", "wanted"), "left_semi").dropDuplicates(["doc"])
-    own = lines.select(F.col("doc").alias("own"), "lines", "words")
-    others = lines.select(F.col("doc").alias("other"), F.col("lines").alias("first_lines"))
-    pairs = later.join(own, same("doc", "own")).join(others, same("first_doc", "other"))
-    runs = pairs.select("doc", "matches", "lines", "words", "first_lines").mapInArrow(
-        _extend(min_words), f"doc {kind}, runs array<struct<start:int,end:int>>"
-    ).where(F.size("runs") > 0)
+    # Both joins read the same exchange of the lines; as parts of a struct, NULL ids are equal.
+    lines = lines.dropDuplicates(["doc"])
+    others = lines.select(F.col("doc").alias("first_doc"), F.col("lines").alias("first_lines"))
+    pairs = later.join(lines, "doc").join(others, "first_doc")
+    runs = pairs.select("doc", "matches", "lines", "first_lines").mapInArrow(
+        _extend, f"doc {kind}, runs array<struct<start:int,end:int>>"
+    )
     runs = runs.groupBy(F.col("doc").alias("_doc")).agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
-    joined = docs.withColumn("_own", doc).join(runs, same("_own", "_doc"), "left").select(
-        *docs.columns, F.col("runs").isNotNull().alias("cut"), "runs"
+    joined = docs.join(runs, doc == runs["_doc"], "left").select(
+        *(docs[c] for c in docs.columns), runs["runs"]
     )
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in joined.drop("runs").schema]
-    return joined.mapInArrow(_cut, ", ".join(fields))
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
+    return joined.mapInArrow(_cut(min_words), ", ".join([*fields, "cut boolean"]))
