@@ -24,6 +24,7 @@ from balancete.llm.hashing import mix, placed_words
 
 WORDS = 3  # words of a line on average
 WINDOW = 8
+REACH = 4 * WINDOW  # lines compared on either side of the fingerprints that two documents share
 MIN_WORDS = 20
 LINE = np.dtype([("hash", "<u4"), ("start", "<u4"), ("word", "<u4")])  # first byte and first word in the text
 
@@ -106,22 +107,29 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated runs of each pair of documents, as ranges of lines."""
     for batch in slices(batches):
         out = []
-        for lines, first_lines, matches in zip(*(batch.column(c) for c in ("lines", "first_lines", "matches"))):
-            places = [(m["place"], m["first_place"]) for m in matches.as_py()]
+        for skipped, lines, first_lines, matches in zip(*(batch.column(c) for c in ("start", "lines", "first_lines", "matches"))):
+            skipped = skipped.as_py()
+            places = [(m["place"] - skipped, m["first_place"]) for m in matches.as_py()]
             runs = repeated_runs(np.frombuffer(lines.as_py(), "<u4"), np.frombuffer(first_lines.as_py(), "<u4"), places)
-            out.append([{"start": start, "end": end} for start, end in runs])
+            out.append([{"start": start + skipped, "end": end + skipped} for start, end in runs])
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         yield pa.record_batch([batch.column("doc"), pa.array(out, kind)], names=["doc", "runs"])
 
 
 def _without(text: bytes, lines: np.ndarray, runs: list[dict], min_words: int) -> bytes:
-    """The text without its runs of at least ``min_words`` words."""
+    """The text without its runs of at least ``min_words`` words; runs that touch are one."""
     starts = [*lines["start"][:-1].tolist(), len(text)]
-    parts, at = [], 0
+    whole: list[list[int]] = []
     for start, end in sorted((run["start"], run["end"]) for run in runs):
+        if whole and start <= whole[-1][1]:
+            whole[-1][1] = max(whole[-1][1], end)
+        else:
+            whole.append([start, end])
+    parts, at = [], 0
+    for start, end in whole:
         if int(lines["word"][end]) - int(lines["word"][start]) >= min_words:
-            parts.append(text[at : max(at, starts[start])])
-            at = max(at, starts[end])
+            parts.append(text[at : starts[start]])
+            at = starts[end]
     return b"".join([*parts, text[at:]])
 
 
@@ -157,8 +165,7 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     doc = F.struct("doc_id", F.hash("text").alias("key")).alias("doc")
     kind = f"struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},key:int>"
     rows = docs.where("text <> ''").select(doc, F.col("text").cast("binary").alias("text"))
-    lines = rows.mapInArrow(_line_rows, f"doc {kind}, lines binary").checkpoint()
-    marks = lines.mapInArrow(_fingerprint_rows, f"doc {kind}, mark long, place int")
+    marks = rows.mapInArrow(lambda texts: _fingerprint_rows(_line_rows(texts)), f"doc {kind}, mark long, place int")
     first = marks.groupBy("mark").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = marks.join(first.drop("n"), "mark").where(F.struct("doc", "place") > F.col("first"))
     later = later.groupBy("doc", F.col("first.doc").alias("first_doc")).agg(
@@ -166,10 +173,16 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     ).checkpoint()
 
     # Both joins read the same exchange of the lines; as parts of a struct, NULL ids are equal.
-    lines = lines.dropDuplicates(["doc"])
+    lines = rows.mapInArrow(_line_rows, f"doc {kind}, lines binary").dropDuplicates(["doc"])
     others = lines.select(F.col("doc").alias("first_doc"), F.col("lines").alias("first_lines"))
-    pairs = later.join(lines, "doc").join(others, "first_doc")
-    runs = pairs.select("doc", "matches", "lines", "first_lines").mapInArrow(
+    # A run goes on at its next fingerprints, whichever documents had those first, so lines some way past them are enough.
+    start = F.greatest(F.array_min("matches.place") - REACH, F.lit(0))
+    stop = F.array_max("matches.place") + REACH
+    pairs = later.select("*", start.alias("start"), stop.alias("stop")).join(lines, "doc").select(
+        "doc", "first_doc", "matches", "start",
+        F.substring("lines", F.col("start") * 4 + 1, (F.col("stop") - F.col("start")) * 4).alias("lines"),
+    ).join(others, "first_doc")
+    runs = pairs.select("doc", "matches", "start", "lines", "first_lines").mapInArrow(
         _extend, f"doc {kind}, runs array<struct<start:int,end:int>>"
     )
     runs = runs.groupBy(F.col("doc").alias("_doc")).agg(F.flatten(F.collect_list("runs")).alias("runs"))
