@@ -1,18 +1,21 @@
-"""Delete runs of lines that an earlier document, or an earlier part, already has.
-
-Shared passages start and end anywhere in the lines of a text, so texts are
-wrapped anew first: a line ends after each word whose hash is a multiple of
-``WORDS``.  Equal passages then have equal lines wherever they stand.  Two
-neighbouring lines have one mark, and of every ``WINDOW`` such marks the least
-is a fingerprint (winnowing): two texts with a common run of ``WINDOW + 1``
-lines always share one.  Each fingerprint is matched with its first occurrence,
-the match is extended both ways, and the later run is deleted if it is long
-enough.
+"""Delete runs of words that an earlier document, or an earlier part, already has.
+
+A word goes if it lies in a run of ``min_words`` words that stands earlier too.
+To find all such runs without moving a row per word, neighbouring runs are put
+together in spans: of the shorter runs inside each run the one with the least
+hash is its mark, and a span is what shares one mark.  Equal runs have equal
+marks, so a run can only be repeated if its mark is.  A first pass over the
+texts notes in two bitmaps which marks are repeated, and which of those belong
+to different spans.  A second pass compares whole spans where all with their mark
+are equal, and single runs elsewhere.  Marks that fall on one bit by chance only
+add comparisons.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,136 +25,174 @@ from pyspark.sql import functions as F
 from balancete.llm.batches import slices
 from balancete.llm.hashing import mix, placed_words
 
-WORDS = 3  # words of a line on average
-WINDOW = 8
-REACH = 4 * WINDOW  # lines compared on either side of the fingerprints that two documents share
 MIN_WORDS = 20
-LINE = np.dtype([("hash", "<u4"), ("start", "<u4"), ("word", "<u4")])  # first byte and first word in the text
-
-
-def wrap(texts: list[bytes]) -> Iterator[np.ndarray]:
-    """The lines of each text; a last row, whose hash is 0, marks the end of the text."""
-    for hashes, places, first in placed_words(texts):
-        begins = np.ones(len(hashes) + 1, bool)
-        # A word said again at once begins a line too, or a text of one repeated word could be a single line.
-        begins[1:-1] = (hashes[:-1] % np.uint64(WORDS) == 0) | (hashes[1:] == hashes[:-1])
-        begins[first] = True
-        at = np.flatnonzero(begins[:-1])
-        within = np.arange(len(hashes)) - np.repeat(at, np.diff(np.append(at, len(hashes))))
-        lines = np.zeros(len(at), LINE)
-        if len(at):
-            lines["hash"] = np.add.reduceat(mix(hashes + within.astype(np.uint64)), at) >> np.uint64(32)
-        lines["start"] = places[at]
-        bounds = np.searchsorted(at, first).tolist()
-        for (a, b), begin, end in zip(zip(bounds, bounds[1:]), first.tolist(), first.tolist()[1:]):
-            text = np.zeros(b - a + 1, LINE)
-            text[:-1] = lines[a:b]
-            text["word"][:-1] = at[a:b] - begin
-            text["word"][-1] = end - begin
-            yield text
-
-
-def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen marks of neighbouring lines and the places where they start."""
-    if len(hashes) < 2:
-        return hashes.astype(np.uint64), np.arange(len(hashes))
-    marks = mix((hashes[:-1].astype(np.uint64) << np.uint64(32)) | hashes[1:])
-    if len(marks) <= WINDOW:
-        at = np.array([int(marks.argmin())])
-    else:
-        least = np.lib.stride_tricks.sliding_window_view(marks, WINDOW).argmin(axis=1)
-        at = np.unique(least + np.arange(len(least)))
-        # One line repeated on and on has the same mark everywhere; its first two places tell as much.
-        same = marks[at[1:]] == marks[at[:-1]]
-        at = at[np.concatenate(([True, True], ~(same[1:] & same[:-1])))[: len(at)]]
-    return marks[at], at
-
-
-def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The line hashes of each text as packed numbers."""
-    for batch in slices(batches):
-        wrapped = wrap([text.as_py() for text in batch.column("text")])
-        lines = pa.array([x["hash"][:-1].tobytes() for x in wrapped], pa.binary())
-        yield pa.record_batch([batch.column("doc"), lines], names=["doc", "lines"])
+BITS = 28  # of a mark's 32 bits, those that choose its place in the bitmaps
+PART_BITS = 8  # the first of them choose the part of the bitmaps
+HELD = 1 << 21  # marks that a task holds before it passes them on
+_ODD = np.uint64(0xD6E8FEB86659FD93)
+
+
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every run of ``width`` words."""
+    size = 1
+    while 2 * size <= width:
+        hashes = mix(hashes[:-size] * _ODD + hashes[size:])
+        size *= 2
+    rest = width - size
+    return mix(hashes[:-rest] * _ODD + hashes[rest:]) if rest else hashes
+
+
+def least_places(marks: np.ndarray, width: int) -> np.ndarray:
+    """The place of the least of every ``width`` neighbouring marks, the first one if several are equal."""
+    at, size = np.arange(len(marks)), 1
+    while size < width:
+        step = min(size, width - size)
+        left, right = at[:-step], at[step:]
+        at = np.where(marks[right] < marks[left], right, left)
+        size += step
+    return at
+
+
+@dataclass
+class Spans:
+    """The spans of some texts, and the runs in them."""
+
+    text: np.ndarray  # number of the text
+    start: np.ndarray  # first word in the text
+    size: np.ndarray  # runs in the span
+    mark: np.ndarray  # 32 bits
+    hash: np.ndarray
+    runs: np.ndarray  # hashes of all runs, span after span
+
+
+def spans(texts: list[bytes], width: int) -> Iterator[Spans]:
+    """All runs of ``width`` words, group after group of texts."""
+    short = max(1, 1 << (width.bit_length() - 2)) if width > 1 else 1
+    done = 0
+    for hashes, _, first in placed_words(texts):
+        runs = run_hashes(hashes, width)
+        marks = run_hashes(hashes, short)
+        least = least_places(marks, width - short + 1)
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(runs)]
+        inside = np.flatnonzero(np.arange(width, width + len(runs)) <= first[text + 1])
+        if len(inside):
+            runs, least = runs[inside], least[inside]
+            begin = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+            size = np.diff(np.append(begin, len(runs)))
+            whole = mix(runs[begin] + mix(runs[begin + size - 1] + size.astype(np.uint64)))
+            of = text[inside[begin]]
+            yield Spans(of + done, inside[begin] - first[of], size, marks[least[begin]] >> np.uint64(32), whole, runs)
+        done += len(first) - 1
+
+
+def _mark_rows(width: int):
+    """Marks with half of their span's hash, packed by part of the bitmaps; more than two equal ones tell no more than two."""
+
+    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.sort(np.concatenate(held))
+        keys = keys[np.concatenate(([True, True], keys[2:] != keys[:-2]))[: len(keys)]]
+        part = (keys >> np.uint64(64 - PART_BITS)).astype(np.int32)
+        begin = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+        packed = [keys[a:b].tobytes() for a, b in zip(begin, [*begin[1:], len(keys)])]
+        return pa.record_batch([pa.array(part[begin]), pa.array(packed, pa.binary())], names=["part", "marks"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in slices(batches):
+            for found in spans([text.as_py() for text in batch.column("text")], width):
+                held.append((found.mark << np.uint64(32)) | (found.hash >> np.uint64(32)))
+                size += len(found.mark)
+                if size >= HELD:
+                    yield pack(held)
+                    held, size = [], 0
+        if held:
+            yield pack(held)
+
+    return run
+
+
+def _bitmaps(rows: pa.Table) -> pa.Table:
+    """One part of both bitmaps, compressed: marks that are repeated, and those of different spans."""
+    keys = np.sort(np.concatenate([np.frombuffer(marks.as_py(), np.uint64) for marks in rows.column("marks")]))
+    marks = keys >> np.uint64(32)
+    again = marks[1:] == marks[:-1]
+    bits = []
+    for chosen in (again, again & (keys[1:] != keys[:-1])):
+        part = np.zeros(1 << (BITS - PART_BITS), bool)
+        part[(marks[1:][chosen] >> np.uint64(32 - BITS)) & np.uint64(len(part) - 1)] = True
+        bits.append(pa.array([zlib.compress(np.packbits(part, bitorder="little").tobytes(), 1)], pa.binary()))
+    return pa.table([rows.column("part").slice(0, 1), *bits], names=["part", "repeated", "varied"])
+
+
+def _whole_bitmap(parts: dict[int, bytes]) -> np.ndarray:
+    bitmap = np.zeros((1 << PART_BITS, 1 << (BITS - PART_BITS - 3)), np.uint8)
+    for part, bits in parts.items():
+        bitmap[part] = np.frombuffer(zlib.decompress(bits), np.uint8)
+    return bitmap.ravel()
+
+
+def _holds(bitmap: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    at = marks >> np.uint64(32 - BITS)
+    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _candidate_rows(width: int, shared):
+    """Per text what may be repeated: hashes of spans or runs, with their first words and the words after them."""
 
-def _fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        marks = [fingerprints(np.frombuffer(lines.as_py(), "<u4")) for lines in batch.column("lines")]
-        rows = np.repeat(np.arange(len(marks)), [len(at) for _, at in marks])
-        yield pa.record_batch(
-            [batch.column("doc").take(pa.array(rows)), pa.array(np.concatenate([m for m, _ in marks]).view(np.int64)),
-             pa.array(np.concatenate([at for _, at in marks]).astype(np.int32))],
-            names=["doc", "mark", "place"],
-        )
-
-
-def repeated_runs(later: np.ndarray, earlier: np.ndarray, matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Runs of line hashes of ``later`` that stand in ``earlier``, from places where both are known to match."""
-    runs: list[tuple[int, int]] = []
-    for place, first in sorted(matches):
-        if runs and runs[-1][0] <= place and place + 1 + WINDOW < runs[-1][1]:
-            continue  # inside the run before it
-        after = min(len(later) - place, len(earlier) - first)
-        differ = np.flatnonzero(later[place : place + after] != earlier[first : first + after])
-        end = place + (int(differ[0]) if len(differ) else after)
-        before = min(place, first)
-        differ = np.flatnonzero(later[place - before : place] != earlier[first - before : first])
-        start = place - before + (int(differ[-1]) + 1 if len(differ) else 0)
-        if end > start:
-            runs.append((start, end))
-    return runs
-
-
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeated runs of each pair of documents, as ranges of lines."""
-    for batch in slices(batches):
-        out = []
-        for skipped, lines, first_lines, matches in zip(*(batch.column(c) for c in ("start", "lines", "first_lines", "matches"))):
-            skipped = skipped.as_py()
-            places = [(m["place"] - skipped, m["first_place"]) for m in matches.as_py()]
-            runs = repeated_runs(np.frombuffer(lines.as_py(), "<u4"), np.frombuffer(first_lines.as_py(), "<u4"), places)
-            out.append([{"start": start + skipped, "end": end + skipped} for start, end in runs])
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        yield pa.record_batch([batch.column("doc"), pa.array(out, kind)], names=["doc", "runs"])
-
-
-def _without(text: bytes, lines: np.ndarray, runs: list[dict], min_words: int) -> bytes:
-    """The text without its runs of at least ``min_words`` words; runs that touch are one."""
-    starts = [*lines["start"][:-1].tolist(), len(text)]
-    whole: list[list[int]] = []
-    for start, end in sorted((run["start"], run["end"]) for run in runs):
-        if whole and start <= whole[-1][1]:
-            whole[-1][1] = max(whole[-1][1], end)
-        else:
-            whole.append([start, end])
-    parts, at = [], 0
-    for start, end in whole:
-        if int(lines["word"][end]) - int(lines["word"][start]) >= min_words:
-            parts.append(text[at : starts[start]])
-            at = starts[end]
-    return b"".join([*parts, text[at:]])
-
-
-def _cut(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated, varied = (_whole_bitmap(parts) for parts in shared.value)
         for batch in slices(batches):
-            runs = batch.column("runs")
-            rows = np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False))
-            cut = np.zeros(batch.num_rows, bool)
-            if len(rows):
-                texts = batch.column("text").to_pylist()
-                some = [texts[row].encode() for row in rows]
-                for row, text, lines in zip(rows, some, wrap(some)):
-                    left = _without(text, lines, runs[int(row)].as_py(), min_words)
-                    cut[row] = len(left) < len(text)
-                    texts[row] = left.decode()
-                batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-            yield batch.set_column(batch.num_columns - 1, "cut", pa.array(cut))
+            for found in spans([text.as_py() for text in batch.column("text")], width):
+                single = _holds(varied, found.mark)
+                whole = _holds(repeated, found.mark) & ~single
+                runs = np.repeat(single, found.size)
+                within = np.arange(len(runs)) - np.repeat(np.cumsum(found.size) - found.size, found.size)
+                starts = (np.repeat(found.start, found.size) + within)[runs]
+                text = np.concatenate((found.text[whole], np.repeat(found.text, found.size)[runs]))
+                order = np.argsort(text, kind="stable")
+                text = text[order]
+                begin = np.flatnonzero(np.diff(text, prepend=-1))
+                offsets = pa.array(np.append(begin, len(text)).astype(np.int32))
+                columns = [
+                    np.concatenate((found.hash[whole], found.runs[runs])).view(np.int64),
+                    np.concatenate((found.start[whole], starts)).astype(np.int32),
+                    np.concatenate(((found.start + found.size + width - 1)[whole], starts + width)).astype(np.int32),
+                ]
+                yield pa.record_batch(
+                    [batch.column("doc").take(pa.array(text[begin])),
+                     *(pa.ListArray.from_arrays(offsets, pa.array(column[order])) for column in columns)],
+                    names=["doc", "hash", "start", "end"],
+                )
 
     return run
 
 
+def _without(text: bytes, places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> bytes:
+    """The text without the words from each start to its end; ``places`` are the bytes where words begin."""
+    depth = np.zeros(len(places) + 1, np.int64)
+    np.add.at(depth, starts, 1)
+    np.add.at(depth, ends, -1)
+    edges = np.flatnonzero(np.diff(np.cumsum(depth) > 0, prepend=False))
+    bounds = [0, *np.append(places, len(text))[edges].tolist(), len(text)]
+    return b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        starts, ends = batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)
+        rows = np.flatnonzero(starts.is_valid().to_numpy(zero_copy_only=False)).tolist()
+        cut = np.zeros(batch.num_rows, bool)
+        cut[rows] = True
+        if rows:
+            texts = batch.column("text").to_pylist()
+            some = [texts[row].encode() for row in rows]
+            places = (at[a:b] for _, at, first in placed_words(some) for a, b in zip(first[:-1], first[1:]))
+            for row, text, at in zip(rows, some, places):
+                texts[row] = _without(text, at, starts[row].values.to_numpy(), ends[row].values.to_numpy()).decode()
+            batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+        yield pa.record_batch([*batch.columns[:-2], pa.array(cut)], names=[*batch.schema.names[:-2], "cut"])
+
+
 def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated runs cut from ``text``, and ``cut`` telling where that happened.
 
@@ -165,30 +206,24 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     doc = F.struct("doc_id", F.hash("text").alias("key")).alias("doc")
     kind = f"struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},key:int>"
     rows = docs.where("text <> ''").select(doc, F.col("text").cast("binary").alias("text"))
-    marks = rows.mapInArrow(lambda texts: _fingerprint_rows(_line_rows(texts)), f"doc {kind}, mark long, place int")
-    first = marks.groupBy("mark").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = marks.join(first.drop("n"), "mark").where(F.struct("doc", "place") > F.col("first"))
-    later = later.groupBy("doc", F.col("first.doc").alias("first_doc")).agg(
-        F.collect_set(F.struct("place", F.col("first.place").alias("first_place"))).alias("matches")
-    ).checkpoint()
 
-    # Both joins read the same exchange of the lines; as parts of a struct, NULL ids are equal.
-    lines = rows.mapInArrow(_line_rows, f"doc {kind}, lines binary").dropDuplicates(["doc"])
-    others = lines.select(F.col("doc").alias("first_doc"), F.col("lines").alias("first_lines"))
-    # A run goes on at its next fingerprints, whichever documents had those first, so lines some way past them are enough.
-    start = F.greatest(F.array_min("matches.place") - REACH, F.lit(0))
-    stop = F.array_max("matches.place") + REACH
-    pairs = later.select("*", start.alias("start"), stop.alias("stop")).join(lines, "doc").select(
-        "doc", "first_doc", "matches", "start",
-        F.substring("lines", F.col("start") * 4 + 1, (F.col("stop") - F.col("start")) * 4).alias("lines"),
-    ).join(others, "first_doc")
-    runs = pairs.select("doc", "matches", "start", "lines", "first_lines").mapInArrow(
-        _extend, f"doc {kind}, runs array<struct<start:int,end:int>>"
-    )
-    runs = runs.groupBy(F.col("doc").alias("_doc")).agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    marks = rows.select("text").mapInArrow(_mark_rows(min_words), "part int, marks binary")
+    bits = marks.groupBy("part").applyInArrow(_bitmaps, "part int, repeated binary, varied binary")
+    bits = bits.collect()
+    shared = docs.sparkSession.sparkContext.broadcast([{row.part: bytes(row[name]) for row in bits} for name in ("repeated", "varied")])
 
-    joined = docs.join(runs, doc == runs["_doc"], "left").select(
-        *(docs[c] for c in docs.columns), runs["runs"]
+    # Stored, since both the first places and the later ones are read from it.
+    found = rows.mapInArrow(
+        _candidate_rows(min_words, shared), f"doc {kind}, hash array<long>, start array<int>, end array<int>"
+    ).checkpoint()
+    found = found.select("doc", F.inline(F.arrays_zip("hash", "start", "end")))
+    first = found.groupBy("hash").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = found.join(first.drop("n"), "hash").where(F.struct("doc", "start") > F.col("first"))
+    # As parts of a struct, NULL ids are equal.
+    later = later.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+
+    joined = docs.join(later, doc == later["_doc"], "left").select(
+        *(docs[c] for c in docs.columns), later["runs.start"].alias("_start"), later["runs.end"].alias("_end")
     )
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    return joined.mapInArrow(_cut(min_words), ", ".join([*fields, "cut boolean"]))
+    return joined.mapInArrow(_cut, ", ".join([*fields, "cut boolean"]))

@@ -103,7 +103,7 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_runs_removed(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's text without the runs of lines that earlier documents have."""
+    """Every document's text without the runs of words that earlier documents have."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_runs(docs).select("doc_id", "text", "cut")
 
