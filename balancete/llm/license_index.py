@@ -39,8 +39,20 @@ TEMPLATES = [
             "the following conditions are met", ["redistribution and use", "conditions are met"]),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
             "public license as published by the free software foundation", ["gnu general public license"]),
+    ("gpl", "licensed under the gnu general public license", ["gnu general public license"]),
+    ("gpl", "under the terms of the gnu general public license", ["gnu general public license"]),
+    ("gpl", "licensed under the gnu gpl", ["gnu gpl"]),
+    ("gpl", "licensed under the gpl", ["under the gpl"]),
     ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser "
              "general public license as published by the free software foundation", ["gnu lesser general public license"]),
+    ("lgpl", "licensed under the gnu lesser general public license", ["gnu lesser general public license"]),
+    ("lgpl", "under the terms of the gnu lesser general public license", ["gnu lesser general public license"]),
+    ("lgpl", "licensed under the gnu lgpl", ["gnu lgpl"]),
+    ("lgpl", "licensed under the lgpl", ["under the lgpl"]),
+    ("agpl", "licensed under the gnu affero general public license", ["gnu affero general public license"]),
+    ("agpl", "under the terms of the gnu affero general public license", ["gnu affero general public license"]),
+    ("agpl", "licensed under the gnu agpl", ["gnu agpl"]),
+    ("agpl", "licensed under the agpl", ["under the agpl"]),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", ["mozilla public license"]),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
             "granted", ["with or without fee is hereby granted"]),
