@@ -1,9 +1,10 @@
 """Find licence notices by a positional index of their rare words.
 
-Document frequencies of all licence words come from the whole corpus.  A text's
-rarest licence words are looked up in the index; each posting votes for the
-place where its template would start in the text.  Places with enough votes are
-compared word by word, and a licence counts only if its key phrases stand there.
+Document frequencies of all licence words come from the whole corpus.  The index
+holds the rarest words of each template, two more than may be missing from a
+match, so every match has two of them in place.  Each posting votes for the place
+where its template would start in the text.  Places with two votes are compared
+word by word, and a licence counts only if its key phrases stand there.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ from balancete.llm.batches import slices, texts
 from balancete.llm.columns import id_and_text
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-RAREST = 12  # distinct licence words of a text that are looked up
 MATCH = 0.8  # share of a template's words that must stand in place
 # Phrases that name a licence by themselves.
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
@@ -76,25 +75,22 @@ def _holds(words: list[bytes], phrase: list[bytes]) -> bool:
 
 @dataclass
 class LicenseIndex:
-    """Templates, the places of each word in them, and the rarity of the words in the corpus."""
+    """Templates, and the places of their rarest words."""
 
     templates: list[tuple[str, list[bytes], list[list[bytes]]]]
     postings: dict[bytes, list[tuple[int, int]]]
-    rarity: dict[bytes, float]
 
     def find(self, words: list[bytes]) -> dict[str, float]:
         """The best match of every licence in a text, as the share of its words in place."""
-        known = self.postings.keys() & set(words)
-        rarest = set(sorted(known, key=lambda w: (-self.rarity[w], w))[:RAREST])
         votes: Counter = Counter()
-        if rarest:
+        if not self.postings.keys().isdisjoint(words):
             for place, word in enumerate(words):
-                if word in rarest:
+                if word in self.postings:
                     votes.update((template, place - at) for template, at in self.postings[word])
         found: dict[str, float] = {}
         for (template, start), count in votes.items():
             label, text, keys = self.templates[template]
-            if count < min(2, len(rarest)) or (start < 0 and -start > (1 - MATCH) * len(text)):
+            if count < min(2, len(text)):
                 continue
             here = words[max(0, start) : start + len(text)]
             share = sum(a == b for a, b in zip(here, text[max(0, -start) :])) / len(text)
@@ -104,26 +100,25 @@ class LicenseIndex:
 
 
 def build_index(docs: DataFrame, templates: list[tuple[str, str, list[str]]] = TEMPLATES) -> LicenseIndex:
-    """Index the templates, with word rarities counted over all of ``docs(text)``."""
+    """Index the templates, with the rarity of their words counted over all of ``docs(text)``."""
     split = [(label, text.encode().split(), [key.encode().split() for key in keys]) for label, text, keys in templates]
-    postings = defaultdict(list)
-    for number, (_, text, _) in enumerate(split):
-        for at, word in enumerate(text):
-            postings[word].append((number, at))
-    vocabulary = frozenset(postings)
+    vocabulary = frozenset(word for _, text, _ in split for word in text)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, rows = Counter(), 0
+        seen = Counter()
         for batch in slices(batches):
             for text in texts(batch):
                 seen.update(vocabulary.intersection(WORD.findall(text)))
-                rows += 1
-        yield pa.record_batch([pa.array([*seen, b""], pa.binary()), pa.array([*seen.values(), rows], pa.int64())], names=["word", "n"])
+        yield pa.record_batch([pa.array([*seen], pa.binary()), pa.array([*seen.values()], pa.int64())], names=["word", "n"])
 
     rows = id_and_text(docs).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
     counts = {bytes(row.word): row.n for row in rows}
-    rarity = {word: float(np.log((1 + counts.get(b"", 0)) / (1 + counts.get(word, 0)))) for word in vocabulary}
-    return LicenseIndex(split, dict(postings), rarity)
+    postings = defaultdict(list)
+    for number, (_, text, _) in enumerate(split):
+        missing = sum(k / len(text) >= MATCH for k in range(len(text)))  # words that a match may lack
+        for at in sorted(range(len(text)), key=lambda at: counts.get(text[at], 0))[: missing + 2]:
+            postings[text[at]].append((number, at))
+    return LicenseIndex(split, dict(postings))
 
 
 def scan_licenses(docs: DataFrame, index: LicenseIndex, phrases: dict[str, str] = PHRASES) -> DataFrame:
