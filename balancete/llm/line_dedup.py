@@ -137,7 +137,10 @@ def _holds(bitmap: np.ndarray, marks: np.ndarray) -> np.ndarray:
 
 
 def _candidate_rows(width: int, shared):
-    """Per text what may be repeated: hashes of spans or runs, with their first words and the words after them."""
+    """Per text what may be repeated: hashes of spans or runs, with their places.
+
+    A place is the first word times ``width``, plus the runs that follow the first one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, varied = (_whole_bitmap(parts) for parts in shared.value)
@@ -155,13 +158,12 @@ def _candidate_rows(width: int, shared):
                 offsets = pa.array(np.append(begin, len(text)).astype(np.int32))
                 columns = [
                     np.concatenate((found.hash[whole], found.runs[runs])).view(np.int64),
-                    np.concatenate((found.start[whole], starts)).astype(np.int32),
-                    np.concatenate(((found.start + found.size + width - 1)[whole], starts + width)).astype(np.int32),
+                    np.concatenate(((found.start * width + found.size - 1)[whole], starts * width)),
                 ]
                 yield pa.record_batch(
                     [batch.column("doc").take(pa.array(text[begin])),
                      *(pa.ListArray.from_arrays(offsets, pa.array(column[order])) for column in columns)],
-                    names=["doc", "hash", "start", "end"],
+                    names=["doc", "hash", "place"],
                 )
 
     return run
@@ -177,20 +179,24 @@ def _without(text: bytes, places: np.ndarray, starts: np.ndarray, ends: np.ndarr
     return b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        starts, ends = batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)
-        rows = np.flatnonzero(starts.is_valid().to_numpy(zero_copy_only=False)).tolist()
-        cut = np.zeros(batch.num_rows, bool)
-        cut[rows] = True
-        if rows:
-            texts = batch.column("text").to_pylist()
-            some = [texts[row].encode() for row in rows]
-            places = (at[a:b] for _, at, first in placed_words(some) for a, b in zip(first[:-1], first[1:]))
-            for row, text, at in zip(rows, some, places):
-                texts[row] = _without(text, at, starts[row].values.to_numpy(), ends[row].values.to_numpy()).decode()
-            batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-        yield pa.record_batch([*batch.columns[:-2], pa.array(cut)], names=[*batch.schema.names[:-2], "cut"])
+def _cut(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            runs = batch.column(batch.num_columns - 1)
+            rows = np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)).tolist()
+            cut = np.zeros(batch.num_rows, bool)
+            cut[rows] = True
+            if rows:
+                texts = batch.column("text").to_pylist()
+                some = [texts[row].encode() for row in rows]
+                places = (at[a:b] for _, at, first in placed_words(some) for a, b in zip(first[:-1], first[1:]))
+                for row, text, at in zip(rows, some, places):
+                    starts, more = np.divmod(runs[row].values.to_numpy(), width)
+                    texts[row] = _without(text, at, starts, starts + more + width).decode()
+                batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+            yield batch.set_column(batch.num_columns - 1, "cut", pa.array(cut))
+
+    return run
 
 
 def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -213,17 +219,15 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast([{row.part: bytes(row[name]) for row in bits} for name in ("repeated", "varied")])
 
     # Stored, since both the first places and the later ones are read from it.
-    found = rows.mapInArrow(
-        _candidate_rows(min_words, shared), f"doc {kind}, hash array<long>, start array<int>, end array<int>"
-    ).checkpoint()
-    found = found.select("doc", F.inline(F.arrays_zip("hash", "start", "end")))
-    first = found.groupBy("hash").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = found.join(first.drop("n"), "hash").where(F.struct("doc", "start") > F.col("first"))
-    # As parts of a struct, NULL ids are equal.
-    later = later.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    found = rows.mapInArrow(_candidate_rows(min_words, shared), f"doc {kind}, hash array<long>, place array<long>").checkpoint()
+    found = found.select("doc.doc_id", "doc.key", F.inline(F.arrays_zip("hash", "place")))
+    place = F.struct("doc_id", "key", "place")
+    first = found.groupBy("hash").agg(F.min(place).alias("first"))
+    later = found.join(first, "hash").where(place > F.col("first"))
+    later = later.groupBy("doc_id", "key").agg(F.collect_list("place").alias("_runs"))
+    later = later.select(F.struct("doc_id", "key").alias("_doc"), "_runs")
 
-    joined = docs.join(later, doc == later["_doc"], "left").select(
-        *(docs[c] for c in docs.columns), later["runs.start"].alias("_start"), later["runs.end"].alias("_end")
-    )
+    # As parts of a struct, NULL ids are equal.
+    joined = docs.join(later, doc == later["_doc"], "left").select(*(docs[c] for c in docs.columns), later["_runs"])
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    return joined.mapInArrow(_cut, ", ".join([*fields, "cut boolean"]))
+    return joined.mapInArrow(_cut(min_words), ", ".join([*fields, "cut boolean"]))
