@@ -17,6 +17,7 @@ _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uin
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _PLACE = _random.integers(1, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ODD = np.uint64(0xD6E8FEB86659FD93)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -98,6 +99,27 @@ def placed_words(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, n
             yield hashes, starts - np.repeat(begin[:-1], np.diff(first)), first
 
 
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every run of ``width`` words."""
+    size = 1
+    while 2 * size <= width:
+        hashes = mix(hashes[:-size] * _ODD + hashes[size:])
+        size *= 2
+    rest = width - size
+    return mix(hashes[:-rest] * _ODD + hashes[rest:]) if rest else hashes
+
+
+def least_places(marks: np.ndarray, width: int) -> np.ndarray:
+    """The place of the least of every ``width`` neighbouring marks, the first one if several are equal."""
+    at, size = np.arange(len(marks)), 1
+    while size < width:
+        step = min(size, width - size)
+        left, right = at[:-step], at[step:]
+        at = np.where(marks[right] < marks[left], right, left)
+        size += step
+    return at
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values.sort()
     return values if len(values) < 2 else values[np.concatenate(([True], values[1:] != values[:-1]))]

@@ -23,34 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.llm.batches import slices
-from balancete.llm.hashing import mix, placed_words
+from balancete.llm.hashing import least_places, mix, placed_words, run_hashes
 
 MIN_WORDS = 20
 BITS = 28  # of a mark's 32 bits, those that choose its place in the bitmaps
 PART_BITS = 8  # the first of them choose the part of the bitmaps
 HELD = 1 << 21  # marks that a task holds before it passes them on
-_ODD = np.uint64(0xD6E8FEB86659FD93)
-
-
-def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The hash of every run of ``width`` words."""
-    size = 1
-    while 2 * size <= width:
-        hashes = mix(hashes[:-size] * _ODD + hashes[size:])
-        size *= 2
-    rest = width - size
-    return mix(hashes[:-rest] * _ODD + hashes[rest:]) if rest else hashes
-
-
-def least_places(marks: np.ndarray, width: int) -> np.ndarray:
-    """The place of the least of every ``width`` neighbouring marks, the first one if several are equal."""
-    at, size = np.arange(len(marks)), 1
-    while size < width:
-        step = min(size, width - size)
-        left, right = at[:-step], at[step:]
-        at = np.where(marks[right] < marks[left], right, left)
-        size += step
-    return at
 
 
 @dataclass

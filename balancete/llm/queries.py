@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from balancete.llm import (
     byte_bpe,
+    collocations,
     credentials,
     decontamination,
     language_id,
@@ -16,6 +17,7 @@ from balancete.llm import (
     line_frequency,
     quality_ranking,
     shingle_join,
+    substring_dedup,
 )
 from balancete.llm.columns import remainder, text_key
 
@@ -116,3 +118,14 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
     )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return collocations.find_collocations(_table(spark, root, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Per document how many words stand in repeated passages, and a digest of the others."""
+    cut = substring_dedup.remove_repeated_windows(_table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
