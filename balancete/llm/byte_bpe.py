@@ -42,7 +42,7 @@ WITH RECURSIVE state(step, word, pos, token, next_pos, next_token) AS (
     (WITH best AS MATERIALIZED (
         -- Rank, position and following position in one number, so that the least one is the leftmost pair.
         SELECT s.word, min((m.merged << 32) + (s.pos << 16) + s.next_pos) AS pair
-        FROM state s JOIN merges m ON m.pair = s.token * 65536 + s.next_token GROUP BY s.word
+        FROM state s JOIN merges m ON m.pair = (s.token << 24) + s.next_token GROUP BY s.word
     ), cut AS MATERIALIZED (
         SELECT b.word, b.pair >> 32 AS merged, (b.pair >> 16) & 65535 AS pos, b.pair & 65535 AS gone, s.next_pos, s.next_token
         FROM state s JOIN best b ON s.word = b.word WHERE s.pos = b.pair & 65535
@@ -58,16 +58,17 @@ FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING
 GROUP BY word
 """
 
-# The same for long words: neighbours are found by sorting, and many contractions are made in a step.
+# The same for long words: neighbours are found by sorting, and many contractions are made in a step.  Only the last
+# state of each position is kept, without a token once it belongs to the one before, so memory doesn't grow with the steps.
 _ENCODE_LONG = """
-WITH RECURSIVE state(step, word, pos, token) AS (
-    SELECT 0, word, pos, token FROM bytes
+WITH RECURSIVE state(word, pos, token) USING KEY (word, pos) AS (
+    SELECT word, pos, token FROM bytes
   UNION ALL
     (WITH paired AS (
-        SELECT *, lead(token) OVER (PARTITION BY word ORDER BY pos) AS following FROM state
+        SELECT *, lead(token) OVER (PARTITION BY word ORDER BY pos) AS following FROM state WHERE token IS NOT NULL
     ), ranked AS (
         SELECT p.*, m.merged, m.alone, min(m.merged) OVER (PARTITION BY p.word) AS least
-        FROM paired p LEFT JOIN merges m ON m.pair = p.token * 65536 + p.following
+        FROM paired p LEFT JOIN merges m ON m.pair = (p.token << 24) + p.following
     ), met AS (
         SELECT *, coalesce(merged = least, false) AS meets,
             row_number() OVER (PARTITION BY word ORDER BY pos) AS place
@@ -81,11 +82,9 @@ WITH RECURSIVE state(step, word, pos, token) AS (
     ), moved AS (
         SELECT *, coalesce(lag(contracts) OVER (PARTITION BY word ORDER BY pos), false) AS gone FROM chosen
     )
-    SELECT step + 1, word, pos, CASE WHEN contracts THEN merged ELSE token END FROM moved WHERE NOT gone)
+    SELECT word, pos, CASE WHEN contracts THEN merged WHEN NOT gone THEN token END FROM moved)
 )
-SELECT word, list(token ORDER BY pos) AS ids
-FROM (SELECT *, max(step) OVER (PARTITION BY word) AS last FROM state) WHERE step = last
-GROUP BY word
+SELECT word, list(token ORDER BY pos) AS ids FROM state WHERE token IS NOT NULL GROUP BY word
 """
 
 _DECODE = """
@@ -111,7 +110,7 @@ def merge_table(ranks: dict[bytes, int]) -> pa.Table:
         for cut in range(1, len(token)):
             left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
             if left is not None and right is not None:
-                pairs.append(left * 65536 + right)
+                pairs.append((left << 24) + right)
                 merged.append(rank)
                 early.update(part for part in (left, right) if part > rank)
     return pa.table({"pair": pa.array(pairs, pa.int64()), "merged": pa.array(merged, pa.int64()),
@@ -127,6 +126,9 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], merges: pa.Table | None = None):
         self.ranks, self.known = ranks, {}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        codes = np.frombuffer(b"\0".join(ranks), np.uint8).astype(np.int64)
+        self.joins = np.zeros(1 << 16, bool)  # pairs of bytes that stand together in a token
+        self.joins[(codes[:-1] << 8) + codes[1:]] = True
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         self.db.register("merge_rows", merge_table(ranks) if merges is None else merges)
         self.db.execute("CREATE TABLE merges AS FROM merge_rows")
@@ -135,24 +137,36 @@ class Codec:
         self.db.register("token_rows", rows)
         self.db.execute("CREATE TABLE tokens AS FROM token_rows")
 
+    def _split(self, data: bytes) -> list[bytes]:
+        """Cut a long word between bytes that stand together in no token, since no merge joins them."""
+        if len(data) <= LONG:
+            return [data]
+        codes = np.frombuffer(data, np.uint8).astype(np.int64)
+        cuts = [0, *(np.flatnonzero(~self.joins[(codes[:-1] << 8) + codes[1:]]) + 1).tolist(), len(data)]
+        return [data[begin:end] for begin, end in zip(cuts[:-1], cuts[1:])]
+
     def _learn(self, words: list[str]) -> None:
         """Encode words not seen before; those that are tokens need no merge."""
-        rest = []
+        rest = {}
         for word in words:
             data = word.encode()
             rank = self.ranks.get(data)
             if rank is None:
-                rest.append((word, data))
+                rest[word] = self._split(data)
             else:
                 self.known[word] = np.array([rank], np.uint32).tobytes()
-        for query, some in ((_ENCODE, [x for x in rest if len(x[1]) <= LONG]), (_ENCODE_LONG, [x for x in rest if len(x[1]) > LONG])):
+        distinct = sorted({piece for pieces in rest.values() for piece in pieces})
+        ids = {}
+        for query, some in ((_ENCODE, [x for x in distinct if len(x) <= LONG]), (_ENCODE_LONG, [x for x in distinct if len(x) > LONG])):
             for part in _parts(some):
-                self._run(query, part)
+                ids.update(self._run(query, part))
+        for word, pieces in rest.items():
+            self.known[word] = b"".join(map(ids.__getitem__, pieces))
 
-    def _run(self, query: str, part: list[tuple[str, bytes]]) -> None:
-        sizes = np.array([len(data) for _, data in part])
+    def _run(self, query: str, part: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        sizes = np.array([len(data) for data in part])
         ends = np.cumsum(sizes)
-        tokens = self.bytes[np.frombuffer(b"".join(data for _, data in part), np.uint8)]
+        tokens = self.bytes[np.frombuffer(b"".join(part), np.uint8)]
         pos = np.arange(len(tokens)) - np.repeat(ends - sizes, sizes)
         last = np.zeros(len(tokens), bool)
         last[ends - 1] = True
@@ -164,7 +178,7 @@ class Codec:
         ids = found.column("ids").combine_chunks()
         flat, places = ids.flatten().to_numpy().astype("<u4").tobytes(), (ids.offsets.to_numpy() * 4).tolist()
         for row, word in enumerate(found.column("word").to_pylist()):
-            self.known[part[word][0]] = flat[places[row] : places[row + 1]]
+            yield part[word], flat[places[row] : places[row + 1]]
 
     def _encode_piece(self, texts: list[str]) -> list[bytes]:
         split = [SPLIT.findall(text) for text in texts]
@@ -227,12 +241,12 @@ def _pieces(text: str) -> Iterator[str]:
         start = end
 
 
-def _parts(words: list[tuple[str, bytes]], most: int = 1 << 20) -> Iterator[list[tuple[str, bytes]]]:
+def _parts(words: list[bytes], most: int = 1 << 20) -> Iterator[list[bytes]]:
     """Cut a list of words so that each part has about ``most`` bytes."""
     part, size = [], 0
     for word in words:
         part.append(word)
-        size += len(word[1])
+        size += len(word)
         if size >= most:
             yield part
             part, size = [], 0
