@@ -1,7 +1,7 @@
 """Find credentials in texts and tell live ones from examples by who uses them.
 
 Every candidate's hash is counted over the whole corpus by distinct
-repositories and owners.  A value that several owners publish is an example
+repositories and owners, where all copies of a text count as its first document.  A value that several owners publish is an example
 copied from documentation; one that a single owner has looks live.
 """
 
@@ -60,6 +60,7 @@ def find_credentials(
     repositories.  The kind ``bare`` holds values in no known form; it is kept
     only where it is live and touches no other match.  NULL texts hold
     nothing, a NULL owner is one owner, and rows repeated in full count once.
+    A copied text counts for the repository and owner of its least ``doc_id``.
     """
     texts = docs.select(
         "doc_id", text_key(F.col("text")).alias("text_key"), F.col("text"),
@@ -71,7 +72,9 @@ def find_credentials(
         found = rows if found is None else found.union(rows)
     found = found.withColumn("value_hash", F.xxhash64("value")).drop("value").checkpoint()
     name = F.coalesce(F.col("owner"), F.lit("\0"))
-    uses = found.select("value_hash", name.alias("owner"), F.coalesce("repository", F.lit("\0")).alias("repository")).distinct()
+    # Copies of a text are no further use of what it holds: only its first document counts.
+    first = F.min(F.struct("doc_id", name.alias("owner"), F.coalesce("repository", F.lit("\0")).alias("repository"))).alias("first")
+    uses = found.groupBy("value_hash", "text_key").agg(first).select("value_hash", "first.owner", "first.repository").distinct()
     uses = uses.groupBy("value_hash", "owner").agg(F.count("*").alias("repositories"))
     uses = uses.groupBy("value_hash").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
     rows = found.join(uses, "value_hash").withColumn(
