@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--ledger")
     load.add_argument("--quarantine")
     load.add_argument("--amount-format", choices=["auto", "br", "plain"], default="auto")
-    load.add_argument("--date-order", choices=["monthfirst", "dayfirst", "auto"], default="monthfirst")
+    load.add_argument("--date-order", choices=["monthfirst", "dayfirst", "auto"], default="auto")
     stage = sub.add_parser("stage", help="stage valid entry-form requests as pending entries")
     save = sub.add_parser("save", help="commit pending entries, export the ledger, rebuild balances")
     save.add_argument("--export")

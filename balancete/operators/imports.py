@@ -93,7 +93,7 @@ def parse_amount(text, amount_format) -> F.Column:
     return F.when(amount_format == F.lit(BR), parse_br_amount(text)).otherwise(parse_plain_amount(text))
 
 
-def typed_lines(lines: DataFrame, formats: DataFrame, dayfirst: bool | str = False) -> DataFrame:
+def typed_lines(lines: DataFrame, formats: DataFrame, dayfirst: bool | str = "auto") -> DataFrame:
     """Lines with typed fields, their delivery's amount format and any date problem.
 
     ``dayfirst`` is a fixed slash-date order, or ``'auto'`` to take each
@@ -133,7 +133,7 @@ def delivery_formats(rows: DataFrame, amount_format: str = "auto") -> DataFrame:
     return rows.select(*DELIVERY).distinct().withColumn("amount_format", F.lit(amount_format))
 
 
-def parsed_latest(rows: DataFrame, dayfirst: bool | str = False, amount_format: str = "auto") -> DataFrame:
+def parsed_latest(rows: DataFrame, dayfirst: bool | str = "auto", amount_format: str = "auto") -> DataFrame:
     """Typed lines of the latest deliveries; the format is decided over each whole delivery.
 
     A given ``amount_format`` ('br' or 'plain') skips the profiling pass;

@@ -78,11 +78,12 @@ def next_entry_id(ledger: DataFrame) -> DataFrame:
     return ledger.agg(F.coalesce(F.max("entry_id") + 1, F.lit(0)).cast("bigint").alias("_start"))
 
 
-def staged_rows(ledger: DataFrame, requests: DataFrame, h: DataFrame) -> DataFrame:
+def staged_rows(ledger: DataFrame, requests: DataFrame, h: DataFrame, *more: str) -> DataFrame:
     """Valid requests as new pending ledger rows with ids continuing the ledger's.
 
     Ids are consecutive in (submitted_at, request_id) order from the ledger's
-    largest id + 1.  ``created_at`` is the submission time.
+    largest id + 1.  ``created_at`` is the submission time; ``more`` names
+    columns of the requests to keep.
     """
     slice_ = F.floor(F.unix_micros(F.col("submitted_at")) / F.lit(SUBMISSION_SLICE_MICROS))
     numbered = dense_number(
@@ -103,6 +104,17 @@ def staged_rows(ledger: DataFrame, requests: DataFrame, h: DataFrame) -> DataFra
         "cost_center",
         round_to_cents(F.col("amount")).alias("amount"),
         F.col("submitted_at").alias("created_at"),
+        *more,
+    )
+
+
+def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``entry_id, change, old_status, new_status`` of the entries that appeared, went or changed their status."""
+    state = lambda ledger, name: ledger.select("entry_id", F.struct("status").alias(name))
+    both = state(before, "old").join(state(after, "new"), "entry_id", "full")
+    change = F.when(F.col("old").isNull(), F.lit("added")).when(F.col("new").isNull(), F.lit("removed")).otherwise(F.lit("changed"))
+    return both.where("not old <=> new").select(
+        "entry_id", change.alias("change"), F.col("old.status").alias("old_status"), F.col("new.status").alias("new_status")
     )
 
 

@@ -16,14 +16,15 @@ from balancete.functions import parse_br_amount, parse_entry_date, parse_plain_a
 from balancete.operators import imports as imp
 from balancete.operators.numbering import dense_number
 from balancete.plans import statement as stmt
-from balancete.plans.maintenance import save_ledger
+from balancete.plans.maintenance import ledger_parts, read_ledger, save_ledger, stage_entries
 from balancete.schema import COMMITTED, MAX_DEPTH
-from balancete.sources.csv_files import read_ledger_csv
+from balancete.sources.csv_files import read_ledger_csv, write_ledger_csv
 from balancete.session import work_path
 from balancete.sources import hierarchy as hsrc
 from balancete.sources import ledger as lsrc
 from balancete.sources import tables
 from balancete.sources.store import save_version, write_new_table
+from balancete.sources.versions import REQUESTS
 
 LEDGER_OUTPUT = [
     "file_name", "line_no", "entry_id", "status", "entry_date", "hierarchy_key",
@@ -45,13 +46,13 @@ def load_ledger(
     ledger_path: str | None = None,
     quarantine_path: str | None = None,
     amount_format: str = "auto",
-    dayfirst: bool | str = False,
+    dayfirst: bool | str = "auto",
 ) -> DataFrame:
     """Load the delivered lines into a typed ledger table; returns the stored ledger.
 
     ``amount_format`` is ``'auto'`` (decided per delivery), ``'br'`` or
-    ``'plain'``; ``dayfirst`` reads slash dates day first, or with ``'auto'``
-    in each delivery's own order (see ``date_order_profile``).  Both paths default
+    ``'plain'``.  Slash dates are read in each delivery's own order (see
+    ``date_order_profile``), or all day first or month first by ``dayfirst``.  Both paths default
     to fresh folders and are refused if they exist.
 
     The typed lines are stored first so that the ledger and its quarantine are
@@ -116,7 +117,7 @@ def load_ledger_files(
     spark: SparkSession,
     path: str | list[str],
     amount_format: str = "auto",
-    dayfirst: bool | str = False,
+    dayfirst: bool | str = "auto",
     multi_line: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """(typed saved ledger, quarantined lines) straight from ledger CSV files.
@@ -144,22 +145,60 @@ def import_ledger_files(
     root: str,
     path: str | list[str],
     amount_format: str = "auto",
-    dayfirst: bool | str = False,
+    dayfirst: bool | str = "auto",
     multi_line: bool = True,
+    continues: str | None = None,
+    ledger_out: str | None = None,
 ) -> DataFrame:
     """Load ledger CSV files and store them as the newest ledger version of ``root``.
 
-    Lines without a valid date are stored beside it as a quarantine table.
+    Files hold no request ids.  If they were exported from a stored version,
+    ``continues`` names it, and requests that it had taken in aren't staged again.
+    Lines without a valid date are stored beside the ledger as a quarantine table.
     ``multi_line=False`` lets Spark split large files that have no line breaks
     inside fields.  Returns the stored ledger.
     """
     ledger, rejected = load_ledger_files(spark, path, amount_format, dayfirst, multi_line)
     save_version(rejected, "ledger_quarantine")
-    return lsrc.to_stored_names(save_ledger(spark, ledger.withColumn("created_at", F.current_timestamp()), root))
+    taken = [part for part in ledger_parts(spark, root, continues) if part.kind == REQUESTS]
+    ledger = ledger.withColumn("created_at", F.current_timestamp())
+    return lsrc.to_stored_names(save_ledger(spark, root, taken, ledger, path=ledger_out)[0])
+
+
+def _reload(spark: SparkSession, root: str, version: str, ledger_out: str | None = None) -> DataFrame:
+    """Export a stored version as CSV and load the files into a new one, without what CSV can't keep."""
+    export = write_ledger_csv(read_ledger(spark, root, version), work_path(spark, "ledger_export"))
+    return import_ledger_files(spark, root, export, "plain", False, continues=version, ledger_out=ledger_out)
+
+
+def _entries(ledger: DataFrame) -> DataFrame:
+    return lsrc.conform_columns(ledger).select(
+        "status", "entry_date", "hierarchy_key", "account_code", "account_desc", "cost_center", "amount"
+    )
+
+
+def save_and_reload_csv(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
+    """Save the whole ledger as CSV files and start a new stored ledger from them.
+
+    Every entry comes back as saved and with a new id; empty text comes back as NULL.
+    """
+    version = work_path(spark, "saved_ledger")
+    save_ledger(spark, root, ledger_parts(spark, root, ledger_path), path=version)
+    return _entries(_reload(spark, root, version))
+
+
+def restart_from_csv(spark: SparkSession, root: str, stopped_at: str = "2025-01-01 00:00:00+00:00") -> DataFrame:
+    """Stage the requests received before ``stopped_at``, restart from the ledger's CSV files and submit all again.
+
+    Requests that the ledger took in before the restart are skipped, so none is added twice.
+    """
+    first, loaded = work_path(spark, "saved_ledger"), work_path(spark, "loaded_ledger")
+    stage_entries(spark, root, ledger_out=first, received_before=stopped_at)
+    _reload(spark, root, first, loaded)
+    return _entries(stage_entries(spark, root, ledger_path=loaded))
 
 
 def statement_from_csv(spark: SparkSession, root: str) -> DataFrame:
     """Depth-4 statement from the raw export read as the statement page reads it."""
     h = hsrc.read_hierarchy(spark, tables.table_path(root, tables.HIERARCHY))
     return stmt.income_statement(h, imp.csv_statement_ledger(_rows(spark, root)), MAX_DEPTH)
-

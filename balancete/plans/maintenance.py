@@ -3,8 +3,8 @@
 Each job reads the stored tables of a folder (or, with ``ledger_path``, a
 ledger version an earlier job stored, so jobs chain), applies the change,
 stores the new ledger as a new table version (``ledger_out`` or a fresh
-folder; nothing is overwritten) and returns the stored rows in stored column
-names.  Jobs that change saved
+folder; nothing is overwritten) and returns its rows in stored column names.  A version
+shares the unchanged folders of the one before (see ``balancete.sources.versions``).  Jobs that change saved
 entries also store a new balance table for the reports (at ``balances_out``,
 or a fresh folder): rebuilt from the new ledger, or, given the path of the
 previous balance table, updated from the changed entries alone.
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from balancete.operators import balances as bal
 from balancete.operators import ledger as led
-from balancete.operators.requests import valid_requests
 from balancete.functions import round_to_cents
+from balancete.operators.requests import valid_requests
 from balancete.plans import statement as stmt
 from balancete.plans.entry_form import statement_form_requests
 from balancete.schema import COMMITTED, MAX_DEPTH, PENDING
@@ -30,10 +30,23 @@ from balancete.sources import hierarchy as hsrc
 from balancete.sources import ledger as lsrc
 from balancete.sources import tables
 from balancete.sources.csv_files import write_ledger_csv
-from balancete.sources.store import latest_version_path, path_exists, save_version
-
-# Subfolder of a ledger version with the ids of its staged requests.
-STAGED_REQUESTS = "_staged_requests"
+from balancete.sources.store import latest_version_path, save_version, write_new_table
+from balancete.sources.versions import (
+    ENTRIES,
+    LIST,
+    REMOVED,
+    REQUESTS,
+    Part,
+    narrowed,
+    new_requests,
+    read_entries,
+    read_parts,
+    used_ids,
+    write_parts,
+)
+
+NOT_STAGED = f"not status <=> '{PENDING}'"
+SAVED = f"status = '{COMMITTED}'"
 
 
 def _ledger_name(root: str) -> str:
@@ -41,62 +54,46 @@ def _ledger_name(root: str) -> str:
     return f"ledger-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def ledger_version(spark: SparkSession, root: str, ledger_path: str | None) -> str | None:
-    """The folder that ``ledger_path`` names; ``'latest'`` is the newest version stored for ``root``."""
-    if ledger_path != "latest":
-        return ledger_path
-    latest = latest_version_path(spark, _ledger_name(root))
-    if latest is None:
-        raise FileNotFoundError(f"no stored ledger version of {root} yet")
-    return latest
-
-
-def read_ledger(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
-    """The ledger a job starts from: ``root``'s ledger_book, or a stored version.
+def ledger_parts(spark: SparkSession, root: str, ledger_path: str | None = None) -> list[Part]:
+    """The folders of the ledger a job starts from: ``root``'s ledger_book, or a stored version.
 
     ``ledger_path`` is a version folder written by an earlier job, or
     ``'latest'`` for the newest one of ``root``, so jobs can be chained (stage,
     then save).
     """
-    version = ledger_version(spark, root, ledger_path)
-    if version:
-        return lsrc.conform_columns(lsrc.to_stored_names(spark.read.parquet(version)))
-    return tables.read_ledger(spark, root)
+    if ledger_path == "latest":
+        ledger_path = latest_version_path(spark, _ledger_name(root), f"{LIST}/_SUCCESS")
+        if ledger_path is None:
+            raise FileNotFoundError(f"no stored ledger version of {root} yet")
+    return read_parts(spark, ledger_path) if ledger_path else [Part(ENTRIES, tables.table_path(root, tables.LEDGER))]
 
 
-def _staged_before(spark: SparkSession, version: str | None) -> DataFrame | None:
-    """Ids of the requests that a stored version already holds, saved, deleted or discarded since or not."""
-    path = f"{version}/{STAGED_REQUESTS}"
-    return spark.read.parquet(path) if version and path_exists(spark, path) else None
+def read_ledger(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
+    """The entries of ``root``'s ledger_book, or of a stored version (see :func:`ledger_parts`)."""
+    return read_entries(spark, ledger_parts(spark, root, ledger_path))
 
 
 def save_ledger(
     spark: SparkSession,
-    ledger: DataFrame,
     root: str,
-    start: str | None = None,
+    kept: list[Part],
+    entries: DataFrame | None = None,
+    removed: DataFrame | None = None,
     path: str | None = None,
-    staged: DataFrame | None = None,
-) -> DataFrame:
-    """Store a working-name ledger as a new version; returns the stored rows (working names).
+) -> tuple[DataFrame, str]:
+    """Store a new version: the folders ``kept``, then ``removed`` ids, then new ``entries`` (working names).
 
-    The version also keeps the ids of all requests staged so far: those of the
-    version it ``start``-ed from and the new ``staged`` ones.  They lie in a
-    subfolder that readers of the ledger skip.
+    Entries may have a ``request_id``; the version then knows these requests.
+    Returns the version's entries (working names) and its folder.
     """
-    path = path or work_path(spark, _ledger_name(root))
-    stored = save_version(lsrc.to_stored_names(ledger), "ledger", path)
-    before = _staged_before(spark, start)
-    ids = [df.select("request_id") for df in (before, staged) if df is not None]
-    if ids:
-        reduce(DataFrame.union, ids).write.parquet(f"{path}/{STAGED_REQUESTS}")
-    return lsrc.conform_columns(lsrc.to_stored_names(stored))
-
-
-def _new_requests(spark: SparkSession, requests: DataFrame, start: str | None) -> DataFrame:
-    """The requests that the version a job starts from doesn't hold yet."""
-    before = _staged_before(spark, start)
-    return requests if before is None else requests.join(before, "request_id", "left_anti")
+    path, parts = path or work_path(spark, _ledger_name(root)), list(kept)
+    if removed is not None:
+        parts.append(Part(REMOVED, write_new_table(removed.select("entry_id").distinct(), f"{path}/{REMOVED}")))
+    if entries is not None:
+        folder = write_new_table(lsrc.to_stored_names(entries), f"{path}/{ENTRIES}")
+        parts += [Part(ENTRIES, folder)] + ([Part(REQUESTS, folder)] if "request_id" in entries.columns else [])
+    write_parts(spark, path, parts)
+    return read_entries(spark, parts), path
 
 
 def rebuild_balances(ledger: DataFrame, path: str | None = None) -> DataFrame:
@@ -126,18 +123,33 @@ def _hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return hsrc.read_hierarchy(spark, tables.table_path(root, tables.HIERARCHY))
 
 
+def restore_version(spark: SparkSession, root: str, ledger_path: str, ledger_out: str | None = None) -> DataFrame:
+    """Make an earlier version the newest one again.  Only its list is written."""
+    return lsrc.to_stored_names(save_ledger(spark, root, ledger_parts(spark, root, ledger_path), path=ledger_out)[0])
+
+
+def _staged(spark: SparkSession, parts: list[Part], requests: DataFrame, h: DataFrame) -> DataFrame:
+    """Pending entries for the valid requests that the ledger hasn't taken in yet, with their ``request_id``."""
+    return led.staged_rows(used_ids(spark, parts), new_requests(spark, parts, requests), h, "request_id")
+
+
 def stage_entries(
-    spark: SparkSession, root: str, ledger_path: str | None = None, ledger_out: str | None = None
+    spark: SparkSession,
+    root: str,
+    ledger_path: str | None = None,
+    ledger_out: str | None = None,
+    received_before: str | None = None,
 ) -> DataFrame:
     """Append every valid request as a pending entry and store the new ledger version.
 
     Requests that the version started from already holds are not staged again.
+    ``received_before`` leaves those for later that arrived at this time (text with its zone) or after it.
     """
-    start = ledger_version(spark, root, ledger_path)
-    ledger = read_ledger(spark, root, start)
-    requests, h = _new_requests(spark, tables.read_requests(spark, root), start), _hierarchy(spark, root)
-    staged = led.stage_entries(ledger, requests, h)
-    return lsrc.to_stored_names(save_ledger(spark, staged, root, start, ledger_out, valid_requests(requests, h)))
+    parts, requests = ledger_parts(spark, root, ledger_path), tables.read_requests(spark, root)
+    if received_before:
+        requests = requests.where(F.col("received_at") < F.lit(received_before).cast("timestamp"))
+    staged = _staged(spark, parts, requests, _hierarchy(spark, root))
+    return lsrc.to_stored_names(save_ledger(spark, root, parts, staged, path=ledger_out)[0])
 
 
 def commit_pending(
@@ -153,11 +165,10 @@ def commit_pending(
     With ``balances_path`` (a balance table stored by an earlier job) the new
     balances add just the staged entries to it; otherwise they are rebuilt.
     """
-    start = ledger_version(spark, root, ledger_path)
-    ledger = read_ledger(spark, root, start)
-    saved = save_ledger(spark, led.commit_pending(ledger), root, start, ledger_out)
+    parts = ledger_parts(spark, root, ledger_path)
+    staged = read_entries(spark, parts).where(F.col("status") == PENDING)
+    saved, _ = save_ledger(spark, root, narrowed(parts, NOT_STAGED), led.commit_pending(staged), path=ledger_out)
     if balances_path:
-        staged = ledger.where(F.col("status") == PENDING)
         update_balances(spark, balances_path, staged, staged.limit(0), balances_out)
     else:
         rebuild_balances(saved, balances_out)
@@ -171,21 +182,19 @@ def post_entries(
     balances_out: str | None = None,
     ledger_path: str | None = None,
     ledger_out: str | None = None,
+    every_form: bool = False,
 ) -> DataFrame:
-    """Stage the statement-form requests and save them with everything already there.
+    """Stage the statement-form requests (or those of ``every_form``) and save them with everything already there.
 
     Afterwards every entry is saved.  With ``balances_path`` the new balances add the previously staged entries
     and the new ones to that stored table; otherwise they are rebuilt.
     """
-    start = ledger_version(spark, root, ledger_path)
-    ledger, h = read_ledger(spark, root, start), _hierarchy(spark, root)
-    requests = _new_requests(spark, statement_form_requests(tables.read_requests(spark, root)), start)
-    new_rows = led.staged_rows(ledger, requests, h)
-    everything = led.combine_ledgers(ledger, new_rows).withColumn("status", F.lit(COMMITTED))
-    posted = save_ledger(spark, everything, root, start, ledger_out, valid_requests(requests, h))
+    parts, requests = ledger_parts(spark, root, ledger_path), tables.read_requests(spark, root)
+    new = _staged(spark, parts, requests if every_form else statement_form_requests(requests), _hierarchy(spark, root))
+    unsaved = read_entries(spark, parts).where(~F.col("status").eqNullSafe(F.lit(COMMITTED)))
+    appeared = led.combine_ledgers(new, unsaved).withColumn("status", F.lit(COMMITTED))
+    posted, _ = save_ledger(spark, root, narrowed(parts, SAVED), appeared, path=ledger_out)
     if balances_path:
-        unsaved = ledger.where(~F.col("status").eqNullSafe(F.lit(COMMITTED)))
-        appeared = led.combine_ledgers(unsaved, new_rows).withColumn("status", F.lit(COMMITTED))
         update_balances(spark, balances_path, appeared, appeared.limit(0), balances_out)
     else:
         rebuild_balances(posted, balances_out)
@@ -195,10 +204,9 @@ def post_entries(
 def discard_pending(
     spark: SparkSession, root: str, ledger_path: str | None = None, ledger_out: str | None = None
 ) -> DataFrame:
-    """Drop every staged entry and store the new version."""
-    start = ledger_version(spark, root, ledger_path)
-    saved = led.discard_pending(read_ledger(spark, root, start))
-    return lsrc.to_stored_names(save_ledger(spark, saved, root, start, ledger_out))
+    """Drop every staged entry and store the new version, which needs no new data."""
+    kept = narrowed(ledger_parts(spark, root, ledger_path), SAVED)
+    return lsrc.to_stored_names(save_ledger(spark, root, kept, path=ledger_out)[0])
 
 
 def delete_entries(
@@ -209,17 +217,15 @@ def delete_entries(
     ledger_path: str | None = None,
     ledger_out: str | None = None,
 ) -> DataFrame:
-    """Delete the selected entries, saved or staged; store the rest and the new balances.
+    """Delete the selected entries, saved or staged; store the new version and the new balances.
 
     With ``balances_path`` the new balances subtract just the deleted saved
     entries from that stored table; otherwise they are rebuilt.
     """
-    start = ledger_version(spark, root, ledger_path)
-    ledger = read_ledger(spark, root, start)
-    deletions = tables.read_deletions(spark, root)
-    remaining = save_ledger(spark, led.delete_entries(ledger, deletions), root, start, ledger_out)
+    parts, deletions = ledger_parts(spark, root, ledger_path), tables.read_deletions(spark, root)
+    remaining, _ = save_ledger(spark, root, parts, removed=deletions, path=ledger_out)
     if balances_path:
-        removed = ledger.where(F.col("status") == COMMITTED).join(
+        removed = read_entries(spark, parts).where(F.col("status") == COMMITTED).join(
             deletions.select("entry_id").distinct(), on="entry_id", how="left_semi"
         )
         update_balances(spark, balances_path, removed.limit(0), removed, balances_out)
@@ -232,9 +238,8 @@ def delete_then_statement(
     spark: SparkSession, root: str, ledger_path: str | None = None, ledger_out: str | None = None
 ) -> DataFrame:
     """Delete the selected entries, store the remaining ledger, then report its depth-4 statement."""
-    start = ledger_version(spark, root, ledger_path)
-    left = led.delete_entries(read_ledger(spark, root, start), tables.read_deletions(spark, root))
-    remaining = save_ledger(spark, left, root, start, ledger_out)
+    parts = ledger_parts(spark, root, ledger_path)
+    remaining, _ = save_ledger(spark, root, parts, removed=tables.read_deletions(spark, root), path=ledger_out)
     return stmt.income_statement(_hierarchy(spark, root), remaining, MAX_DEPTH)
 
 
@@ -286,7 +291,42 @@ def save_and_refresh(
     The export is a ``;``-separated CSV folder with the source headers, written
     to a fresh folder.  Returns the stored balances.
     """
-    start = ledger_version(spark, root, ledger_path)
-    saved = save_ledger(spark, led.commit_pending(read_ledger(spark, root, start)), root, start, ledger_out)
+    parts = ledger_parts(spark, root, ledger_path)
+    staged = read_entries(spark, parts).where(F.col("status") == PENDING)
+    saved, _ = save_ledger(spark, root, narrowed(parts, NOT_STAGED), led.commit_pending(staged), path=ledger_out)
     write_ledger_csv(saved, export_path or work_path(spark, "ledger_export"))
     return rebuild_balances(saved)
+
+
+def close_ledger(spark: SparkSession, root: str, ledger_path: str | None = None, export_path: str | None = None) -> DataFrame:
+    """Close a period: drop unsaved entries, apply all deletions, post all requests, and report the depth-4 statement.
+
+    Each step stores a version that the next one starts from; the last one holds only saved entries, is exported
+    as CSV and gets its own balance table, from which the statement comes.  Closing the ``'latest'`` version again
+    changes nothing: requests are taken in once, and new entries never get an id that somebody asked to delete.
+    """
+    discarded, deleted, posted, balances = (work_path(spark, name) for name in (*[_ledger_name(root)] * 3, "balances"))
+    discard_pending(spark, root, ledger_path, discarded)
+    save_ledger(spark, root, read_parts(spark, discarded), removed=tables.read_deletions(spark, root), path=deleted)
+    post_entries(spark, root, balances_out=balances, ledger_path=deleted, ledger_out=posted, every_form=True)
+    write_ledger_csv(read_ledger(spark, root, posted), export_path or work_path(spark, "ledger_export"))
+    stored = spark.read.parquet(balances).select(*bal.PAIR, "balance")
+    return stmt.order_lines(stmt.statement_from_balances(_hierarchy(spark, root), stored, MAX_DEPTH))
+
+
+def ledger_history(spark: SparkSession, root: str) -> DataFrame:
+    """What staging, saving, deleting and then undoing the last two changes did to each entry of the ledger.
+
+    One row per version and entry that differs from the version before: ``change`` is ``added``, ``removed`` or
+    ``changed``, with the status before and after.
+    """
+    paths = [work_path(spark, _ledger_name(root)) for _ in range(4)]
+    stage_entries(spark, root, ledger_out=paths[0])
+    commit_pending(spark, root, ledger_path=paths[0], ledger_out=paths[1])
+    delete_entries(spark, root, ledger_path=paths[1], ledger_out=paths[2])
+    restore_version(spark, root, paths[0], paths[3])
+    changes = [
+        led.compare_versions(read_ledger(spark, root, before), read_ledger(spark, root, after)).select(F.lit(version).alias("version"), "*")
+        for version, (before, after) in enumerate(zip([None, *paths], paths), 1)
+    ]
+    return reduce(DataFrame.union, changes)

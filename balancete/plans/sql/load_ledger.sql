@@ -8,7 +8,10 @@ fmt AS (
     SELECT file_name, loaded_at,
            bool_or(NOT (trim(saldo_txt) IS NULL OR trim(saldo_txt) = ''
                         OR trim(saldo_txt) IN ('NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None', '<NA>', '#N/A'))
-                   AND NOT regexp_full_match(trim(saldo_txt), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')) AS is_br
+                   AND NOT regexp_full_match(trim(saldo_txt), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')) AS is_br,
+           -- Day first if some dates read only so, and none only month first.
+           count(*) FILTER (try_strptime(regexp_extract(trim(data_txt), '^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})( ([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$', 1), '%d/%m/%Y') IS NOT NULL AND try_strptime(regexp_extract(trim(data_txt), '^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})( ([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$', 1), '%m/%d/%Y') IS NULL) > 0
+           AND count(*) FILTER (try_strptime(regexp_extract(trim(data_txt), '^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})( ([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$', 1), '%m/%d/%Y') IS NOT NULL AND try_strptime(regexp_extract(trim(data_txt), '^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})( ([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$', 1), '%d/%m/%Y') IS NULL) = 0 AS dayfirst
     FROM ledger_csv_rows GROUP BY 1, 2
 ),
 typed AS (
@@ -17,7 +20,8 @@ typed AS (
              WHEN regexp_full_match(trim(l.data_txt), '([0-9]{4}-[0-9]{2}-[0-9]{2})( ([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
                THEN CAST(try_strptime(regexp_extract(trim(l.data_txt), '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d') AS DATE)
              WHEN regexp_full_match(trim(l.data_txt), '([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})( ([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
-               THEN CAST(try_strptime(regexp_extract(trim(l.data_txt), '^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})', 1), '%m/%d/%Y') AS DATE)
+               THEN CAST(CASE WHEN f.dayfirst THEN try_strptime(regexp_extract(trim(l.data_txt), '^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})', 1), '%d/%m/%Y')
+                         ELSE try_strptime(regexp_extract(trim(l.data_txt), '^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})', 1), '%m/%d/%Y') END AS DATE)
            END AS entry_date,
            CASE WHEN regexp_full_match(trim(l.sk_txt), '[+-]?[0-9]+(\.0)?')
                 THEN try_cast(regexp_extract(trim(l.sk_txt), '^([+-]?[0-9]+)', 1) AS BIGINT) END AS hierarchy_key,

@@ -45,11 +45,11 @@ def save_version(
     return spark.read.parquet(target)
 
 
-def latest_version_path(spark: SparkSession, name: str) -> str | None:
+def latest_version_path(spark: SparkSession, name: str, marker: str = "_SUCCESS") -> str | None:
     """The newest committed version folder of table ``name`` under the shared folder, if any.
 
     Version folders are named by UTC time stamp, so the greatest committed
-    name is the newest.
+    name is the newest.  ``marker`` is the file that a complete version has.
     """
     base = work_path(spark, name).rsplit("/", 1)[0]
     jvm = spark.sparkContext._jvm
@@ -60,6 +60,6 @@ def latest_version_path(spark: SparkSession, name: str) -> str | None:
     committed = [
         st.getPath().toString()
         for st in fs.listStatus(hbase)
-        if st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS"))
+        if st.isDirectory() and fs.exists(st.getPath().suffix(f"/{marker}"))
     ]
     return max(committed, key=lambda p: p.rsplit("/", 1)[-1]) if committed else None

@@ -99,7 +99,7 @@ def _latest(log: DataFrame, dayfirst: bool | str) -> DataFrame:
     )
 
 
-def current_ledger(spark: SparkSession, log_path: str, dayfirst: bool | str = False) -> DataFrame:
+def current_ledger(spark: SparkSession, log_path: str, dayfirst: bool | str = "auto") -> DataFrame:
     """The saved ledger the import log holds: latest deliveries, valid dates only.
 
     ``dayfirst`` is the slash-date order, or ``'auto'`` for each delivery's own.
@@ -118,7 +118,7 @@ def current_ledger(spark: SparkSession, log_path: str, dayfirst: bool | str = Fa
     )
 
 
-def current_quarantine(spark: SparkSession, log_path: str, dayfirst: bool | str = False) -> DataFrame:
+def current_quarantine(spark: SparkSession, log_path: str, dayfirst: bool | str = "auto") -> DataFrame:
     """Lines of the latest deliveries set aside for a missing or invalid date."""
     latest = _latest(spark.read.parquet(log_path), dayfirst)
     return latest.where(F.col("date_problem").isNotNull()).select(
@@ -131,7 +131,7 @@ def store_current_ledger(
     log_path: str,
     ledger_path: str | None = None,
     quarantine_path: str | None = None,
-    dayfirst: bool | str = False,
+    dayfirst: bool | str = "auto",
 ) -> DataFrame:
     """Store the ledger and quarantine the import log holds now as new table versions.
 

@@ -207,8 +207,8 @@ def test_jobs_chain_through_stored_versions(spark, sf_dir, tmp_path):
 
 
 def test_load_with_per_delivery_date_order(spark, sf_dir):
-    auto = ingest.load_ledger(spark, sf_dir, dayfirst="auto")
-    fixed = ingest.load_ledger(spark, sf_dir)
+    auto = ingest.load_ledger(spark, sf_dir)
+    fixed = ingest.load_ledger(spark, sf_dir, dayfirst=False)
     profile = ingest.date_order_profile(spark, sf_dir)
     dayfirst_files = {r.file_name for r in profile.where("date_order = 'dayfirst'").collect()}
     auto_rows = {(r.file_name, r.line_no): r.entry_date for r in auto.collect()}
