@@ -32,6 +32,7 @@ from balancete.sources import tables
 from balancete.sources.csv_files import write_ledger_csv
 from balancete.sources.store import latest_version_path, save_version, write_new_table
 from balancete.sources.versions import (
+    DELETED,
     ENTRIES,
     LIST,
     REMOVED,
@@ -79,16 +80,18 @@ def save_ledger(
     kept: list[Part],
     entries: DataFrame | None = None,
     removed: DataFrame | None = None,
+    deleted: DataFrame | None = None,
     path: str | None = None,
 ) -> tuple[DataFrame, str]:
-    """Store a new version: the folders ``kept``, then ``removed`` ids, then new ``entries`` (working names).
+    """Store a new version: the folders ``kept`` without the ids in ``removed`` or ``deleted``, then new ``entries`` (working names).
 
     Entries may have a ``request_id``; the version then knows these requests.
     Returns the version's entries (working names) and its folder.
     """
     path, parts = path or work_path(spark, _ledger_name(root)), list(kept)
-    if removed is not None:
-        parts.append(Part(REMOVED, write_new_table(removed.select("entry_id").distinct(), f"{path}/{REMOVED}")))
+    for kind, ids in ((REMOVED, removed), (DELETED, deleted)):
+        if ids is not None:
+            parts.append(Part(kind, write_new_table(ids.select("entry_id").distinct(), f"{path}/{kind}")))
     if entries is not None:
         folder = write_new_table(lsrc.to_stored_names(entries), f"{path}/{ENTRIES}")
         parts += [Part(ENTRIES, folder)] + ([Part(REQUESTS, folder)] if "request_id" in entries.columns else [])
@@ -223,7 +226,7 @@ def delete_entries(
     entries from that stored table; otherwise they are rebuilt.
     """
     parts, deletions = ledger_parts(spark, root, ledger_path), tables.read_deletions(spark, root)
-    remaining, _ = save_ledger(spark, root, parts, removed=deletions, path=ledger_out)
+    remaining, _ = save_ledger(spark, root, parts, deleted=deletions, path=ledger_out)
     if balances_path:
         removed = read_entries(spark, parts).where(F.col("status") == COMMITTED).join(
             deletions.select("entry_id").distinct(), on="entry_id", how="left_semi"
@@ -239,7 +242,7 @@ def delete_then_statement(
 ) -> DataFrame:
     """Delete the selected entries, store the remaining ledger, then report its depth-4 statement."""
     parts = ledger_parts(spark, root, ledger_path)
-    remaining, _ = save_ledger(spark, root, parts, removed=tables.read_deletions(spark, root), path=ledger_out)
+    remaining, _ = save_ledger(spark, root, parts, deleted=tables.read_deletions(spark, root), path=ledger_out)
     return stmt.income_statement(_hierarchy(spark, root), remaining, MAX_DEPTH)
 
 
@@ -307,7 +310,7 @@ def close_ledger(spark: SparkSession, root: str, ledger_path: str | None = None,
     """
     discarded, deleted, posted, balances = (work_path(spark, name) for name in (*[_ledger_name(root)] * 3, "balances"))
     discard_pending(spark, root, ledger_path, discarded)
-    save_ledger(spark, root, read_parts(spark, discarded), removed=tables.read_deletions(spark, root), path=deleted)
+    save_ledger(spark, root, read_parts(spark, discarded), deleted=tables.read_deletions(spark, root), path=deleted)
     post_entries(spark, root, balances_out=balances, ledger_path=deleted, ledger_out=posted, every_form=True)
     write_ledger_csv(read_ledger(spark, root, posted), export_path or work_path(spark, "ledger_export"))
     stored = spark.read.parquet(balances).select(*bal.PAIR, "balance")

@@ -7,6 +7,7 @@ A folder holds one Parquet table per name (``<folder>/<name>.parquet``):
 * ``ledger_csv_rows``  ledger CSV export lines as read, all text
 * ``entry_requests``   entry-form submissions
 * ``entry_deletions``  entries selected for deletion
+* ``session_actions``  page loads, saves and discards of browser sessions
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ LEDGER = "ledger_book"
 CSV_ROWS = "ledger_csv_rows"
 REQUESTS = "entry_requests"
 DELETIONS = "entry_deletions"
+ACTIONS = "session_actions"
 
 
 def table_path(root: str, name: str) -> str:

@@ -5,8 +5,11 @@ size and leaves all existing files as they are.  The list goes in one write at t
 end: a job that stops earlier leaves no version.  It has these kinds of folders:
 
 * ``entries``: ledger rows; ``rows`` says which of them count in this version
-* ``removed``: ids of entries that no longer count in the folders listed before
+* ``removed``: ids of entries that no longer count in the folders listed before, since newer ones replace them
+* ``deleted``: the same for entries that somebody deleted
 * ``requests``: rows whose ``request_id`` this ledger has taken in, whatever became of them
+* ``rejected``: requests that it refused, with the reason
+* ``events``: what happened in browser sessions, kept for ledgers that follow them live
 """
 
 from __future__ import annotations
@@ -24,7 +27,10 @@ from balancete.sources.store import write_new_table
 
 ENTRIES = "entries"
 REMOVED = "removed"
+DELETED = "deleted"
 REQUESTS = "requests"
+REJECTED = "rejected"
+EVENTS = "events"
 LIST = "parts"  # subfolder with the list
 
 
@@ -55,25 +61,30 @@ def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
-def read_entries(spark: SparkSession, parts: list[Part]) -> DataFrame:
-    """All entries that a list of folders holds, with working column names."""
+def read_entries(spark: SparkSession, parts: list[Part], with_requests: bool = False) -> DataFrame:
+    """All entries that a list of folders holds, with working column names.
+
+    ``with_requests`` adds the ``request_id`` of entries that came from one.
+    """
     removed, alike = (), defaultdict(list)
     for part in reversed(parts):
-        if part.kind == REMOVED:
+        if part.kind in (REMOVED, DELETED):
             removed += (part.path,)
         elif part.kind == ENTRIES:
             alike[removed, part.rows].append(part.path)
     frames = []
     for (hidden, rows), paths in alike.items():
         found = _read(spark, paths).where(rows)
+        if not with_requests:
+            found = found.drop("request_id")
         found = found.join(spark.read.parquet(*hidden), "entry_id", "left_anti") if hidden else found
-        frames.append(rename(to_stored_names(found.drop("request_id")), LEDGER_COLUMNS))
+        frames.append(rename(to_stored_names(found), LEDGER_COLUMNS))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def used_ids(spark: SparkSession, parts: list[Part]) -> DataFrame:
     """``entry_id``: every id that an entry has or had, or that someone asked to delete."""
-    paths = [part.path for part in parts if part.kind in (ENTRIES, REMOVED)]
+    paths = [part.path for part in parts if part.kind in (ENTRIES, REMOVED, DELETED)]
     return reduce(DataFrame.union, [spark.read.parquet(path).select("entry_id") for path in dict.fromkeys(paths)])
 
 
@@ -83,3 +94,9 @@ def new_requests(spark: SparkSession, parts: list[Part], requests: DataFrame) ->
     if not paths:
         return requests
     return requests.join(_read(spark, paths).where("request_id is not null").select("request_id"), "request_id", "left_anti")
+
+
+def read_rows(spark: SparkSession, parts: list[Part], kind: str) -> DataFrame | None:
+    """All rows of the folders of one kind, None if the version has none."""
+    paths = [part.path for part in parts if part.kind == kind]
+    return _read(spark, paths) if paths else None

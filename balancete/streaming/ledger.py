@@ -1,32 +1,24 @@
-"""Live balances, live statement and continuous staging of entry-form requests.
+"""Live balances and a live statement.
 
 Balances are a streaming aggregation per (account, key): its state store
 holds one running sum per pair (bounded by the pairs, never by the entries)
 and is checkpointed, so a restart resumes without losing or double counting an
 entry.  After each batch the complete balance table, or the statement built
 from it against the fixed hierarchy, is published as a new version.
-
-Requests are classified by stream-static joins against small projections of the
-hierarchy; valid ones append to the staged-ledger table and rejected ones to a
-quarantine table, each through an exactly-once Parquet file sink.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from balancete.functions import round_to_cents
 from balancete.operators import balances as bal
-from balancete.operators import requests as req
-from balancete.operators.hierarchy import first_labels
 from balancete.plans.statement import statement_from_balances
-from balancete.schema import MAX_DEPTH, PENDING
+from balancete.schema import MAX_DEPTH
 from balancete.streaming.publish import publisher
 
 
-def _trigger(writer, available_now: bool):
+def with_trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
@@ -38,9 +30,9 @@ def start_balance_stream(
         bal.account_balances(ledger)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(publisher(publish_root))
+        .foreachBatch(publisher(publish_root, checkpoint=checkpoint_path))
     )
-    return _trigger(writer, available_now).start()
+    return with_trigger(writer, available_now).start()
 
 
 def start_statement_stream(
@@ -56,55 +48,6 @@ def start_statement_stream(
         bal.account_balances(ledger)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(publisher(publish_root, lambda balances: statement_from_balances(h, balances, depth)))
-    )
-    return _trigger(writer, available_now).start()
-
-
-def staged_requests(requests: DataFrame, h: DataFrame) -> DataFrame:
-    """Valid requests as pending ledger rows (no entry id yet), for a stream or a table."""
-    valid = req.valid_requests(requests, h)
-    return valid.join(first_labels(h), on=["account_code", "hierarchy_key"], how="left").select(
-        "request_id",
-        F.lit(PENDING).alias("status"),
-        "entry_date",
-        "hierarchy_key",
-        "account_code",
-        "account_desc",
-        "cost_center",
-        round_to_cents(F.col("amount")).alias("amount"),
-        F.col("submitted_at").alias("created_at"),
-        "received_at",
+        .foreachBatch(publisher(publish_root, lambda balances: statement_from_balances(h, balances, depth), checkpoint_path))
     )
-
-
-def rejected_requests(requests: DataFrame, h: DataFrame) -> DataFrame:
-    """Rejected requests with their reason, for the quarantine table."""
-    classified = req.classify(requests, h)
-    return classified.where(F.col("outcome") != req.ACCEPTED).select(
-        "request_id", "received_at", "submitted_at", F.col("outcome").alias("reject_reason")
-    )
-
-
-def start_request_staging(
-    requests: DataFrame,
-    h: DataFrame,
-    staged_path: str,
-    quarantine_path: str,
-    checkpoint_root: str,
-    available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start the two sinks: valid requests to ``staged_path``, rejected ones to ``quarantine_path``."""
-    queries = []
-    for frame, path, name in (
-        (staged_requests(requests, h), staged_path, "staged"),
-        (rejected_requests(requests, h), quarantine_path, "rejected"),
-    ):
-        writer = (
-            frame.writeStream.format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}")
-            .outputMode("append")
-        )
-        queries.append(_trigger(writer, available_now).start())
-    return queries
+    return with_trigger(writer, available_now).start()

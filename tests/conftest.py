@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["dre_hierarchy", "ledger_book", "ledger_csv_rows", "entry_requests", "entry_deletions"]
+TABLES = ["dre_hierarchy", "ledger_book", "ledger_csv_rows", "entry_requests", "entry_deletions", "session_actions"]
 
 
 @pytest.fixture(scope="session")
