@@ -99,7 +99,7 @@ def _merge(rows: pa.Table) -> pa.Table:
     return pa.table([rows.column("part").slice(0, 1), pa.array([bits], pa.binary())], names=["part", "bits"])
 
 
-def _sketch(texts: DataFrame, width: int, max_cells: int) -> np.ndarray | None:
+def sketch(texts: DataFrame, width: int, max_cells: int) -> np.ndarray | None:
     """Which cells count two or more marks; None if the texts would fill every cell several times."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     wanted = max(size // BYTES_PER_CELL, PART)
@@ -114,7 +114,7 @@ def _sketch(texts: DataFrame, width: int, max_cells: int) -> np.ndarray | None:
     return bits.ravel()
 
 
-def _repeated(bits: np.ndarray | None, marks: np.ndarray) -> np.ndarray:
+def repeated(bits: np.ndarray | None, marks: np.ndarray) -> np.ndarray:
     """Whether the sketch counts a mark more than once."""
     if bits is None:
         return np.ones(len(marks), bool)
@@ -152,7 +152,7 @@ def _candidates(width: int, shared):
         for batch in slices(batches):
             docs.append(batch.column("doc"))
             for found in windows([text.as_py() for text in batch.column("text")], width):
-                some = _repeated(bits, found.mark)
+                some = repeated(bits, found.mark)
                 held.append(Windows(found.text[some] + rows, found.start[some], found.hash[some], found.mark[:0], found.new[:0]))
                 size += len(held[-1].text)
             rows += batch.num_rows
@@ -205,7 +205,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = WIDTH, max_cells: int
     doc = F.struct("doc_id", F.xxhash64("text").alias("key"))
     kind = f"struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},key:bigint>"
     texts = docs.where("text <> ''").select(doc.alias("doc"), F.col("text").cast("binary").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(_sketch(texts, width, max_cells))
+    shared = docs.sparkSession.sparkContext.broadcast(sketch(texts, width, max_cells))
     found = texts.mapInArrow(_candidates(width, shared), f"hash long, uses byte, place long, doc {kind}")
     found = found.withColumn("uses", F.sum("uses").over(W.partitionBy("hash"))).where("uses > 1 and place is not null")
     places = found.groupBy("doc").agg(F.collect_list("place").alias("places"))
