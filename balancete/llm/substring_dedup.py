@@ -26,7 +26,7 @@ from balancete.llm.batches import slices
 from balancete.llm.hashing import least_places, mix, placed_words, run_hashes
 
 WIDTH = 35
-BYTES_PER_CELL = 24  # text for which the sketch gets one cell, about four cells a mark
+BYTES_PER_CELL = 12  # text for which the sketch gets one cell, about eight cells a mark
 MAX_CELLS = 1 << 31  # 256 MB once only repeated or not is left of each count
 PART = 1 << 20  # cells merged together
 HELD = 1 << 21  # windows or marks that a task holds before it passes them on
