@@ -29,7 +29,8 @@ LONGEST = 5
 LEAST = 100
 TOP = 2000
 FILTER_BITS = 24  # for each frequent pair
-HELD = 1 << 20  # words whose windows are counted together
+HELD = 1 << 19  # words whose windows are counted together
+ROWS = 20_000  # rows that leave a task at once
 # Signs that end a piece become line feeds, a tab a space, and letters A-Z small ones.
 _PLAIN = bytes.maketrans(
     b".,;:!?\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n\n\n\n\n\n\n\n\n abcdefghijklmnopqrstuvwxyz"
@@ -81,7 +82,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ui
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, salt, pieces in _by_language(batches):
         pairs, n = np.unique(pieces.pairs(salt)[1], return_counts=True)
-        yield pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(n)], names=["pair", "n"])
+        yield from slices([pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(n)], names=["pair", "n"])], ROWS)
 
 
 def _filter_places(pairs: np.ndarray, bits: int) -> list[np.ndarray]:
@@ -132,9 +133,12 @@ def _windows(longest: int, shared):
                 key = mix(key + column.astype(np.uint64))
             _, window, n = np.unique(key, return_index=True, return_counts=True)
             words = pa.array([None, *map(pieces.word, first.tolist())], pa.string())
-            yield pa.record_batch(
-                [pa.array([lang] * len(n)), *(words.take(pa.array(column[window])) for column in columns), pa.array(n)], names=names
-            )
+            for begin in range(0, len(n), ROWS):
+                some = window[begin : begin + ROWS]
+                yield pa.record_batch(
+                    [pa.array([lang] * len(some)), *(words.take(pa.array(column[some])) for column in columns), pa.array(n[begin : begin + ROWS])],
+                    names=names,
+                )
 
     return run
 
