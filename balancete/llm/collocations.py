@@ -143,18 +143,25 @@ def _windows(longest: int, shared):
     return run
 
 
+def _rolled_up(windows: DataFrame, names: list[str], least: int) -> DataFrame:
+    """``lang, phrase, size, a``: how many windows begin with each phrase; size 0 counts all of a language."""
+    # The grouping id has a bit for each column that is summed over, so it tells the length of the phrase.
+    level = len(names) - F.length(F.replace(F.bin(F.grouping_id()), F.lit("0"), F.lit("")))
+    sums = windows.rollup("lang", *names).agg(level.cast("int").alias("size"), F.sum("n").alias("a"))
+    filled = sum(F.col(name).isNotNull().cast("int") for name in names)
+    sums = sums.where((F.col("size") >= 0) & (filled == F.col("size")) & ((F.col("a") >= least) | (F.col("size") < 2)))
+    return sums.select("lang", F.concat_ws(" ", *names).alias("phrase"), "size", "a")
+
+
 def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
     """``lang, phrase, size, a, n``: phrases of up to ``longest`` words that occur ``least`` times, and all words of the language."""
     texts = docs.where("text <> ''").select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(_pair_filter(texts, least))
     names = [f"w{k + 1}" for k in range(longest)]
     windows = texts.mapInArrow(_windows(longest, shared), ", ".join(["lang string", *(f"{w} string" for w in names), "n long"]))
-    # The grouping id has a bit for each column that is summed over, so it tells the length of the phrase.
-    level = longest - F.length(F.replace(F.bin(F.grouping_id()), F.lit("0"), F.lit("")))
-    sums = windows.rollup("lang", *names).agg(level.cast("int").alias("size"), F.sum("n").alias("a"))
-    filled = sum(F.col(w).isNotNull().cast("int") for w in names)
-    sums = sums.where((F.col("size") >= 0) & (filled == F.col("size")) & ((F.col("a") >= least) | (F.col("size") == 0)))
-    sums = sums.select("lang", F.concat_ws(" ", *names).alias("phrase"), "size", "a").checkpoint()
+    # Windows of one word are most of all and begin nothing longer, so they skip the other levels.
+    sums = _rolled_up(windows.where("w2 is not null"), names, least).union(_rolled_up(windows.where("w2 is null"), names[:1], least))
+    sums = sums.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where((F.col("a") >= least) | (F.col("size") == 0)).checkpoint()
     totals = sums.where("size = 0").select("lang", F.col("a").alias("n"))
     return sums.where("size > 0").join(totals, "lang")
 

@@ -1,84 +1,149 @@
 """Delete runs of words that an earlier document, or an earlier part, already has.
 
 A word goes if it lies in a run of ``min_words`` words that stands earlier too.
-Texts are winnowed: of the short lines of words inside each run, the one with the
-least hash is the run's fingerprint, so equal runs always share one.  Fingerprints
-are counted in a sketch; the places of all runs whose fingerprint is repeated are
-then joined by the runs' hashes, and neighbouring matches grow together to the
-whole passage.  Lines are runs of words and not those of the page, since copied
-passages seldom keep their line breaks.
+To find all such runs without moving a row per word, neighbouring runs are put
+together in spans: of the shorter runs inside each run the one with the least
+hash is its mark, and a span is what shares one mark.  Equal runs have equal
+marks, so a run can only be repeated if its mark is.  A first pass over the
+texts notes in two bitmaps which marks are repeated, and which of those belong
+to different spans.  A second pass compares whole spans where all with their mark
+are equal, and single runs elsewhere.  Marks that fall on one bit by chance only
+add comparisons.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from balancete.llm.batches import slices
-from balancete.llm.hashing import mix, placed_words
-from balancete.llm.substring_dedup import MAX_CELLS, repeated, sketch, windows
+from balancete.llm.hashing import least_places, mix, placed_words, run_hashes
 
 MIN_WORDS = 20
-HELD = 1 << 21  # runs that a task compares before it passes them on
+BITS = 28  # of a mark's 32 bits, those that choose its place in the bitmaps
+PART_BITS = 8  # the first of them choose the part of the bitmaps
+HELD = 1 << 21  # marks that a task holds before it passes them on
+
+
+@dataclass
+class Spans:
+    """The spans of some texts, and the runs in them."""
+
+    text: np.ndarray  # number of the text
+    start: np.ndarray  # first word in the text
+    size: np.ndarray  # runs in the span
+    mark: np.ndarray  # 32 bits
+    hash: np.ndarray
+    runs: np.ndarray  # hashes of all runs, span after span
+
+
+def spans(texts: list[bytes], width: int) -> Iterator[Spans]:
+    """All runs of ``width`` words, group after group of texts."""
+    short = max(1, 1 << (width.bit_length() - 2)) if width > 1 else 1
+    done = 0
+    for hashes, _, first in placed_words(texts):
+        runs = run_hashes(hashes, width)
+        marks = run_hashes(hashes, short)
+        least = least_places(marks, width - short + 1)
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(runs)]
+        inside = np.flatnonzero(np.arange(width, width + len(runs)) <= first[text + 1])
+        if len(inside):
+            runs, least = runs[inside], least[inside]
+            begin = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+            size = np.diff(np.append(begin, len(runs)))
+            whole = mix(runs[begin] + mix(runs[begin + size - 1] + size.astype(np.uint64)))
+            of = text[inside[begin]]
+            yield Spans(of + done, inside[begin] - first[of], size, marks[least[begin]] >> np.uint64(32), whole, runs)
+        done += len(first) - 1
+
+
+def _mark_rows(width: int):
+    """Marks with half of their span's hash, packed by part of the bitmaps; more than two equal ones tell no more than two."""
+
+    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.sort(np.concatenate(held))
+        keys = keys[np.concatenate(([True, True], keys[2:] != keys[:-2]))[: len(keys)]]
+        part = (keys >> np.uint64(64 - PART_BITS)).astype(np.int32)
+        begin = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+        packed = [keys[a:b].tobytes() for a, b in zip(begin, [*begin[1:], len(keys)])]
+        return pa.record_batch([pa.array(part[begin]), pa.array(packed, pa.binary())], names=["part", "marks"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in slices(batches):
+            for found in spans([text.as_py() for text in batch.column("text")], width):
+                held.append((found.mark << np.uint64(32)) | (found.hash >> np.uint64(32)))
+                size += len(found.mark)
+                if size >= HELD:
+                    yield pack(held)
+                    held, size = [], 0
+        if held:
+            yield pack(held)
 
-def _candidates(width: int, shared):
-    """Rows ``hash, place, later`` with the document, for the runs that may be repeated.
+    return run
+
+
+def _bitmaps(rows: pa.Table) -> pa.Table:
+    """One part of both bitmaps, compressed: marks that are repeated, and those of different spans."""
+    keys = np.sort(np.concatenate([np.frombuffer(marks.as_py(), np.uint64) for marks in rows.column("marks")]))
+    marks = keys >> np.uint64(32)
+    again = marks[1:] == marks[:-1]
+    bits = []
+    for chosen in (again, again & (keys[1:] != keys[:-1])):
+        part = np.zeros(1 << (BITS - PART_BITS), bool)
+        part[(marks[1:][chosen] >> np.uint64(32 - BITS)) & np.uint64(len(part) - 1)] = True
+        bits.append(pa.array([zlib.compress(np.packbits(part, bitorder="little").tobytes(), 1)], pa.binary()))
+    return pa.table([rows.column("part").slice(0, 1), *bits], names=["part", "repeated", "varied"])
+
+
+def _whole_bitmap(parts: dict[int, bytes]) -> np.ndarray:
+    bitmap = np.zeros((1 << PART_BITS, 1 << (BITS - PART_BITS - 3)), np.uint8)
+    for part, bits in parts.items():
+        bitmap[part] = np.frombuffer(zlib.decompress(bits), np.uint8)
+    return bitmap.ravel()
 
-    A place is the first word times 2**32, plus the number of neighbouring runs.  Of equal runs that a task meets
-    only the first one needs a look at other tasks' runs; the others are ``later`` ones in any case, and leave
-    together with their neighbours under a key of their own.  So no hash has more than a few rows a task.
-    """
 
-    def pack(docs: pa.Array, text: np.ndarray, start: np.ndarray, hashes: np.ndarray, key: np.uint64) -> pa.RecordBatch:
-        # Documents in the order that decides which copy is the first.
-        ids = docs.to_pylist()
-        named = lambda doc: (doc["doc_id"] is not None, doc["key"] if doc["doc_id"] is None else doc["doc_id"], doc["key"])
-        order = sorted(range(len(ids)), key=lambda k: named(ids[k]))
-        rank = np.zeros(len(ids), np.int64)
-        same = [k > 0 and ids[row] == ids[order[k - 1]] for k, row in enumerate(order)]
-        rank[order] = np.cumsum(~np.array(same))
-        by_hash = np.lexsort((start, rank[text], hashes))
-        first = np.diff(hashes[by_hash], prepend=~hashes[by_hash[:1]]) != 0
-        # Rows that share an id and text are one document, so their first runs are all first.
-        group = np.flatnonzero(first)[np.cumsum(first) - 1]
-        lead = by_hash[group]
-        first |= (rank[text[by_hash]] == rank[text[lead]]) & (start[by_hash] == start[lead])
-        later = np.zeros(len(text), bool)
-        later[by_hash[~first]] = True
-        known, single = np.flatnonzero(later), np.flatnonzero(~later)
-        begin = np.flatnonzero((np.diff(text[known], prepend=-1) != 0) | (np.diff(start[known], prepend=-1) != 1))
-        size = np.diff(np.append(begin, len(known)))
-        at = np.concatenate((single, known[begin]))
-        keys = np.concatenate((hashes[single], mix(key + np.arange(len(begin), dtype=np.uint64)))).view(np.int64)
-        place = (start[at] << 32) + np.concatenate((np.ones(len(single), np.int64), size))
-        return pa.record_batch(
-            [pa.array(keys), pa.array(place), pa.array(np.arange(len(at)) >= len(single)), docs.take(pa.array(text[at]))],
-            names=["hash", "place", "later", "doc"],
-        )
+def _holds(bitmap: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    at = marks >> np.uint64(32 - BITS)
+    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _candidate_rows(width: int, shared):
+    """Per text what may be repeated: hashes of spans or runs, with their places.
+
+    A place is the first word times ``width``, plus the runs that follow the first one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, key = shared.value, np.uint64(TaskContext.get().partitionId() << 40)
-        docs, held, rows, size = [], [], 0, 0
+        repeated, varied = (_whole_bitmap(parts) for parts in shared.value)
         for batch in slices(batches):
-            docs.append(batch.column("doc"))
-            for found in windows([text.as_py() for text in batch.column("text")], width):
-                some = repeated(bits, found.mark)
-                held.append((found.text[some] + rows, found.start[some], found.hash[some]))
-                size += len(held[-1][0])
-            rows += batch.num_rows
-            if size >= HELD:
-                yield pack(pa.concat_arrays(docs), *map(np.concatenate, zip(*held)), key)
-                key += np.uint64(size)
-                docs, held, rows, size = [], [], 0, 0
-        if size:
-            yield pack(pa.concat_arrays(docs), *map(np.concatenate, zip(*held)), key)
+            for found in spans([text.as_py() for text in batch.column("text")], width):
+                single = _holds(varied, found.mark)
+                whole = _holds(repeated, found.mark) & ~single
+                runs = np.repeat(single, found.size)
+                within = np.arange(len(runs)) - np.repeat(np.cumsum(found.size) - found.size, found.size)
+                starts = (np.repeat(found.start, found.size) + within)[runs]
+                text = np.concatenate((found.text[whole], np.repeat(found.text, found.size)[runs]))
+                order = np.argsort(text, kind="stable")
+                text = text[order]
+                begin = np.flatnonzero(np.diff(text, prepend=-1))
+                offsets = pa.array(np.append(begin, len(text)).astype(np.int32))
+                columns = [
+                    np.concatenate((found.hash[whole], found.runs[runs])).view(np.int64),
+                    np.concatenate(((found.start * width + found.size - 1)[whole], starts * width)),
+                ]
+                yield pa.record_batch(
+                    [batch.column("doc").take(pa.array(text[begin])),
+                     *(pa.ListArray.from_arrays(offsets, pa.array(column[order])) for column in columns)],
+                    names=["doc", "hash", "place"],
+                )
 
     return run
 
@@ -93,28 +158,37 @@ def _without(text: bytes, places: np.ndarray, starts: np.ndarray, ends: np.ndarr
     return b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as they travel to the places of their runs."""
+    codec = zstandard.ZstdCompressor(level=3)
+    for batch in slices(batches):
+        texts = [codec.compress(text.as_py()) if text.is_valid else None for text in batch.column("text")]
+        yield batch.set_column(1, "text", pa.array(texts, pa.binary()))
+
+
 def _cut(width: int):
+    """The texts without their later runs, and whether they had some."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = zstandard.ZstdDecompressor()
         for batch in slices(batches):
-            runs = batch.column(batch.num_columns - 1)
+            texts = [codec.decompress(text.as_py()) if text.is_valid else None for text in batch.column("text")]
+            runs = batch.column("runs")
             rows = np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)).tolist()
             cut = np.zeros(batch.num_rows, bool)
             cut[rows] = True
-            if rows:
-                texts = batch.column("text").to_pylist()
-                some = [texts[row].encode() for row in rows]
-                places = (at[a:b] for _, at, first in placed_words(some) for a, b in zip(first[:-1], first[1:]))
-                for row, text, at in zip(rows, some, places):
-                    found = runs[row].values.to_numpy()
-                    starts, size = found >> 32, found & 0xFFFFFFFF
-                    texts[row] = _without(text, at, starts, starts + size + width - 1).decode()
-                batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-            yield batch.set_column(batch.num_columns - 1, "cut", pa.array(cut))
+            some = [texts[row] for row in rows]
+            places = (at[a:b] for _, at, first in placed_words(some) for a, b in zip(first[:-1], first[1:]))
+            for row, text, at in zip(rows, some, places):
+                starts, more = np.divmod(runs[row].values.to_numpy(), width)
+                texts[row] = _without(text, at, starts, starts + more + width)
+            texts = pa.array(texts, pa.binary()).cast(pa.string())
+            yield pa.record_batch([batch.column("row"), texts, pa.array(cut)], names=["row", "text", "cut"])
 
     return run
 
 
-def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, max_cells: int = MAX_CELLS) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated runs cut from ``text``, and ``cut`` telling where that happened.
 
     A run is repeated if it has at least ``min_words`` words and stands in a
@@ -122,20 +196,31 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, max_cells:
     stays.  Spacing between words doesn't matter.  Rows that share an id and
     text are one document and are all treated alike; a NULL id comes before
     others, NULL and empty texts are unchanged.  A column ``cut`` of ``docs`` is replaced.
-    ``max_cells`` bounds the sketch's bits, not the result.
     """
     docs = docs.drop("cut")
     # The key tells apart texts that share an id, so it can be short.
-    doc = F.struct("doc_id", F.hash("text").alias("key"))
+    doc = F.struct("doc_id", F.hash("text").alias("key")).alias("doc")
     kind = f"struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},key:int>"
-    texts = docs.where("text <> ''").select(doc.alias("doc"), F.col("text").cast("binary").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(sketch(texts, min_words, max_cells))
-    found = texts.mapInArrow(_candidates(min_words, shared), f"hash long, place long, later boolean, doc {kind}")
-    first = F.min(F.struct("doc", "place")).over(W.partitionBy("hash"))
-    found = found.withColumn("first", first).where(F.col("later") | (F.struct("doc", "place") > F.col("first")))
-    later = found.groupBy("doc").agg(F.collect_set("place").alias("runs"))
-
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"), "text", doc.alias("doc"))
-    cut = rows.join(later, "doc", "left").select("row", "text", "runs")
-    cut = cut.mapInArrow(_cut(min_words), f"row {rows.schema['row'].dataType.simpleString()}, text string, cut boolean")
+    rows = docs.where("text <> ''").select(doc, F.col("text").cast("binary").alias("text"))
+
+    marks = rows.select("text").mapInArrow(_mark_rows(min_words), "part int, marks binary")
+    bits = marks.groupBy("part").applyInArrow(_bitmaps, "part int, repeated binary, varied binary")
+    bits = bits.collect()
+    shared = docs.sparkSession.sparkContext.broadcast([{row.part: bytes(row[name]) for row in bits} for name in ("repeated", "varied")])
+
+    # Stored, since both the first places and the later ones are read from it.
+    found = rows.mapInArrow(_candidate_rows(min_words, shared), f"doc {kind}, hash array<long>, place array<long>").checkpoint()
+    found = found.select("doc.doc_id", "doc.key", F.inline(F.arrays_zip("hash", "place")))
+    place = F.struct("doc_id", "key", "place")
+    first = found.groupBy("hash").agg(F.min(place).alias("first"))
+    later = found.join(first, "hash").where(place > F.col("first"))
+    later = later.groupBy("doc_id", "key").agg(F.collect_list("place").alias("runs"))
+    later = later.select(F.struct("doc_id", "key").alias("doc"), "runs")
+
+    # As parts of a struct, NULL ids are equal.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"),
+                       F.col("text").cast("binary").alias("text"), doc)
+    row = rows.schema["row"].dataType.simpleString()
+    rows = rows.mapInArrow(_compressed, f"row {row}, text binary, doc {kind}")
+    cut = rows.join(later, "doc", "left").select("row", "text", "runs").mapInArrow(_cut(min_words), f"row {row}, text string, cut boolean")
     return cut.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns), "cut")

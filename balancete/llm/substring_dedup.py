@@ -26,7 +26,8 @@ from balancete.llm.batches import slices
 from balancete.llm.hashing import least_places, mix, placed_words, run_hashes
 
 WIDTH = 35
-BYTES_PER_CELL = 12  # text for which the sketch gets one cell, about eight cells a mark
+BYTES_PER_WORD = 6  # about; with the windows' width this tells how many marks a corpus has
+CELLS_PER_MARK = 7
 MAX_CELLS = 1 << 31  # 256 MB once only repeated or not is left of each count
 PART = 1 << 20  # cells merged together
 HELD = 1 << 21  # windows or marks that a task holds before it passes them on
@@ -102,7 +103,8 @@ def _merge(rows: pa.Table) -> pa.Table:
 def sketch(texts: DataFrame, width: int, max_cells: int) -> np.ndarray | None:
     """Which cells count two or more marks; None if the texts would fill every cell several times."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    wanted = max(size // BYTES_PER_CELL, PART)
+    marks = 2 * size // (BYTES_PER_WORD * (width - width // 4 + 2))
+    wanted = max(CELLS_PER_MARK * marks, PART)
     if wanted > 8 * max_cells:
         return None
     parts = -(-min(wanted, max_cells) // PART)
