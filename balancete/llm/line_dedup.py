@@ -19,8 +19,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.llm.batches import slices
@@ -115,14 +115,38 @@ def _holds(bitmap: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def _known_later(found: pa.RecordBatch) -> np.ndarray:
+    """Which rows repeat another one of ``found`` that stands before them."""
+    doc, (hashes, place) = found.column("doc"), (found.column(name).to_numpy() for name in ("hash", "place"))
+    number = pc.rank(doc.field("doc_id"), sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy()
+    stand = (number, doc.field("key").to_numpy(), place)
+    order = np.lexsort((*stand[::-1], hashes))
+    begin = np.flatnonzero(np.concatenate(([True], np.diff(hashes[order]) != 0)))
+    first = np.repeat(order[begin], np.diff(np.append(begin, len(order))))
+    later = np.zeros(len(order), bool)
+    later[order] = np.logical_or.reduce([part[order] != part[first] for part in stand])  # rows of one document are alike
+    return later
+
+
 def _candidate_rows(width: int, shared):
-    """Per text what may be repeated: hashes of spans or runs, with their places.
+    """What may be repeated: hashes of spans or runs, with their documents and places.
 
     A place is the first word times ``width``, plus the runs that follow the first one.
+    Rows that repeat one of the same task are ``later`` already.  They get a hash
+    of their own, so that frequent runs don't gather in one place.
     """
 
+    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        found = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        later = _known_later(found)
+        place = found.column("place").to_numpy().astype(np.uint64)
+        own = mix(place + mix(found.column("doc").field("key").to_numpy().astype(np.uint64))).view(np.int64)
+        hashes = np.where(later, own, found.column("hash").to_numpy())
+        return pa.record_batch([found.column("doc"), pa.array(hashes), found.column("place"), pa.array(later)], names=["doc", "hash", "place", "later"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, varied = (_whole_bitmap(parts) for parts in shared.value)
+        held, size = [], 0
         for batch in slices(batches):
             for found in spans([text.as_py() for text in batch.column("text")], width):
                 single = _holds(varied, found.mark)
@@ -131,19 +155,16 @@ def _candidate_rows(width: int, shared):
                 within = np.arange(len(runs)) - np.repeat(np.cumsum(found.size) - found.size, found.size)
                 starts = (np.repeat(found.start, found.size) + within)[runs]
                 text = np.concatenate((found.text[whole], np.repeat(found.text, found.size)[runs]))
-                order = np.argsort(text, kind="stable")
-                text = text[order]
-                begin = np.flatnonzero(np.diff(text, prepend=-1))
-                offsets = pa.array(np.append(begin, len(text)).astype(np.int32))
-                columns = [
-                    np.concatenate((found.hash[whole], found.runs[runs])).view(np.int64),
-                    np.concatenate(((found.start * width + found.size - 1)[whole], starts * width)),
-                ]
-                yield pa.record_batch(
-                    [batch.column("doc").take(pa.array(text[begin])),
-                     *(pa.ListArray.from_arrays(offsets, pa.array(column[order])) for column in columns)],
-                    names=["doc", "hash", "place"],
-                )
+                if len(text):
+                    hashes = np.concatenate((found.hash[whole], found.runs[runs])).view(np.int64)
+                    place = np.concatenate(((found.start * width + found.size - 1)[whole], starts * width))
+                    held.append(pa.record_batch([batch.column("doc").take(pa.array(text)), pa.array(hashes), pa.array(place)], names=["doc", "hash", "place"]))
+                    size += len(text)
+                if size >= HELD // 4:
+                    yield pack(held)
+                    held, size = [], 0
+        if held:
+            yield pack(held)
 
     return run
 
@@ -158,21 +179,12 @@ def _without(text: bytes, places: np.ndarray, starts: np.ndarray, ends: np.ndarr
     return b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
 
 
-def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as they travel to the places of their runs."""
-    codec = zstandard.ZstdCompressor(level=3)
-    for batch in slices(batches):
-        texts = [codec.compress(text.as_py()) if text.is_valid else None for text in batch.column("text")]
-        yield batch.set_column(1, "text", pa.array(texts, pa.binary()))
-
-
 def _cut(width: int):
     """The texts without their later runs, and whether they had some."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = zstandard.ZstdDecompressor()
         for batch in slices(batches):
-            texts = [codec.decompress(text.as_py()) if text.is_valid else None for text in batch.column("text")]
+            texts = batch.column("text").to_pylist()
             runs = batch.column("runs")
             rows = np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)).tolist()
             cut = np.zeros(batch.num_rows, bool)
@@ -208,12 +220,11 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     bits = bits.collect()
     shared = docs.sparkSession.sparkContext.broadcast([{row.part: bytes(row[name]) for row in bits} for name in ("repeated", "varied")])
 
-    # Stored, since both the first places and the later ones are read from it.
-    found = rows.mapInArrow(_candidate_rows(min_words, shared), f"doc {kind}, hash array<long>, place array<long>").checkpoint()
-    found = found.select("doc.doc_id", "doc.key", F.inline(F.arrays_zip("hash", "place")))
+    found = rows.mapInArrow(_candidate_rows(min_words, shared), f"doc {kind}, hash long, place long, later boolean")
+    found = found.select("doc.doc_id", "doc.key", "hash", "place", "later")
     place = F.struct("doc_id", "key", "place")
-    first = found.groupBy("hash").agg(F.min(place).alias("first"))
-    later = found.join(first, "hash").where(place > F.col("first"))
+    found = found.withColumn("first", F.min(place).over(Window.partitionBy("hash", "later")))
+    later = found.where(F.col("later") | (place > F.col("first")))
     later = later.groupBy("doc_id", "key").agg(F.collect_list("place").alias("runs"))
     later = later.select(F.struct("doc_id", "key").alias("doc"), "runs")
 
@@ -221,6 +232,5 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"),
                        F.col("text").cast("binary").alias("text"), doc)
     row = rows.schema["row"].dataType.simpleString()
-    rows = rows.mapInArrow(_compressed, f"row {row}, text binary, doc {kind}")
     cut = rows.join(later, "doc", "left").select("row", "text", "runs").mapInArrow(_cut(min_words), f"row {row}, text string, cut boolean")
     return cut.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns), "cut")
