@@ -13,5 +13,9 @@ def replay_session_edits(spark: SparkSession, root: str) -> DataFrame:
     """Fate of every saved entry and valid request once all sessions' edits are replayed in time order."""
     h = hsrc.read_hierarchy(spark, tables.table_path(root, tables.HIERARCHY))
     return replay(
-        tables.read_requests(spark, root), tables.read_deletions(spark, root), tables.read_ledger(spark, root), h
+        tables.read_requests(spark, root),
+        tables.read_deletions(spark, root),
+        tables.read_table(spark, root, tables.ACTIONS),
+        tables.read_ledger(spark, root),
+        h,
     )
