@@ -200,6 +200,19 @@ def _cut(width: int):
     return run
 
 
+def _marked(rows: DataFrame, later: DataFrame) -> DataFrame:
+    """``rows`` with ``marked``: true for every ``doc`` of ``later`` and, by chance, for some others.
+
+    The marks are bits, at most 32 MB for any number of documents, so texts without a cut needn't be shuffled.
+    """
+    bit = F.shiftrightunsigned("doc.key", 32 - BITS)
+    bits = later.groupBy(F.bitmap_bucket_number(bit).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.pmod(F.floor(byte / F.pow(F.lit(2), place % 8)), F.lit(2)) == 1, F.lit(False))
+    return rows.join(F.broadcast(bits), F.bitmap_bucket_number(bit) == F.col("_part"), "left").withColumn("marked", marked).drop("_part", "_bits")
+
+
 def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated runs cut from ``text``, and ``cut`` telling where that happened.
 
@@ -226,11 +239,14 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     found = found.withColumn("first", F.min(place).over(Window.partitionBy("hash", "later")))
     later = found.where(F.col("later") | (place > F.col("first")))
     later = later.groupBy("doc_id", "key").agg(F.collect_list("place").alias("runs"))
-    later = later.select(F.struct("doc_id", "key").alias("doc"), "runs")
+    # Stored, since it tells which texts to move and then where to cut them.
+    later = later.select(F.struct("doc_id", "key").alias("doc"), "runs").checkpoint()
 
     # As parts of a struct, NULL ids are equal.
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"),
                        F.col("text").cast("binary").alias("text"), doc)
     row = rows.schema["row"].dataType.simpleString()
-    cut = rows.join(later, "doc", "left").select("row", "text", "runs").mapInArrow(_cut(min_words), f"row {row}, text string, cut boolean")
-    return cut.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns), "cut")
+    rows = _marked(rows, later)
+    cut = rows.where("marked").join(later, "doc", "left").select("row", "text", "runs").mapInArrow(_cut(min_words), f"row {row}, text string, cut boolean")
+    rest = rows.where("not marked").select("row", F.col("text").cast("string").alias("text"), F.lit(False).alias("cut"))
+    return cut.union(rest).select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns), "cut")
