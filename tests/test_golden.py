@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal as D
 
 import pytest
@@ -12,6 +13,7 @@ from balancete.operators import hierarchy as hier
 from balancete.operators import ledger as led
 from balancete.operators import requests as req
 from balancete.plans import statement as stmt
+from balancete.sources.ledger import conform_columns
 from tests import golden
 
 
@@ -160,3 +162,37 @@ def test_empty_ledger_gives_every_line_at_zero(h, ledger):
     got = lines(stmt.income_statement(h, ledger.limit(0), 4))
     assert [row[:3] for row in got] == [row[:3] for row in golden.EXPECTED_STATEMENT]
     assert all(row[3] == D("0.00") for row in got)
+
+
+def test_source_columns_get_working_names_and_others_stay(spark):
+    stored = "sk_hierarquia_dre bigint, saldo double, cod_conta_contabil_pn string, note string, data string, cod_centro_custo string"
+    got = conform_columns(spark.createDataFrame([(1, 5.0, "3101", "x", "2025-01-10", "CC1")], stored))
+    assert got.columns == ["hierarchy_key", "amount", "account_code", "note", "entry_date", "cost_center"]
+    assert tuple(got.first()) == (1, 5.0, "3101", "x", "2025-01-10", "CC1")
+    assert conform_columns(got, {"note": "memo"}).columns[3] == "memo"
+
+
+def test_levels_are_chosen_one_by_one(h):
+    rows = lambda df: sorted(r.source_pos for r in df.collect())
+    assert rows(hier.filter_levels(h)) == [1, 3, 5, 6, 9, 10]
+    assert rows(hier.filter_levels(h, [1, 3])) == [1, 3, 5, 6, 7, 9, 10]
+    assert rows(hier.filter_levels(h, [])) == []
+
+
+def test_accepted_requests_become_described_entries(spark, h):
+    at, day = dt.datetime(2025, 1, 1, 9), dt.date(2025, 3, 4)
+    row = lambda i, *asked: (i, "s1", "editor", at, at, day, *asked)
+    requests = [
+        row(1, "CC1", "3101", 1, 10.0),
+        row(2, "CC2", "4101", 4, 0.125),  # half a cent is rounded up
+        row(3, "CC3", "4101", 3, -7.5),
+        row(4, "CC1", "4101", 3, 1.0),  # the hierarchy has this account and key under other cost centres
+        row(5, None, "3101", 1, 1.0),
+    ]
+    got = req.build_entries(spark.createDataFrame(requests, golden.REQUEST_SCHEMA), h)
+    fields = ("request_id", "entry_date", "hierarchy_key", "account_code", "account_desc", "cost_center", "amount")
+    assert sorted(tuple(r) for r in got.select(*fields).collect()) == [
+        (1, day, 1, "3101", "Receita Líquida", "CC1", D("10.00")),
+        (2, day, 4, "4101", "Bônus", "CC2", D("0.13")),
+        (3, day, 3, "4101", "Despesas", "CC3", D("-7.50")),
+    ]
