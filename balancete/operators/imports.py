@@ -38,13 +38,15 @@ PLAIN = "plain"
 def latest_deliveries(rows: DataFrame) -> DataFrame:
     """The lines of each file's latest delivery, each (file_name, line_no) once.
 
-    The latest ``loaded_at`` per file is a partial aggregate (one row per file),
-    joined back to the lines; adaptive execution broadcasts it when small and
-    splits a skewed file's partition otherwise.  Lines read twice within one
-    delivery are exact copies, so a hash ``distinct`` collapses them.
+    The latest ``loaded_at`` per file is a partial aggregate, broadcast since it
+    has one row per file.  Lines read twice within one delivery are exact copies,
+    so a hash ``distinct`` collapses them.  The lines are spread by their key
+    before: a task that reads a well compressed file would otherwise have to hold
+    all of its lines to look for copies among them.
     """
     latest = rows.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
-    return rows.join(latest, on=DELIVERY, how="left_semi").select(*rows.columns).distinct()
+    found = rows.join(F.broadcast(latest), on=DELIVERY, how="left_semi").select(*rows.columns)
+    return found.repartition(*LINE_KEY).distinct()
 
 
 def merge_redeliveries(current: DataFrame, incoming: DataFrame) -> DataFrame:
