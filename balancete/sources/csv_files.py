@@ -4,8 +4,9 @@ Reading binds columns by header *name* in every file, so files whose columns
 are reordered or carry extra columns read correctly in one scan.  The first
 line of each file is its header, whatever it holds.  Spark's own header handling
 takes the column order of one file for all, so the headers are read first, as
-text, into a small table of column positions per file; the data pass joins it
-and reads as many columns as the longest header names.  A column missing from
+text, into a small table of column positions per file; it is broadcast to the
+data pass, so that no task gets a whole large file, and that pass reads as many
+columns as the longest header names.  A column missing from
 a file's header reads as NULL.
 
 Every field is read as text, exactly as written: outer spaces, accents and
@@ -70,7 +71,7 @@ def read_ledger_csv(
     positions = found.select(
         "file_name", *[F.array_position("_header", name).cast("int").alias(f"_p{i}") for i, name in enumerate(headers)]
     )
-    return raw.join(positions, on="file_name", how="left").select(
+    return raw.join(F.broadcast(positions), on="file_name", how="left").select(
         "file_name",
         *(["loaded_at"] if with_loaded_at else []),
         *[
