@@ -99,12 +99,13 @@ def typed_lines(lines: DataFrame, formats: DataFrame, dayfirst: bool | str = "au
     """Lines with typed fields, their delivery's amount format and any date problem.
 
     ``dayfirst`` is a fixed slash-date order, or ``'auto'`` to take each
-    delivery's order from :func:`date_order_profile`.
+    delivery's order from :func:`date_order_profile`.  What is known per delivery
+    is broadcast, so that no task gets all lines of a large file.
     """
-    with_format = lines.join(formats, on=DELIVERY, how="left")
+    with_format = lines.join(F.broadcast(formats), on=DELIVERY, how="left")
     if dayfirst == "auto":
         orders = date_order_profile(lines).select(*DELIVERY, (F.col("date_order") == "dayfirst").alias("_dayfirst"))
-        with_format = with_format.join(orders, on=DELIVERY, how="left")
+        with_format = with_format.join(F.broadcast(orders), on=DELIVERY, how="left")
         entry_date = parse_entry_date_by(F.col("data_txt"), F.col("_dayfirst"))
         problem = date_problem_by(F.col("data_txt"), F.col("_dayfirst"))
     else:
