@@ -9,6 +9,9 @@ import datetime as dt
 from decimal import Decimal as D
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from balancete.operators import imports
 from balancete.plans.ingest import load_ledger_files
 from balancete.schema import CSV_HEADERS
 from balancete.sources.csv_files import read_ledger_csv, write_ledger_csv
@@ -156,3 +159,21 @@ def test_wide_files_and_files_with_few_known_headers(spark, tmp_path):
 def test_a_data_line_may_repeat_the_header(spark, tmp_path):
     rows = _read(spark, tmp_path, "Data;Saldo\n2025-01-01;1\nData;Saldo\n")
     assert sorted(r.data_txt for r in rows) == ["2025-01-01", "Data"]
+
+
+def test_no_task_gets_all_lines_of_a_large_file(spark, tmp_path):
+    write(tmp_path, "a.csv", HEADER + "\n2025-01-02;1;3.1;d;c;1,00\n")
+    lines = read_ledger_csv(spark, str(tmp_path), multi_line=False, with_loaded_at=True).withColumn("line_no", F.lit(1))
+    typed = imports.typed_lines(lines, imports.delivery_formats(lines))
+    latest = imports.latest_deliveries(lines)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (lines, typed, latest)]
+    finally:
+        spark.conf.set(threshold, before)
+    assert not any("SortMergeJoin" in plan for plan in plans)
+    # Copies are looked for after the lines of a file have been spread over tasks.
+    spread = plans[2].index("Exchange hashpartitioning(file_name")
+    assert "saldo_txt" in plans[2][:spread] and "Aggregate(keys=[file_name" not in plans[2][spread:].split("BroadcastExchange")[0]
