@@ -89,7 +89,7 @@ def _latest(log: DataFrame, dayfirst: bool | str) -> DataFrame:
             & (F.count_if(F.col("date_reading") == "monthfirst") == 0)
         ).alias("_auto_dayfirst"),
     )
-    latest = imp.latest_deliveries(log).join(formats, on=imp.DELIVERY, how="left")
+    latest = imp.latest_deliveries(log).join(F.broadcast(formats), on=imp.DELIVERY, how="left")
     use_dayfirst = F.col("_auto_dayfirst") if dayfirst == "auto" else F.lit(bool(dayfirst))
     return latest.withColumns(
         {
