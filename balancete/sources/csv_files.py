@@ -30,6 +30,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+EXPORT_ROWS = 500_000  # in one exported file at most, about 40 MB
 
 
 def read_ledger_csv(
@@ -110,7 +111,8 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> str:
 
     Writes a folder of part files at ``path`` and fails if it exists.  Dates are
     ``yyyy-MM-dd`` and amounts plain dot-decimal text, so the export reads back
-    unchanged; fields holding ``;``, quotes or line breaks are quoted.
+    unchanged; fields holding ``;``, quotes or line breaks are quoted.  One task has
+    to read a whole file if fields may hold line breaks, so files are of bounded size.
     """
     out = ledger.select(
         F.date_format("entry_date", "yyyy-MM-dd").alias("Data"),
@@ -120,5 +122,6 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> str:
         F.col("cost_center").alias("Cod. Centro Custo"),
         F.col("amount").cast("string").alias("Saldo"),
     )
-    out.write.mode("errorifexists").options(**CSV_OPTIONS).option("header", "true").option("emptyValue", "").csv(path)
+    writer = out.write.mode("errorifexists").options(**CSV_OPTIONS).option("header", "true").option("emptyValue", "")
+    writer.option("maxRecordsPerFile", EXPORT_ROWS).csv(path)
     return path

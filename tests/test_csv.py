@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from balancete.operators import imports
 from balancete.plans.ingest import load_ledger_files
 from balancete.schema import CSV_HEADERS
-from balancete.sources.csv_files import read_ledger_csv, write_ledger_csv
+from balancete.sources.csv_files import EXPORT_ROWS, read_ledger_csv, write_ledger_csv
 
 HEADER = ";".join(CSV_HEADERS)
 
@@ -177,3 +177,11 @@ def test_no_task_gets_all_lines_of_a_large_file(spark, tmp_path):
     # Copies are looked for after the lines of a file have been spread over tasks.
     spread = plans[2].index("Exchange hashpartitioning(file_name")
     assert "saldo_txt" in plans[2][:spread] and "Aggregate(keys=[file_name" not in plans[2][spread:].split("BroadcastExchange")[0]
+
+
+def test_exported_files_are_of_bounded_size(spark, tmp_path):
+    entry = ["date'2025-01-02' as entry_date", "id as hierarchy_key", "'3.1' as account_code", r"'two\nlines' as account_desc", "'c' as cost_center", "1.00 as amount"]
+    ledger = spark.range(0, EXPORT_ROWS + 1, 1, 1).selectExpr(*entry)
+    lines = read_ledger_csv(spark, write_ledger_csv(ledger, str(tmp_path / "export")))
+    assert sorted(r["count"] for r in lines.groupBy("file_name", "desc_txt").count().collect()) == [1, EXPORT_ROWS]
+    assert lines.select("sk_txt").distinct().count() == EXPORT_ROWS + 1
