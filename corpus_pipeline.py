@@ -14,10 +14,17 @@ from balancete.llm import byte_bpe, decontamination, language_id, line_dedup, sh
 from balancete.session import work_path
 
 MIN_LANGUAGE_SCORE = 0.2  # below this share of known n-grams a text is in no known language
+BATCH = "4m"  # of rows that a Python function gets at once
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Send rows to Python functions in batches of bounded size, so that memory doesn't follow the length of the texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters or in no language that the corpus names."""
+    _bound_batches(spark)
     learned = language_id.learn_languages(docs)
     keep = [F.struct(*(F.col(c) for c in docs.columns)).alias("row")]
     judged = language_id.predict_languages(docs, learned, *keep)
@@ -27,6 +34,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def remove_repeated_runs(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that earlier documents have; documents with nothing left go."""
+    _bound_batches(spark)
     cut = line_dedup.remove_repeated_runs(docs)
     left = cut.where(~F.col("cut") | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
@@ -36,6 +44,7 @@ def remove_repeated_runs(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every class of near copies."""
+    _bound_batches(spark)
     return shingle_join.one_per_class(docs)
 
 
@@ -46,6 +55,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
+    _bound_batches(spark)
     decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs))
     return decoded.withColumn("decoded", F.col("decoded").cast("string"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -23,3 +24,15 @@ def test_pipeline_drops_copies_and_texts_without_letters_and_keeps_the_rest(spar
     assert all(len(row.decoded) < len(texts[row.doc_id]) for row in changed)  # only cuts
     assert len(changed) < len(kept) / 2 and all(len(row.ids) == 4 * row.n_tokens for row in kept)
     assert len(ids) > docs.count() / 2
+
+
+def test_python_functions_get_batches_of_bounded_size(spark, small_dir):
+    docs = spark.range(0, 2000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"), F.lit("en").alias("lang"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], names=["size"])
+
+    corpus_pipeline.identify_language(spark, docs, small_dir)
+    found = [row["size"] for row in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 2 * 10**7 - 1 and max(found) < 5 * 10**6
