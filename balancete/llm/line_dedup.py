@@ -204,9 +204,9 @@ def _marked(rows: DataFrame, later: DataFrame) -> DataFrame:
     """``rows`` with ``marked``: true for every ``doc`` of ``later`` and, by chance, for some others.
 
     The marks are bits, at most 32 MB for any number of documents, so texts without a cut needn't be shuffled.
-    There are 32 or more for each document of ``later`` as long as that isn't reached, so few are marked by chance.
+    There are 512 or more for each document of ``later`` as long as that isn't reached, so few are marked by chance.
     """
-    bit = F.shiftrightunsigned("doc.key", 32 - min(BITS, later.count().bit_length() + 5))
+    bit = F.shiftrightunsigned("doc.key", 32 - min(BITS, later.count().bit_length() + 9))
     bits = later.groupBy(F.bitmap_bucket_number(bit).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits"))
     place = F.bitmap_bit_position(bit)
     byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
