@@ -30,7 +30,7 @@ SPLIT = regex.compile(
 )
 # A place where a word always ends: a space between a sign that isn't white space and a letter.
 _BREAK = regex.compile(r"(?<=\P{White_Space})(?= \p{L})")
-CHUNK = 2 << 20  # characters of text encoded together
+CHUNK = 1 << 19  # characters of text encoded together
 LONG = 64  # bytes from which a word counts as long
 KNOWN = 400_000  # words whose ids a task remembers before it starts afresh
 

@@ -54,9 +54,14 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, and the text that they decode to."""
+    """Token ids of every document, and the text that they decode to.
+
+    The ids are stored in between, so that no task needs the memory of an encoder and a decoder at once.
+    """
     _bound_batches(spark)
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs))
+    path = work_path(spark, "corpus/token_ids")
+    byte_bpe.encode_documents(docs).write.parquet(path)
+    decoded = byte_bpe.decode_documents(spark.read.parquet(path))
     return decoded.withColumn("decoded", F.col("decoded").cast("string"))
 
 

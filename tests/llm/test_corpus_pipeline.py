@@ -36,3 +36,10 @@ def test_python_functions_get_batches_of_bounded_size(spark, small_dir):
     corpus_pipeline.identify_language(spark, docs, small_dir)
     found = [row["size"] for row in docs.mapInArrow(sizes, "size long").collect()]
     assert sum(found) > 2 * 10**7 - 1 and max(found) < 5 * 10**6
+
+
+def test_tokenize_runs_one_python_function_per_task(spark, small_dir):
+    docs = spark.createDataFrame([(1, "one text"), (1, "one text"), (2, ""), (None, None)], "doc_id long, text string")
+    tokens = corpus_pipeline.tokenize(spark, docs, small_dir)
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert sorted((row.doc_id or 0, row.decoded) for row in tokens.collect()) == [(0, ""), (1, "one text"), (1, "one text"), (2, "")]
